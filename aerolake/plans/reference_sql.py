@@ -171,3 +171,78 @@ SELECT ticket_id, received_at, marca, canal, customer_id,
   regexp_replace(regexp_replace(mensagem, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]*[A-Za-z]', '[email]', 'g'),
                  '(^|[^0-9])[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}([^0-9]|$)', '\1[cpf]\2', 'g') AS mensagem_masked
 FROM (SELECT DISTINCT * FROM support_tickets)"""
+
+# --- CX console -------------------------------------------------------------------------------
+TIER_RANK_SQL = "CASE loyalty_tier WHEN 'Diamond' THEN 1 WHEN 'Gold' THEN 2 WHEN 'Silver' THEN 3 ELSE 4 END"
+STATUS_RANK_SQL = "CASE status WHEN 'pendente' THEN 1 WHEN 'in_progress' THEN 2 WHEN 'resolvido' THEN 3 ELSE 4 END"
+
+CTX = f"""ctx AS (SELECT c.booking_id, c.flight_id, c.customer_id, c.booking_date, c.cabin, c.feedback_text, c.sentimento,
+  c.categoria, c.severidade, p.name AS cliente, p.loyalty_tier, f.flight_number, f.origin, f.destination,
+  f.scheduled_departure, f.delay_minutes, f.status, f.delay_reason
+  FROM fc c LEFT JOIN sc p ON p.customer_id = c.customer_id LEFT JOIN sf f ON f.flight_id = c.flight_id)"""
+
+FEEDBACK_CONTEXT = f"WITH {SF}, {SC}, {FC}, {CTX} SELECT * FROM ctx"
+
+FEEDBACK_TRIAGE = f"""WITH {SF}, {SC}, {FC}, {CTX}
+SELECT CAST(row_number() OVER (ORDER BY {TIER_RANK_SQL}, severidade DESC, booking_date DESC, booking_id, flight_id) AS INTEGER) AS position,
+  booking_id, flight_id, customer_id, booking_date, categoria, severidade, feedback_text, cliente, loyalty_tier,
+  flight_number, origin, destination, delay_minutes, status
+FROM ctx WHERE sentimento = 'negativo' AND severidade >= 4 AND booking_date >= DATE '2026-05-25'
+ORDER BY {TIER_RANK_SQL}, severidade DESC, booking_date DESC, booking_id, flight_id LIMIT 10"""
+
+ACTIONS = """act AS (SELECT booking_id, responder, message AS response_text, status, received_at AS responded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY batch_id DESC, coalesce(edit_seq, -1) DESC, received_at DESC, request_id DESC) AS rn
+  FROM cx_requests WHERE tool = 'save_action' AND booking_id IS NOT NULL) WHERE rn = 1)"""
+
+UPSERT_ACTIONS = f"WITH {ACTIONS} SELECT * FROM act"
+
+WL = f"""wl AS (SELECT c.booking_id, c.flight_id, c.booking_date, c.cabin, p.name AS cliente, p.loyalty_tier, c.categoria,
+  c.severidade, c.feedback_text, a.response_text, coalesce(a.status, 'pendente') AS status
+  FROM fc c LEFT JOIN sc p ON p.customer_id = c.customer_id LEFT JOIN act a ON a.booking_id = c.booking_id
+  WHERE c.sentimento = 'negativo' AND c.booking_date >= DATE '2026-05-02' AND c.severidade >= 1)"""
+
+CX_WORKLIST = f"""WITH {SC}, {FC}, {ACTIONS}, {WL}
+SELECT CAST(row_number() OVER (ORDER BY {STATUS_RANK_SQL}, {TIER_RANK_SQL}, severidade DESC, booking_id) AS INTEGER) AS position, *
+FROM wl"""
+
+CX_KPIS = f"""WITH {SC}, {FC}, {ACTIONS}, {WL}
+SELECT CAST(count(*) AS BIGINT) AS total, CAST(count(*) FILTER (WHERE status = 'pendente') AS BIGINT) AS pendentes,
+  CAST(avg(severidade) AS DOUBLE) AS sev_media FROM wl"""
+
+_DIMS = {
+    "categoria": "categoria", "severidade": "CAST(severidade AS VARCHAR)", "tier": "loyalty_tier", "cabin": "cabin",
+    "status": "status", "mes": "strftime(booking_date, '%Y-%m')", "dia_semana": "CAST(dayofweek(booking_date) + 1 AS VARCHAR)",
+    "regiao_orig": "regiao_orig", "regiao_dest": "regiao_dest",
+}
+_DIM_UNION = "\n  UNION ALL ".join(
+    f"SELECT '{d}' AS dim, {e} AS dim_value, count(*)::DOUBLE AS c, avg(severidade)::DOUBLE AS a, "
+    f"(count(*) FILTER (WHERE status = 'pendente'))::DOUBLE AS p FROM rows GROUP BY ALL" for d, e in _DIMS.items())
+
+CX_AGGREGATE = f"""WITH {SF}, {SC}, {FC}, {ACTIONS}, {WL},
+fr AS (SELECT flight_id, origin, destination FROM (SELECT flight_id, origin, destination,
+  row_number() OVER (PARTITION BY flight_id ORDER BY origin, destination) AS rn FROM sf) WHERE rn = 1),
+rows AS (SELECT wl.*, o.region AS regiao_orig, d.region AS regiao_dest FROM wl LEFT JOIN fr ON fr.flight_id = wl.flight_id
+  LEFT JOIN airports o ON o.airport_code = fr.origin LEFT JOIN airports d ON d.airport_code = fr.destination),
+g AS ({_DIM_UNION}),
+m AS (SELECT dim, 'count' AS metric, dim_value, c AS value FROM g UNION ALL SELECT dim, 'avg_sev', dim_value, a FROM g
+  UNION ALL SELECT dim, 'pendentes', dim_value, p FROM g)
+SELECT dim, metric, CAST(rank AS INTEGER) AS rank, dim_value, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY dim, metric ORDER BY value DESC NULLS LAST, dim_value ASC NULLS LAST) AS rank FROM m)
+WHERE rank <= 30"""
+
+PREPARE = r"""prep AS (SELECT request_id, batch_id, booking_id, channel, ok,
+  CASE WHEN NOT ok THEN 'rejected' END AS error,
+  CASE WHEN ok THEN 'NTF-' || sha256(CAST(booking_id AS VARCHAR) || '|' || channel || '|' || message) END AS notification_id,
+  CASE WHEN ok THEN CASE WHEN length(message) <= 120 THEN message ELSE substring(message, 1, 120) || '…' END END AS message_preview,
+  received_at
+  FROM (SELECT *, coalesce(booking_id IS NOT NULL AND message IS NOT NULL AND channel IN ('whatsapp', 'email', 'sms', 'push')
+        AND NOT (channel = 'sms' AND length(message) > 320), false) AS ok
+        FROM cx_requests WHERE tool = 'notify_passenger'))"""
+
+PREPARE_NOTIFICATIONS = f"""WITH {PREPARE}
+SELECT request_id, batch_id, booking_id, channel, ok, CASE WHEN ok THEN NULL ELSE 'x' END AS error, notification_id, message_preview FROM prep"""
+
+RECORD_NOTIFICATIONS = f"""WITH {PREPARE}
+SELECT notification_id, booking_id, channel, message_preview, received_at AS sent_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY notification_id ORDER BY batch_id, received_at, request_id) AS rn FROM prep WHERE ok)
+WHERE rn = 1"""
