@@ -7,7 +7,10 @@ both engines round ties the same way.
 
 from __future__ import annotations
 
-from aerolake.operators.enrichment import feedback_classified_sql, tickets_structured_sql
+from aerolake.operators.enrichment import (
+    _json_integral_sql, _json_string_sql, _latest_reply_sql, _valid_span_sql, feedback_classified_sql,
+    tickets_structured_sql,
+)
 from aerolake.operators.silver import (
     EXPECTATION_REPORT_SQL, SILVER_BOOKINGS_SQL, SILVER_CUSTOMERS_SQL, SILVER_FLIGHTS_SQL,
 )
@@ -246,3 +249,37 @@ RECORD_NOTIFICATIONS = f"""WITH {PREPARE}
 SELECT notification_id, booking_id, channel, message_preview, received_at AS sent_at FROM (
   SELECT *, row_number() OVER (PARTITION BY notification_id ORDER BY batch_id, received_at, request_id) AS rn FROM prep WHERE ok)
 WHERE rn = 1"""
+
+# --- landing area ------------------------------------------------------------------------------
+LANDING_INVENTORY = r"""WITH f AS (
+  SELECT CASE WHEN contains(n, '.') THEN lower(regexp_extract(n, '[^.]*$')) ELSE '' END AS ext, length AS bytes
+  FROM (SELECT regexp_extract(path, '[^/]*$') AS n, length FROM landed_files)),
+e AS (SELECT ext, count(*) AS files, sum(bytes) AS tb FROM f GROUP BY ext),
+r AS (SELECT * FROM (VALUES ('csv', 7), ('pdf', 1), ('jpg', 8)) t(ext, minimum))
+SELECT coalesce(e.ext, r.ext) AS ext, CAST(coalesce(files, 0) AS BIGINT) AS files, CAST(coalesce(tb, 0) AS BIGINT) AS total_bytes,
+  CAST(coalesce(minimum, 0) AS INTEGER) AS minimum, coalesce(files, 0) >= coalesce(minimum, 0) AS ok
+FROM e FULL JOIN r ON e.ext = r.ext"""
+
+CLAIM_IDS = r"""SELECT path, regexp_extract(path, 'claim_([^.]+)\.jpg$', 1) AS claim_id, length
+FROM landed_files WHERE contains(path, '/claims/')"""
+
+_CLAIM_REPLY = f"(SELECT subject, {_valid_span_sql('raw_text')} AS j FROM {_latest_reply_sql('claims', 'subject_path')})"
+
+CLAIMS_BY_SEVERITY = f"""WITH c AS ({CLAIM_IDS}), r AS (
+  SELECT c.path, c.claim_id,
+    {_json_string_sql('j', 'tipo_dano')} AS tipo_dano,
+    {_json_integral_sql('j', 'severidade')} AS severidade,
+    {_json_string_sql('j', 'descricao_pt')} AS descricao,
+    CASE WHEN json_type(j, '$.requer_reembolso') = 'BOOLEAN' THEN CAST(json_extract(j, '$.requer_reembolso') AS BOOLEAN) END AS reembolso,
+    CASE WHEN json_type(j, '$.objetos_visiveis') = 'ARRAY' THEN CAST(json_extract(j, '$.objetos_visiveis') AS VARCHAR) END AS objetos
+  FROM c LEFT JOIN {_CLAIM_REPLY} x ON x.subject = c.path)
+SELECT CAST(row_number() OVER (ORDER BY severidade DESC NULLS LAST, claim_id, path) AS INTEGER) AS rank, * FROM r"""
+
+EXTRACT_INVOICES = r"""WITH t AS (SELECT path, decode(content) AS t FROM landed_files WHERE contains(path, '/invoices/') AND suffix(path, '.txt')),
+v AS (SELECT path,
+  nullif(trim(regexp_extract(t, '(?m)^[ \t]*Hóspede:[ \t]*([^\r\n]*)', 1)), '') AS guest,
+  TRY_CAST(nullif(regexp_extract(t, '(?m)^[ \t]*Entrada:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE) AS check_in,
+  TRY_CAST(nullif(regexp_extract(t, '(?m)^[ \t]*Saída:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE) AS check_out,
+  TRY_CAST(replace(replace(nullif(regexp_extract(t, '(?m)^[ \t]*Total:[ \t]*R\$[ \t]*([0-9]{1,3}(?:\.[0-9]{3})*,[0-9]{2}|[0-9]+,[0-9]{2})', 1), ''), '.', ''), ',', '.') AS DECIMAL(18,2)) AS total_brl
+  FROM t)
+SELECT path, guest, check_in, check_out, CAST(check_out - check_in AS INTEGER) AS nights, total_brl FROM v"""
