@@ -283,3 +283,37 @@ v AS (SELECT path,
   TRY_CAST(replace(replace(nullif(regexp_extract(t, '(?m)^[ \t]*Total:[ \t]*R\$[ \t]*([0-9]{1,3}(?:\.[0-9]{3})*,[0-9]{2}|[0-9]+,[0-9]{2})', 1), ''), '.', ''), ',', '.') AS DECIMAL(18,2)) AS total_brl
   FROM t)
 SELECT path, guest, check_in, check_out, CAST(check_out - check_in AS INTEGER) AS nights, total_brl FROM v"""
+
+# --- ticket search (brute force over every pair; a statement of the result, not a plan) ----------
+IDX = """idx AS (SELECT t.*, v.model, v.embedding FROM (SELECT DISTINCT * FROM support_tickets) t JOIN (
+  SELECT ticket_id, model, embedding FROM (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY embedded_at DESC, model DESC) AS rn
+  FROM ticket_vectors) WHERE rn = 1) v USING (ticket_id))"""
+
+SCORES = """q AS (SELECT request_id, CAST(embedding AS DOUBLE[]) AS e, num_results AS k, urgencia_min FROM search_requests
+  WHERE list_dot_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[])) > 0),
+iv AS (SELECT *, CAST(embedding AS DOUBLE[]) AS e FROM idx WHERE list_dot_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[])) > 0),
+s AS (SELECT q.request_id, q.k, q.urgencia_min, iv.ticket_id, iv.marca, iv.canal, iv.received_at, iv.mensagem,
+  list_dot_product(iv.e, q.e) / (sqrt(list_dot_product(iv.e, iv.e)) * sqrt(list_dot_product(q.e, q.e))) AS search_score
+  FROM q, iv),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(search_score, 12) DESC, ticket_id,
+  marca NULLS FIRST, canal NULLS FIRST, received_at NULLS FIRST, mensagem NULLS FIRST) AS INTEGER) AS rank FROM s)"""
+
+BUILD_TICKET_INDEX = f"WITH {IDX} SELECT * FROM idx"
+
+SIMILARITY_SEARCH = f"""WITH {IDX}, {SCORES}
+SELECT request_id, rank, ticket_id, search_score FROM ranked WHERE rank <= k"""
+
+FIRST_ANALYSIS = """fa AS (SELECT ticket_id, intent, urgencia, resumo_pt FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY received_at, mensagem, intent NULLS FIRST, urgencia NULLS FIRST, resumo_pt NULLS FIRST) AS rn
+  FROM ts) WHERE rn = 1)"""
+
+HYBRID_SEARCH = f"""WITH {IDX}, {SCORES}, {TS}, {FIRST_ANALYSIS}
+SELECT r.request_id, r.rank, r.ticket_id, r.search_score, fa.urgencia FROM ranked r JOIN fa USING (ticket_id)
+WHERE r.rank <= 20 AND fa.urgencia IN ('alta', 'critica')"""
+
+URGENCY_RANK_SQL = "CASE {c} WHEN 'critica' THEN 4 WHEN 'alta' THEN 3 WHEN 'media' THEN 2 ELSE 1 END"
+
+SIMILAR_TICKETS = f"""WITH {IDX}, {SCORES}, {TS}, {FIRST_ANALYSIS}
+SELECT r.request_id, r.rank, r.ticket_id, r.search_score, r.marca, r.canal, r.received_at, r.mensagem, fa.intent, fa.urgencia, fa.resumo_pt
+FROM ranked r LEFT JOIN fa USING (ticket_id)
+WHERE r.rank <= r.k AND {URGENCY_RANK_SQL.format(c='fa.urgencia')} >= {URGENCY_RANK_SQL.format(c='r.urgencia_min')}"""
