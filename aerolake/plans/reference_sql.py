@@ -317,3 +317,36 @@ SIMILAR_TICKETS = f"""WITH {IDX}, {SCORES}, {TS}, {FIRST_ANALYSIS}
 SELECT r.request_id, r.rank, r.ticket_id, r.search_score, r.marca, r.canal, r.received_at, r.mensagem, fa.intent, fa.urgencia, fa.resumo_pt
 FROM ranked r LEFT JOIN fa USING (ticket_id)
 WHERE r.rank <= r.k AND {URGENCY_RANK_SQL.format(c='fa.urgencia')} >= {URGENCY_RANK_SQL.format(c='r.urgencia_min')}"""
+
+# --- delay classifier ------------------------------------------------------------------------
+FEAT = """feat AS (SELECT f.flight_id, f.origin, f.destination, o.region AS origin_region, d.region AS dest_region,
+  a.model, a.seats, a.year_in_service, f.distance_km, f.dep_hour, f.dep_dow, f.is_delayed_15 AS label
+  FROM sf f LEFT JOIN aircraft a ON a.tail_number = f.tail_number LEFT JOIN airports o ON o.airport_code = f.origin
+  LEFT JOIN airports d ON d.airport_code = f.destination WHERE f.status = 'COMPLETED')"""
+COMPLETE = """full_rows AS (SELECT * FROM feat WHERE flight_id IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL
+  AND origin_region IS NOT NULL AND dest_region IS NOT NULL AND model IS NOT NULL AND seats IS NOT NULL
+  AND year_in_service IS NOT NULL AND distance_km IS NOT NULL AND dep_hour IS NOT NULL AND dep_dow IS NOT NULL AND label IS NOT NULL)"""
+
+DELAY_FEATURES = f"WITH {SF}, {FEAT} SELECT * FROM feat"
+
+ENCODE_FEATURES = f"""WITH {SF}, {FEAT}, {COMPLETE}, v AS (
+  SELECT 'origin' AS feature, origin AS value FROM full_rows UNION ALL SELECT 'destination', destination FROM full_rows
+  UNION ALL SELECT 'origin_region', origin_region FROM full_rows UNION ALL SELECT 'dest_region', dest_region FROM full_rows
+  UNION ALL SELECT 'model', model FROM full_rows)
+SELECT feature, value, CAST(count(*) AS BIGINT) AS rows, count(*) < 5 AS pooled FROM v GROUP BY ALL"""
+
+BALANCED_WEIGHTS = f"""WITH {SF}, {FEAT}, {COMPLETE}, c AS (SELECT label, count(*) AS rows FROM full_rows GROUP BY label)
+SELECT CAST(label AS INTEGER) AS label, CAST(rows AS BIGINT) AS rows,
+  CAST((SELECT count(*) FROM full_rows) / ((SELECT count(*) FROM c) * rows) AS DOUBLE) AS weight FROM c"""
+
+ROC_AUC = f"""WITH {SF}, {FEAT}, {COMPLETE}, r AS (SELECT dep_hour / 23.0 AS score, label FROM full_rows),
+g AS (SELECT score, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n FROM r GROUP BY score),
+c AS (SELECT *, coalesce(sum(n) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)
+SELECT CAST(CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + 0.5 * n)) / (sum(p) * sum(n)) END AS DOUBLE) AS auc,
+  CAST(coalesce(sum(p), 0) AS BIGINT) AS positives, CAST(coalesce(sum(n), 0) AS BIGINT) AS negatives FROM c"""
+
+F1_AT_THRESHOLD = f"""WITH {SF}, {FEAT}, {COMPLETE}, r AS (SELECT dep_hour / 23.0 >= 0.5 AS pred, label FROM full_rows),
+c AS (SELECT count(*) FILTER (WHERE pred AND label = 1) AS tp, count(*) FILTER (WHERE pred AND label = 0) AS fp,
+  count(*) FILTER (WHERE NOT pred AND label = 1) AS fn FROM r)
+SELECT CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn,
+  CAST(CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS DOUBLE) AS f1 FROM c"""

@@ -31,12 +31,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root`` (folders named ``v<number>`` with a success marker)."""
+def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Committed version numbers under ``root``: folders ``v<number>`` holding the commit marker."""
     found = []
     for name in list_children(spark, root):
         match = _VERSION.match(name)
-        if match and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+        if match and path_exists(spark, f"{root}/{name}/{marker}"):
             found.append(int(match.group(1)))
     return sorted(found)
 
