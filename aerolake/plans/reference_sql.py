@@ -234,7 +234,9 @@ SELECT dim, metric, CAST(rank AS INTEGER) AS rank, dim_value, value FROM (
 WHERE rank <= 30"""
 
 PREPARE = r"""prep AS (SELECT request_id, batch_id, booking_id, channel, ok,
-  CASE WHEN NOT ok THEN 'rejected' END AS error,
+  CASE WHEN booking_id IS NULL THEN 'missing booking_id' WHEN message IS NULL THEN 'missing message'
+       WHEN channel IS NULL OR channel NOT IN ('whatsapp', 'email', 'sms', 'push') THEN 'unsupported channel: ' || coalesce(channel, 'NULL')
+       WHEN channel = 'sms' AND length(message) > 320 THEN 'sms longer than 320 characters' END AS error,
   CASE WHEN ok THEN 'NTF-' || sha256(CAST(booking_id AS VARCHAR) || '|' || channel || '|' || message) END AS notification_id,
   CASE WHEN ok THEN CASE WHEN length(message) <= 120 THEN message ELSE substring(message, 1, 120) || '…' END END AS message_preview,
   received_at
@@ -243,7 +245,7 @@ PREPARE = r"""prep AS (SELECT request_id, batch_id, booking_id, channel, ok,
         FROM cx_requests WHERE tool = 'notify_passenger'))"""
 
 PREPARE_NOTIFICATIONS = f"""WITH {PREPARE}
-SELECT request_id, batch_id, booking_id, channel, ok, CASE WHEN ok THEN NULL ELSE 'x' END AS error, notification_id, message_preview FROM prep"""
+SELECT request_id, batch_id, booking_id, channel, ok, error, notification_id, message_preview FROM prep"""
 
 RECORD_NOTIFICATIONS = f"""WITH {PREPARE}
 SELECT notification_id, booking_id, channel, message_preview, received_at AS sent_at FROM (
@@ -350,3 +352,25 @@ c AS (SELECT count(*) FILTER (WHERE pred AND label = 1) AS tp, count(*) FILTER (
   count(*) FILTER (WHERE NOT pred AND label = 1) AS fn FROM r)
 SELECT CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn,
   CAST(CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS DOUBLE) AS f1 FROM c"""
+
+# --- whole-layer builds (row counts of the tables they write) ------------------------------------
+BRONZE_INGEST = """SELECT * FROM (VALUES
+  ('airports', (SELECT count(*) FROM airports)), ('aircraft', (SELECT count(*) FROM aircraft)),
+  ('maintenance', (SELECT count(*) FROM maintenance)), ('customers', (SELECT count(*) FROM customers)),
+  ('flights', (SELECT count(*) FROM flights)), ('bookings', (SELECT count(*) FROM bookings)),
+  ('support_tickets', (SELECT count(*) FROM support_tickets))) t(source, rows_written)"""
+
+SILVER_BUILD = f"""WITH {SF}, {SB}, {SC}
+SELECT 'silver_flights' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM sf
+UNION ALL SELECT 'silver_customers', count(*) FROM sc
+UNION ALL SELECT 'silver_bookings', count(*) FROM sb
+UNION ALL SELECT 'silver_airports', count(*) FROM (SELECT DISTINCT * FROM airports)
+UNION ALL SELECT 'silver_aircraft', count(*) FROM (SELECT DISTINCT * FROM aircraft)
+UNION ALL SELECT 'silver_maintenance', count(*) FROM (SELECT DISTINCT * FROM maintenance)
+UNION ALL SELECT 'silver_support_tickets', count(*) FROM (SELECT DISTINCT * FROM support_tickets)"""
+
+GOLD_BUILD = f"""WITH {SF}, {SB}, {FC}, {TS}, {KPIS}
+SELECT 'gold_daily_route_kpis' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM kpis
+UNION ALL SELECT 'gold_revenue_by_cabin', count(*) FROM (SELECT DISTINCT date_trunc('month', booking_date), cabin FROM sb)
+UNION ALL SELECT 'gold_feedback_classified', count(*) FROM fc
+UNION ALL SELECT 'gold_tickets_structured', count(*) FROM ts"""

@@ -33,8 +33,4 @@ def test_cx_job_matches_reference_sql(spark, data_dir, name, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_prepare_notifications_matches_reference_sql(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
-    got = cx.prepare_notifications(spark, root)
-    # The wording of the rejection reason is free; compare whether there is one.
-    from pyspark.sql import functions as F
-    got = got.withColumn("error", F.when(F.col("error").isNotNull(), F.lit("x")))
-    compare(got, duck(root), ref.PREPARE_NOTIFICATIONS)
+    compare(cx.prepare_notifications(spark, root), duck(root), ref.PREPARE_NOTIFICATIONS)
