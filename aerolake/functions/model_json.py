@@ -27,6 +27,17 @@ def parse_object(span) -> Column:
     return F.try_parse_json(span)
 
 
+def with_parsed_object(df, text: str, span_name: str = "_span", variant_name: str = "_v"):
+    """Add the JSON span of ``text`` and its parsed variant, each computed once per row.
+
+    Both are produced by one-element generators. A generator output is a column, not an alias,
+    so the optimizer cannot inline the parse into every filter or projection that reads a field
+    (which would parse the same answer again for each field).
+    """
+    spanned = df.select("*", F.inline_outer(F.array(F.struct(json_span(F.col(text)).alias(span_name)))))
+    return spanned.select("*", F.inline_outer(F.array(F.struct(parse_object(F.col(span_name)).alias(variant_name)))))
+
+
 def _field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 

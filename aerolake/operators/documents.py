@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from aerolake.functions.landed_text import csv_records, html_elements as parse_html_elements
 from aerolake.functions.model_json import (
-    array_json_field, boolean_field, integral_field, json_span, latest_replies, parse_object, string_field,
+    array_json_field, boolean_field, integral_field, latest_replies, string_field, with_parsed_object,
 )
 from aerolake.functions.ordering import with_position
 
@@ -208,9 +208,8 @@ def claim_ids(files: DataFrame) -> DataFrame:
 def claims_by_severity(claims: DataFrame, replies: DataFrame) -> DataFrame:
     """Each claim with the newest vision-model assessment, most severe first."""
     latest = latest_replies(replies, "claims", key="subject_path").withColumnRenamed("subject_path", "path")
-    joined = claims.join(latest, "path", "left")
-    span = json_span("raw_text")
-    v = parse_object(span)
+    joined = with_parsed_object(claims.join(latest, "path", "left"), "raw_text")
+    v = F.col("_v")
     rows = joined.select(
         "path", "claim_id",
         string_field(v, "tipo_dano").alias("tipo_dano"),

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.columns import is_blank
 from aerolake.functions.model_json import (
-    integral_field, json_span, latest_replies, number_field, parse_object,
-    string_array_field, string_field,
+    integral_field, latest_replies, number_field, string_array_field, string_field, with_parsed_object,
 )
 
 TICKET_COLUMNS = ["ticket_id", "received_at", "marca", "canal", "customer_id", "mensagem"]
@@ -22,17 +21,11 @@ FEEDBACK_COLUMNS = ["booking_id", "flight_id", "customer_id", "booking_date", "c
 TICKET_STRING_KEYS = ["intent", "urgencia", "sentimento", "destino", "resumo_pt", "tipo_viagem"]
 
 
-def _validated(raw_text: F.Column):
-    span = json_span(raw_text)
-    v = parse_object(span)
-    return F.when(v.isNotNull(), span), v
-
-
 def feedback_with_replies(feedback_rows: DataFrame, replies: DataFrame) -> DataFrame:
     """Attach the newest feedback reply per booking and read sentiment, category and severity."""
     latest = latest_replies(replies, "feedback").withColumnRenamed("subject_id", "booking_id")
-    joined = feedback_rows.join(latest, "booking_id", "left")
-    _, v = _validated(F.col("raw_text"))
+    joined = with_parsed_object(feedback_rows.join(latest, "booking_id", "left"), "raw_text")
+    v = F.col("_v")
     return joined.select(
         *FEEDBACK_COLUMNS,
         string_field(v, "sentimento").alias("sentimento"),
@@ -50,11 +43,11 @@ def feedback_classified(bookings: DataFrame, replies: DataFrame) -> DataFrame:
 def structure_from_replies(tickets: DataFrame, replies: DataFrame) -> DataFrame:
     """Attach the newest ticket reply and expose it as validated JSON plus flat columns."""
     latest = latest_replies(replies, "tickets").withColumnRenamed("subject_id", "ticket_id")
-    joined = tickets.select(*TICKET_COLUMNS).join(latest, "ticket_id", "left")
-    analise, v = _validated(F.col("raw_text"))
+    joined = with_parsed_object(tickets.select(*TICKET_COLUMNS).join(latest, "ticket_id", "left"), "raw_text")
+    v = F.col("_v")
     return joined.select(
         *TICKET_COLUMNS,
-        analise.alias("analise"),
+        F.when(v.isNotNull(), F.col("_span")).alias("analise"),
         *[string_field(v, k).alias(k) for k in TICKET_STRING_KEYS[:4]],
         number_field(v, "orcamento_brl").alias("orcamento_brl"),
         string_field(v, "resumo_pt").alias("resumo_pt"),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import is_blank
-from aerolake.functions.model_json import json_span, parse_object
+from aerolake.functions.model_json import with_parsed_object
 from aerolake.operators.documents import claim_ids
 from aerolake.operators.enrichment import FEEDBACK_COLUMNS, TICKET_COLUMNS
 
@@ -69,16 +69,16 @@ def batch_infer(df: DataFrame, prompt: Column, model: ModelFactory, files: str |
     rows = df.withColumns({"_prompt": prompt, "_digest": F.sha2(F.concat_ws("\u0000", *digest_parts), 256)})
     inputs = rows.select("_digest", "_prompt", *([F.col(files).alias("_bytes")] if files else [])).dropDuplicates(["_digest"])
     answers = inputs.mapInPandas(_call_model(model, files is not None, max_batch), ANSWER_SCHEMA)
-    joined = rows.join(answers, "_digest", "left")
-    span = json_span(F.col("response"))
-    valid = parse_object(span).isNotNull()
+    joined = with_parsed_object(rows.join(answers, "_digest", "left"), "response")
+    span = F.col("_span")
+    valid = F.col("_v").isNotNull()
     error = F.coalesce(
         F.col("error"),
         F.when(F.col("_prompt").isNull(), F.lit("no input")),
         F.when(F.col("response").isNull(), F.lit("no answer")),
         F.when(~valid, F.lit("answer is not a JSON object")),
     )
-    return joined.withColumns({"analise": F.when(valid, span), "error": error}).drop("_digest", "_prompt")
+    return joined.withColumns({"analise": F.when(valid, span), "error": error}).drop("_digest", "_prompt", "_span", "_v")
 
 
 # ---- prompts ----------------------------------------------------------------------------------
@@ -180,7 +180,8 @@ def feedback_rules_analysis(text: Column) -> Column:
 
 def _read_ticket_analysis(df: DataFrame) -> DataFrame:
     from aerolake.functions.model_json import integral_field, number_field, string_array_field, string_field
-    v = parse_object(F.col("analise"))
+    df = with_parsed_object(df, "analise")
+    v = F.col("_v")
     return df.select(
         *TICKET_COLUMNS, "analise",
         *[string_field(v, k).alias(k) for k in ("intent", "urgencia", "sentimento", "destino")],
@@ -215,7 +216,8 @@ def classify_feedback(bookings: DataFrame, model: ModelFactory | None = None) ->
         labelled = rows.withColumns({"analise": feedback_rules_analysis(F.col("feedback_text")), "error": F.lit(None).cast("string")})
     else:
         labelled = batch_infer(rows, F.concat(F.lit(FEEDBACK_PROMPT), F.col("feedback_text")), model)
-    v = parse_object(F.col("analise"))
+    labelled = with_parsed_object(labelled, "analise")
+    v = F.col("_v")
     return labelled.select(
         *FEEDBACK_COLUMNS,
         string_field(v, "sentimento").alias("sentimento"),

@@ -38,6 +38,12 @@ def _worklist(lake: Lake) -> DataFrame:
                           days=30, min_severity=1)
 
 
+def _worklist_rows(lake: Lake) -> DataFrame:
+    """The worklist without its handling order, for aggregates."""
+    return cx.cx_worklist_rows(lake.feedback_classified(), lake.silver_customers(), final_actions(lake), AS_OF,
+                               days=30, min_severity=1)
+
+
 def cx_worklist(spark: SparkSession, root: str, export: bool = True) -> DataFrame:
     """The 30-day negative-feedback worklist, exported as CSV next to the job's other outputs."""
     worklist = _worklist(Lake(spark, root))
@@ -48,11 +54,11 @@ def cx_worklist(spark: SparkSession, root: str, export: bool = True) -> DataFram
 
 def cx_aggregate(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return cx.cx_aggregate(_worklist(lake), lake.silver_flights(), lake.raw.airports, limit=30)
+    return cx.cx_aggregate(_worklist_rows(lake), lake.silver_flights(), lake.raw.airports, limit=30)
 
 
 def cx_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return cx.cx_kpis(_worklist(Lake(spark, root)))
+    return cx.cx_kpis(_worklist_rows(Lake(spark, root)))
 
 
 def complaint_categories(spark: SparkSession, root: str) -> DataFrame:
