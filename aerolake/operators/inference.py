@@ -67,14 +67,18 @@ def batch_infer(df: DataFrame, prompt: Column, model: ModelFactory, files: str |
     """
     digest_parts = [prompt] + ([F.sha2(F.col(files), 256)] if files else [])
     rows = df.withColumns({"_prompt": prompt, "_digest": F.sha2(F.concat_ws("\u0000", *digest_parts), 256)})
-    inputs = rows.select("_digest", "_prompt", *([F.col(files).alias("_bytes")] if files else [])).dropDuplicates(["_digest"])
+    inputs = (
+        rows.filter(F.col("_prompt").isNotNull())
+        .select("_digest", "_prompt", *([F.col(files).alias("_bytes")] if files else []))
+        .dropDuplicates(["_digest"])
+    )
     answers = inputs.mapInPandas(_call_model(model, files is not None, max_batch), ANSWER_SCHEMA)
     joined = with_parsed_object(rows.join(answers, "_digest", "left"), "response")
     span = F.col("_span")
     valid = F.col("_v").isNotNull()
     error = F.coalesce(
-        F.col("error"),
         F.when(F.col("_prompt").isNull(), F.lit("no input")),
+        F.col("error"),
         F.when(F.col("response").isNull(), F.lit("no answer")),
         F.when(~valid, F.lit("answer is not a JSON object")),
     )
