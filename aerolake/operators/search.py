@@ -111,7 +111,7 @@ def _search_partition(queries, key: str, carry: list[str], cluster_col: str | No
 
 
 def _query_chunks(requests: DataFrame, k: int | None, max_queries: int):
-    """Bounded chunks of (request ids, unit query vectors, k per query), streamed to the driver."""
+    """Bounded chunks of (request ids, unit query vectors, k per query), streamed to the Spark driver."""
     k_col = F.lit(k) if k is not None else F.col("num_results")
     rows = requests.select("request_id", "embedding", k_col.cast("int").alias("_k")).orderBy("request_id")
     chunk = []

@@ -38,10 +38,13 @@ def flight_rules() -> list[Rule]:
 
 
 def expect_drop(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Keep rows that pass every drop rule."""
+    """Keep rows that pass every drop rule (a NULL predicate drops the row, as ``filter`` does).
+
+    The predicates stay plain column comparisons so that they reach the Parquet scan.
+    """
     for rule in rules:
         if rule.action == "drop":
-            df = df.filter(F.coalesce(rule.predicate, F.lit(False)))
+            df = df.filter(rule.predicate)
     return df
 
 
