@@ -85,3 +85,19 @@ def mask_personal_data(c) -> Column:
     """Replace e-mail addresses by ``[email]`` and tax ids by ``[cpf]``."""
     masked = F.regexp_replace(col_of(c), EMAIL_PATTERN, "[email]")
     return F.regexp_replace(masked, CPF_PATTERN, "[cpf]")
+
+
+# Portuguese weekday names, Sunday first (Spark's dayofweek numbers Sunday as 1).
+WEEKDAYS_PT = ["domingo", "segunda", "terça", "quarta", "quinta", "sexta", "sábado"]
+
+
+def time_parts(c, prefix: str) -> dict[str, Column]:
+    """Hour, weekday (1 = Sunday), month start and Portuguese weekday name of a timestamp column."""
+    c = col_of(c)
+    dow = F.dayofweek(c)
+    return {
+        f"{prefix}_hour": F.hour(c).cast("int"),
+        f"{prefix}_dow": dow.cast("int"),
+        f"{prefix}_month": F.trunc(F.to_date(c), "month"),
+        f"{prefix}_weekday": F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS_PT]), dow),
+    }

@@ -33,6 +33,14 @@ def days_back(as_of, days: int) -> F.Column:
     return F.date_sub(as_date(as_of), days)
 
 
+def trailing_window(df: DataFrame, column: str, as_of, days: int | None = None, months: int | None = None) -> DataFrame:
+    """Rows whose ``column`` is on or after ``as_of`` minus the period; there is no upper bound."""
+    if (days is None) == (months is None):
+        raise ValueError("give exactly one of days or months")
+    start = days_back(as_of, days) if days is not None else months_back(as_of, months)
+    return df.filter(F.col(column) >= start)
+
+
 def daily_route_kpis(flights: DataFrame) -> DataFrame:
     """Per flight date and route: flights, delayed (15+ min), completed, completed delayed, cancelled."""
     completed = F.col("status") == "COMPLETED"
@@ -113,8 +121,10 @@ def kpi_cards(flights: DataFrame, bookings: DataFrame, feedback: DataFrame, as_o
     )
 
 
-def flights_by_region(kpis: DataFrame, airports: DataFrame) -> DataFrame:
-    """Total flights per origin region (unknown origins form the NULL region)."""
+def flights_by_region(kpis: DataFrame, airports: DataFrame, as_of=None, months: int = 1) -> DataFrame:
+    """Total flights per origin region (unknown origins form the NULL region), overall or recent."""
+    if as_of is not None:
+        kpis = trailing_window(kpis, "flight_date", as_of, months=months)
     per_origin = kpis.groupBy("origin").agg(F.sum("flights").alias("flights"))
     return (
         with_regions(per_origin, airports, destination=None, origin_name="region")

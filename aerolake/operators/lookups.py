@@ -40,7 +40,16 @@ def customer_loyalty(requests: DataFrame, customers: DataFrame, bookings: DataFr
 
     Bookings are aggregated per customer before the join (partial aggregation absorbs the
     hot agency account); a customer without bookings has count 0 and a NULL total.
+    ``key`` may also be ``email``: requests are then resolved to customer ids first.
     """
+    if key != "customer_id":
+        by_key = customers.select(key, "customer_id")
+        resolved = requests.select(key).filter(F.col(key).isNotNull()).distinct().join(by_key, key, "left")
+        found = customer_loyalty(resolved.filter(F.col("customer_id").isNotNull()), customers, bookings,
+                                 "customer_id", include_pii)
+        return resolved.join(found, "customer_id", "left").select(
+            key, "customer_id", F.coalesce("found", F.lit(False)).alias("found"),
+            *[c for c in found.columns if c not in ("customer_id", "found")])
     wanted = requests.select(key).filter(F.col(key).isNotNull()).distinct()
     profile_cols = ["name", "loyalty_tier", "home_state", "signup_date"] + (["email"] if include_pii else [])
     profile = customers.select(key, F.lit(True).alias("_hit"), *profile_cols)

@@ -42,6 +42,31 @@ def build_ticket_index(tickets: DataFrame, vectors: DataFrame) -> DataFrame:
     ).select(*TICKET_COLUMNS, "model", "embedding")
 
 
+def hashing_embedder(text: str = "mensagem", num_features: int = 1024):
+    """An offline text embedder built from Spark ML stages: Unicode word tokens, hashed term
+    frequencies, unit length. Returns a function adding ``model`` and ``embedding`` columns."""
+    from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+    from pyspark.ml.functions import vector_to_array
+
+    def embed(df: DataFrame) -> DataFrame:
+        prepared = df.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+        tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
+        tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
+        unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0)
+        out = unit.transform(tf.transform(tokens.transform(prepared)))
+        return out.withColumns({
+            "model": F.lit(f"hashing-tf-{num_features}"),
+            "embedding": vector_to_array("_unit", "float32"),
+        }).drop("_text", "_tokens", "_tf", "_unit")
+
+    return embed
+
+
+def build_index(df: DataFrame, key: str, embedder) -> DataFrame:
+    """A vector index of ``df``: every column plus ``model`` and ``embedding`` from ``embedder``."""
+    return embedder(df.filter(F.col(key).isNotNull()))
+
+
 def _normalized(rows) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors (float64) and a mask of the non-zero ones."""
     mat = np.array([np.asarray(r, dtype=np.float64) if r is not None else np.zeros(0) for r in rows], dtype=object)

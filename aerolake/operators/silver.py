@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Flight times are exported as text in this exact layout; anything else is unreadable.
 FLIGHT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
@@ -119,6 +120,21 @@ def silver_bookings(bookings: DataFrame) -> DataFrame:
     )
 
 
+def silver_passthrough(df: DataFrame) -> DataFrame:
+    """Every row and column promoted unchanged."""
+    return df.select("*")
+
+
+def silver_typed(df: DataFrame, schema: str | T.StructType, renames: dict[str, str] | None = None) -> DataFrame:
+    """Select, rename and cast text columns to a declared schema; unreadable values become NULL.
+
+    ``renames`` maps target column names to source column names when they differ.
+    """
+    struct = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    renames = renames or {}
+    return df.select(*[F.col(renames.get(f.name, f.name)).try_cast(f.dataType).alias(f.name) for f in struct.fields])
+
+
 def silver_distinct(df: DataFrame) -> DataFrame:
     """Distinct rows with unchanged values and types (airports, aircraft, maintenance, tickets)."""
     return df.dropDuplicates()

@@ -21,6 +21,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def table_scan(spark: SparkSession, root: str, name: str, limit: int | None = None) -> DataFrame:
+    """A stored table, optionally only an unordered preview of ``limit`` rows."""
+    df = read_table(spark, root, name)
+    return df.limit(limit) if limit is not None else df
+
+
 class SourceTables:
     """Lazy access to the source tables of one folder; each read is a plain Parquet scan."""
 

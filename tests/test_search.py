@@ -71,3 +71,38 @@ def test_approximate_search_recall_and_scores(spark, data_dir):
         scores = [s for _, _, s in sorted(hits)]
         assert scores == sorted(scores, reverse=True)
     assert np.mean(recalls) >= 0.9
+
+
+def test_hashing_embedder_retrieves_the_same_text_first(spark):
+    # Made-up ticket messages for the test.
+    tickets = spark.createDataFrame([
+        (1, "Minha mala foi extraviada em Recife"), (2, "Quero remarcar o voo para sexta"),
+        (3, "Cotação para Salvador, somos quatro"), (4, None),
+    ], "ticket_id long, mensagem string")
+    embed = search.hashing_embedder("mensagem", 64)
+    index = search.build_index(tickets, "ticket_id", embed)
+    queries = embed(spark.createDataFrame([(10, "quero REMARCAR o voo para sexta", 1)], "request_id long, mensagem string, num_results int"))
+    hit = search.similarity_search(index, queries.select("request_id", "embedding", "num_results")).collect()
+    assert [(h["ticket_id"], round(h["search_score"], 6)) for h in hit] == [(2, 1.0)]
+
+
+def test_index_sync_embeds_only_new_or_changed_text(spark, scratch_dir):
+    from aerolake.streaming import incremental
+
+    calls = []
+    base = search.hashing_embedder("mensagem", 32)
+
+    def counting(df):
+        calls.append(df.count())
+        return base(df)
+
+    cols = "ticket_id long, received_at timestamp_ntz, marca string, canal string, customer_id long, mensagem string"
+    first = spark.createDataFrame([(1, None, "m", "c", 1, "a b"), (2, None, "m", "c", 2, "c d")], cols)
+    second = spark.createDataFrame([(1, None, "m", "c", 1, "a b"), (2, None, "m", "c", 2, "c e"), (3, None, "m", "c", 3, "f")], cols)
+    root = f"{scratch_dir}/idx"
+    incremental.sync_index(spark, first, None, root, embedder=counting)
+    result = incremental.sync_index(spark, second, None, root, embedder=counting)
+    assert calls == [2, 2]
+    assert (result["inserted"], result["updated"], result["deleted"]) == (1, 1, 0)
+    unchanged = incremental.sync_index(spark, second, None, root, embedder=counting)
+    assert (unchanged["inserted"], unchanged["updated"], unchanged["deleted"], unchanged["version"]) == (0, 0, 0, result["version"])
