@@ -6,8 +6,7 @@ returns one row per table with its row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from aerolake.operators import dashboards, enrichment, silver
 from aerolake.plans.context import Lake
@@ -26,17 +25,15 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven silver tables and the flight expectation report; return row counts.
 
-    The expectation counts are observed while silver flights are written (no extra scan).
+    The pass counts of the flight rules are observed on the distinct raw flights while silver
+    flights are written, so the report needs no extra scan.
     """
     lake = Lake(spark, root)
     target = job_dir(spark, root, "silver")
     rules = silver.flight_rules()
-    distinct_flights = lake.raw.flights.dropDuplicates()
-    checks = [F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(r.name) for r in rules]
-    flight_metrics = materialize(
-        silver.type_flights(silver.expect_drop(distinct_flights.observe("flight_rules", F.count(F.lit(1)).alias("_n"), *checks), rules)),
-        f"{target}/silver_flights",
-    )
+    checks = Observation()
+    distinct_flights = lake.raw.flights.dropDuplicates().observe(checks, *silver.expectation_counts(rules))
+    flight_metrics = materialize(silver.type_flights(silver.expect_drop(distinct_flights, rules)), f"{target}/silver_flights")
     counts = [("silver_flights", int(flight_metrics["rows"]))]
     tables = {
         "silver_customers": lake.silver_customers(),
@@ -48,8 +45,10 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
     }
     for name, df in tables.items():
         counts.append((name, int(materialize(df, f"{target}/{name}")["rows"])))
-    report = silver.expectation_report(distinct_flights, rules)
-    materialize(report, f"{target}/silver_flight_expectations")
+    observed = checks.get
+    report = [(r.name, r.action, int(observed[r.name]), int(observed["_rows"] - observed[r.name])) for r in rules]
+    spark.createDataFrame(report, "rule string, action string, passed long, failed long") \
+        .write.mode("overwrite").parquet(f"{target}/silver_flight_expectations")
     return spark.createDataFrame(counts, "table_name string, rows long")
 
 

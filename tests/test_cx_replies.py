@@ -70,3 +70,9 @@ def test_distributed_positions_follow_the_order(spark):
     numbered = with_position(df, [F.desc("k")])
     got = sorted((r["position"], r["k"]) for r in numbered.collect())
     assert got == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_reply_without_known_delay_does_not_mention_it(spark):
+    rows = [(1, 1, 9, 1, D, "atraso", 5, "x", "Ana", "Gold", "QX1", "A", "B", None, "COMPLETED")]
+    text = cx.suggest_replies(spark.createDataFrame(rows, TRIAGE)).first()["reply_text"]
+    assert "atraso" not in text and "minutos" not in text and "QX1" in text
