@@ -17,6 +17,32 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_settings(executors: int, cores_per_executor: int, input_tb: float) -> dict[str, str]:
+    """Settings for a large cluster, sized from the data volume.
+
+    Shuffle partitions start at about 256 MiB of input each (adaptive execution coalesces them
+    after each stage), file splits are 256 MiB, joins that turn out skewed are split at run
+    time, and broadcasts stay below 64 MiB so that a dimension that grows falls back to a
+    shuffle join instead of exhausting executor memory.
+    """
+    slots = executors * cores_per_executor
+    partitions = max(slots * 2, int(input_tb * 1024 * 4))
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.task.maxFailures": "8",
+        "spark.stage.maxConsecutiveAttempts": "8",
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a local session with the settings the jobs assume."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("aerolake")
