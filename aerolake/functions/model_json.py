@@ -76,9 +76,10 @@ def boolean_field(v: Column, key: str) -> Column:
 
 
 def string_array_field(v: Column, key: str) -> Column:
-    """A JSON array of strings; an empty array counts. NULL for anything else."""
+    """A JSON array whose elements are all strings (an empty array counts); NULL for anything else."""
     kind = json_type(v, key)
-    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(v, f"$.{key}", "array<string>"))
+    values = F.try_variant_get(v, f"$.{key}", "array<string>")
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(values, lambda x: x.isNull()), values)
 
 
 def array_json_field(v: Column, key: str) -> Column:
