@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import dashboards, enrichment, silver
+from aerolake.session import job_dir
 from aerolake.sources.tables import SourceTables
 
 #: Reporting date of the dashboards and route reports.
@@ -38,3 +41,13 @@ class Lake:
 
     def tickets_structured(self) -> DataFrame:
         return enrichment.tickets_structured(self.raw.support_tickets, self.raw.model_replies)
+
+    def materialized(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to a fresh folder of this job and read it back.
+
+        Jobs that read the same derived table several times (the route report has six sections
+        over silver flights) derive it once; the written table also cuts the lineage.
+        """
+        path = job_dir(self.spark, self.root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)

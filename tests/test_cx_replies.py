@@ -76,3 +76,19 @@ def test_reply_without_known_delay_does_not_mention_it(spark):
     rows = [(1, 1, 9, 1, D, "atraso", 5, "x", "Ana", "Gold", "QX1", "A", "B", None, "COMPLETED")]
     text = cx.suggest_replies(spark.createDataFrame(rows, TRIAGE)).first()["reply_text"]
     assert "atraso" not in text and "minutos" not in text and "QX1" in text
+
+
+def test_worklist_export_round_trips_quotes(spark, scratch_dir):
+    import csv
+    import glob
+
+    # Made-up feedback text for the test.
+    df = spark.createDataFrame([(1, 'Disse "nunca mais", sério'), (2, None)], "booking_id long, feedback_text string")
+    path = f"{scratch_dir}/export"
+    cx.export_csv(df.coalesce(1), path)
+    [part] = glob.glob(f"{path}/part-*.csv")
+    with open(part, newline="", encoding="utf-8") as handle:
+        text = handle.read()
+    assert '"Disse ""nunca mais"", sério"' in text
+    rows = list(csv.reader(text.splitlines()))
+    assert rows[0] == ["booking_id", "feedback_text"] and rows[1] == ["1", 'Disse "nunca mais", sério']

@@ -47,11 +47,15 @@ def test_ties_zero_vectors_and_large_k(spark):
     assert got[0][3] == pytest.approx(1.0) and got[3][3] == pytest.approx(0.0)
 
 
-def test_hybrid_is_a_subset_of_plain_search(spark, data_dir):
+def test_hybrid_is_a_subset_of_the_top_20(spark, data_dir):
+    from aerolake.sources.tables import read_table
+
     root = os.path.join(data_dir, "sf0.01")
-    plain = {(r["request_id"], r["rank"], r["ticket_id"]) for r in jobs.similarity_search(spark, root).collect()}
+    index = search.build_ticket_index(read_table(spark, root, "support_tickets"), read_table(spark, root, "ticket_vectors"))
+    top20 = {(r["request_id"], r["rank"], r["ticket_id"])
+             for r in search.similarity_search(index, read_table(spark, root, "search_requests"), k=20).collect()}
     hybrid = jobs.hybrid_search(spark, root).collect()
-    assert all((r["request_id"], r["rank"], r["ticket_id"]) in plain or r["rank"] <= 20 for r in hybrid)
+    assert hybrid and all((r["request_id"], r["rank"], r["ticket_id"]) in top20 for r in hybrid)
     assert all(r["urgencia"] in ("alta", "critica") for r in hybrid)
 
 
