@@ -179,3 +179,33 @@ def route_report(flights: DataFrame, bookings: DataFrame, feedback: DataFrame, a
         F.when(operated, F.col("top_reclamacoes")).alias("top_reclamacoes"),
         F.when(operated, F.col("frota")).alias("frota"),
     )
+
+
+def fleet_maintenance(maintenance: DataFrame, aircraft: DataFrame, flights: DataFrame) -> DataFrame:
+    """Upkeep per aircraft model next to the flying it supports.
+
+    Per model: maintenance events, hours (negative hours are recording errors and are left
+    out of the sum), cost, completed flights flown, and cost per completed flight. Events of
+    tails missing from the aircraft table form the NULL model. Maintenance and flights are
+    reduced per tail before the (bounded) aircraft table is joined.
+    """
+    models = bounded(aircraft.select("tail_number", "model").dropDuplicates(["tail_number"]))
+    upkeep = maintenance.groupBy("tail_number").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.when(F.col("hours") >= 0, F.col("hours"))).alias("hours"),
+        F.sum(F.col("cost_brl").cast("decimal(18,2)")).alias("cost"),
+    )
+    flown = flights.filter(F.col("status") == "COMPLETED").groupBy("tail_number").agg(F.count(F.lit(1)).alias("flown"))
+    upkeep_by_model = upkeep.join(models, "tail_number", "left").groupBy("model").agg(
+        F.sum("events").cast("long").alias("events"), F.sum("hours").cast("double").alias("maintenance_hours"),
+        F.sum("cost").cast("decimal(18,2)").alias("maintenance_cost_brl"),
+    )
+    flown_by_model = flown.join(models, "tail_number").groupBy(F.col("model").alias("_flown_model")).agg(
+        F.sum("flown").cast("long").alias("completed_flights"))
+    joined = upkeep_by_model.join(flown_by_model, F.col("model").eqNullSafe(F.col("_flown_model")), "left")
+    return joined.select(
+        "model", "events", "maintenance_hours", "maintenance_cost_brl",
+        F.coalesce("completed_flights", F.lit(0)).cast("long").alias("completed_flights"),
+        F.when(F.col("completed_flights") > 0,
+               (F.col("maintenance_cost_brl") / F.col("completed_flights")).cast("decimal(18,2)")).alias("cost_per_flight_brl"),
+    )

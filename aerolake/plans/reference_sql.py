@@ -374,3 +374,12 @@ SELECT 'gold_daily_route_kpis' AS table_name, CAST(count(*) AS BIGINT) AS rows F
 UNION ALL SELECT 'gold_revenue_by_cabin', count(*) FROM (SELECT DISTINCT date_trunc('month', booking_date), cabin FROM sb)
 UNION ALL SELECT 'gold_feedback_classified', count(*) FROM fc
 UNION ALL SELECT 'gold_tickets_structured', count(*) FROM ts"""
+
+FLEET_MAINTENANCE = f"""WITH {SF},
+u AS (SELECT a.model, count(*) AS events, sum(CASE WHEN m.hours >= 0 THEN m.hours END) AS h, sum(CAST(m.cost_brl AS DECIMAL(18,2))) AS c
+  FROM maintenance m LEFT JOIN aircraft a ON a.tail_number = m.tail_number GROUP BY a.model),
+f AS (SELECT a.model, count(*) AS flown FROM sf JOIN aircraft a ON a.tail_number = sf.tail_number WHERE sf.status = 'COMPLETED' GROUP BY a.model)
+SELECT u.model, CAST(u.events AS BIGINT) AS events, CAST(u.h AS DOUBLE) AS maintenance_hours,
+  CAST(u.c AS DECIMAL(18,2)) AS maintenance_cost_brl, CAST(coalesce(f.flown, 0) AS BIGINT) AS completed_flights,
+  CAST(CASE WHEN f.flown > 0 THEN u.c / f.flown END AS DECIMAL(18,2)) AS cost_per_flight_brl
+FROM u LEFT JOIN f ON u.model IS NOT DISTINCT FROM f.model"""

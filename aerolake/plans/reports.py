@@ -156,3 +156,9 @@ def urgent_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 def pii_safe_tickets(spark: SparkSession, root: str) -> DataFrame:
     return tickets.pii_safe_tickets(Lake(spark, root).raw.support_tickets)
+
+
+def fleet_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance events, hours and cost per aircraft model, with completed flights flown."""
+    lake = Lake(spark, root)
+    return routes.fleet_maintenance(lake.raw.maintenance, lake.raw.aircraft, lake.silver_flights())

@@ -43,6 +43,7 @@ CASES = {
     "top_intents": ref.TOP_INTENTS,
     "urgent_tickets": ref.URGENT_TICKETS,
     "pii_safe_tickets": ref.PII_SAFE_TICKETS,
+    "fleet_maintenance": ref.FLEET_MAINTENANCE,
 }
 
 
