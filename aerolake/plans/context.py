@@ -16,6 +16,11 @@ from aerolake.sources.tables import SourceTables
 AS_OF = dt.date(2026, 6, 1)
 
 
+#: Session setting naming a folder written by ``layers.silver_build``; when set, jobs read the
+#: typed silver tables from it instead of deriving them from the raw sources again.
+SILVER_ROOT_CONF = "spark.aerolake.silverRoot"
+
+
 class Lake:
     """Lazy silver and gold frames over one folder of source tables (plans are not cached)."""
 
@@ -23,15 +28,24 @@ class Lake:
         self.spark = spark
         self.root = root
         self.raw = SourceTables(spark, root)
+        self.silver_root = spark.conf.get(SILVER_ROOT_CONF, None)
+
+    def _prebuilt(self, name: str) -> DataFrame | None:
+        if not self.silver_root:
+            return None
+        return self.spark.read.parquet(f"{self.silver_root.rstrip('/')}/{name}")
 
     def silver_flights(self) -> DataFrame:
-        return silver.silver_flights(self.raw.flights)
+        prebuilt = self._prebuilt("silver_flights")
+        return prebuilt if prebuilt is not None else silver.silver_flights(self.raw.flights)
 
     def silver_bookings(self) -> DataFrame:
-        return silver.silver_bookings(self.raw.bookings)
+        prebuilt = self._prebuilt("silver_bookings")
+        return prebuilt if prebuilt is not None else silver.silver_bookings(self.raw.bookings)
 
     def silver_customers(self) -> DataFrame:
-        return silver.silver_customers(self.raw.customers)
+        prebuilt = self._prebuilt("silver_customers")
+        return prebuilt if prebuilt is not None else silver.silver_customers(self.raw.customers)
 
     def daily_route_kpis(self) -> DataFrame:
         return dashboards.daily_route_kpis(self.silver_flights())

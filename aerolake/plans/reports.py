@@ -108,7 +108,7 @@ def route_complaints(spark: SparkSession, root: str) -> DataFrame:
 def route_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per route; silver flights are derived once and read by every section."""
     lake = Lake(spark, root)
-    flights = lake.materialized("silver_flights", lake.silver_flights())
+    flights = lake.silver_flights() if lake.silver_root else lake.materialized("silver_flights", lake.silver_flights())
     return routes.route_report(flights, lake.silver_bookings(), lake.feedback_classified(), lake.raw.aircraft, AS_OF)
 
 

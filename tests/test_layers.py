@@ -35,3 +35,17 @@ def test_gold_build_counts_match_the_queries(spark, data_dir):
     assert counts["gold_tickets_structured"] == reports.tickets_structured(spark, root).count()
     table = spark.read.parquet(job_dir(spark, root, "gold", "gold_feedback_classified"))
     assert table.count() == counts["gold_feedback_classified"]
+
+
+def test_jobs_read_prebuilt_silver_when_configured(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    layers.silver_build(spark, root)
+    direct = sorted(map(tuple, reports.route_operations(spark, root).collect()))
+    spark.conf.set("spark.aerolake.silverRoot", job_dir(spark, root, "silver"))
+    try:
+        prebuilt = reports.route_operations(spark, root)
+        plan = prebuilt._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(scheduled_departure" in plan  # the window reaches the typed scan
+        assert sorted(map(tuple, prebuilt.collect())) == direct
+    finally:
+        spark.conf.unset("spark.aerolake.silverRoot")
