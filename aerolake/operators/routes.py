@@ -71,7 +71,7 @@ def route_revenue(bookings: DataFrame, flights: DataFrame, as_of, route=None, mo
 
 def route_fleet(flights: DataFrame, aircraft: DataFrame, route=None) -> DataFrame:
     """Distinct flights per aircraft model on each route, over the whole period."""
-    models = bounded(aircraft.select("tail_number", "model").dropDuplicates(["tail_number"]))
+    models = bounded(aircraft.select("tail_number", "model").dropDuplicates(["tail_number"]), source=aircraft)
     return (
         _on_route(flights, route).select("flight_id", "tail_number", *ROUTE)
         .join(models, "tail_number")
@@ -189,7 +189,7 @@ def fleet_maintenance(maintenance: DataFrame, aircraft: DataFrame, flights: Data
     tails missing from the aircraft table form the NULL model. Maintenance and flights are
     reduced per tail before the (bounded) aircraft table is joined.
     """
-    models = bounded(aircraft.select("tail_number", "model").dropDuplicates(["tail_number"]))
+    models = bounded(aircraft.select("tail_number", "model").dropDuplicates(["tail_number"]), source=aircraft)
     upkeep = maintenance.groupBy("tail_number").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.when(F.col("hours") >= 0, F.col("hours"))).alias("hours"),
