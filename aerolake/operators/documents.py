@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerolake.functions.landed_text import csv_records, html_elements as parse_html_elements
 from aerolake.functions.model_json import (

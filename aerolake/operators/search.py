@@ -67,17 +67,24 @@ def build_index(df: DataFrame, key: str, embedder) -> DataFrame:
     return embedder(df.filter(F.col(key).isNotNull()))
 
 
-def _normalized(rows) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors (float64) and a mask of the non-zero ones."""
-    mat = np.array([np.asarray(r, dtype=np.float64) if r is not None else np.zeros(0) for r in rows], dtype=object)
-    width = max((len(r) for r in mat), default=0)
-    dense = np.zeros((len(mat), width), dtype=np.float64)
-    for i, r in enumerate(mat):
-        if len(r) == width:
-            dense[i] = r
+def _normalized(rows, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors (float64) of dimension ``width`` and a mask of the usable ones.
+
+    A row of another length, a NULL row or a zero vector is not usable and never scores.
+    Without ``width`` the most common length among the rows is used (for the query batch).
+    """
+    arrays = [np.asarray(r, dtype=np.float64) if r is not None else None for r in rows]
+    if width is None:
+        lengths = [len(a) for a in arrays if a is not None]
+        width = max(set(lengths), key=lengths.count) if lengths else 0
+    dense = np.zeros((len(arrays), width), dtype=np.float64)
+    for i, a in enumerate(arrays):
+        if a is not None and len(a) == width:
+            dense[i] = a
     norms = np.linalg.norm(dense, axis=1)
-    ok = norms > 0
+    ok = (norms > 0) & np.isfinite(norms)
     dense[ok] /= norms[ok][:, None]
+    dense[~ok] = 0.0
     return dense, ok
 
 
@@ -100,8 +107,8 @@ def _search_partition(queries, key: str, carry: list[str], cluster_col: str | No
         for batch in batches:
             if batch.empty:
                 continue
-            vecs, ok = _normalized(batch["embedding"].tolist())
-            if not ok.any() or vecs.shape[1] != q_vecs.shape[1]:
+            vecs, ok = _normalized(batch["embedding"].tolist(), q_vecs.shape[1])
+            if not ok.any():
                 continue
             keys = batch[key].to_numpy()
             payload = np.empty(len(batch), dtype=object)

@@ -10,7 +10,6 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = None
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

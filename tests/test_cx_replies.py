@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import format_brl, mask_personal_data, ratio_half_up, route_label

@@ -110,3 +110,10 @@ def test_index_sync_embeds_only_new_or_changed_text(spark, scratch_dir):
     assert (result["inserted"], result["updated"], result["deleted"]) == (1, 1, 0)
     unchanged = incremental.sync_index(spark, second, None, root, embedder=counting)
     assert (unchanged["inserted"], unchanged["updated"], unchanged["deleted"], unchanged["version"]) == (0, 0, 0, result["version"])
+
+
+def test_a_malformed_vector_does_not_hide_its_batch(spark):
+    index = _index(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0, 5.0]), (3, None), (4, [0.6, 0.8])])
+    requests = _requests(spark, [(10, [1.0, 0.0], 5)])
+    got = [(r["ticket_id"], round(r["search_score"], 6)) for r in search.similarity_search(index.coalesce(1), requests).orderBy("rank").collect()]
+    assert got == [(1, 1.0), (4, 0.6)]
