@@ -41,6 +41,16 @@ def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[i
     return sorted(found)
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """One more than any version folder present, committed or not.
+
+    A write that died midway leaves a folder without its commit marker; it is never read and
+    its number is never reused.
+    """
+    numbers = [int(m.group(1)) for m in (_VERSION.match(n) for n in list_children(spark, root)) if m]
+    return max(numbers, default=0) + 1
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v{version:06d}"
 
@@ -55,9 +65,7 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def write_new_version(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table and return its number."""
-    spark = df.sparkSession
-    found = versions(spark, root)
-    version = (found[-1] + 1) if found else 1
+    version = next_version(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(version_path(root, version))
     return version
 
