@@ -95,3 +95,21 @@ def test_parse_documents_uses_a_supplied_extractor(spark):
     parsed = documents.parse_documents(listing, {"pdf": lambda b: [{"type": "text", "content": f"{len(b)} bytes"}]})
     rows = documents.document_element_table(parsed).collect()
     assert [(r["kind"], r["text"]) for r in rows] == [("text", "12 bytes")]
+
+
+def test_landing_folder_readers(spark, scratch_dir):
+    from aerolake.sources.landing import binary_scan, read_landed_csv
+
+    land = os.path.join(scratch_dir, "landing")
+    os.makedirs(os.path.join(land, "csv"))
+    os.makedirs(os.path.join(land, "claims"))
+    with open(os.path.join(land, "csv", "extra.csv"), "wb") as handle:
+        handle.write('booking_id,cabin,feedback_text\r\n1,Economy,"Atraso, de novo"\r\n2,Business,"Disse ""nunca"""\r\n3,Economy+,\r\n'.encode())
+    with open(os.path.join(land, "claims", "claim_7_rasgo.jpg"), "wb") as handle:
+        handle.write(b"\xff\xd8\xff\xe0")
+    records = read_landed_csv(spark, os.path.join(land, "csv")).orderBy("booking_id").collect()
+    assert [(r["booking_id"], r["feedback_text"]) for r in records] == [("1", "Atraso, de novo"), ("2", 'Disse "nunca"'), ("3", None)]
+    listing = binary_scan(spark, land)
+    inventory = {r["ext"]: (r["files"], r["ok"]) for r in documents.landing_inventory(listing.drop("content")).collect()}
+    assert inventory == {"csv": (1, False), "jpg": (1, False), "pdf": (0, False)}
+    assert [r["claim_id"] for r in documents.claim_ids(listing).collect()] == ["7_rasgo"]
