@@ -17,6 +17,7 @@ STATUS_RANKS = {"pendente": 1, "in_progress": 2, "resolvido": 3}
 
 
 def col_of(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

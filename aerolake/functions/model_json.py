@@ -43,6 +43,7 @@ def _field(v: Column, key: str) -> Column:
 
 
 def json_type(v: Column, key: str) -> Column:
+    """The JSON type name of a key's value (STRING, BIGINT, ARRAY<...>, VOID for null...)."""
     return F.schema_of_variant(_field(v, key))
 
 
@@ -72,6 +73,7 @@ def integral_field(v: Column, key: str, low: int | None = None, high: int | None
 
 
 def boolean_field(v: Column, key: str) -> Column:
+    """A JSON boolean; NULL for anything else."""
     return F.when(json_type(v, key) == "BOOLEAN", F.try_variant_get(v, f"$.{key}", "boolean"))
 
 

@@ -19,6 +19,7 @@ ROUTE = ["origin", "destination"]
 
 
 def as_date(value) -> F.Column:
+    """A date literal from a date or an ISO text."""
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)
@@ -30,6 +31,7 @@ def months_back(as_of, months: int) -> F.Column:
 
 
 def days_back(as_of, days: int) -> F.Column:
+    """Inclusive lower bound ``as_of`` minus ``days`` days."""
     return F.date_sub(as_date(as_of), days)
 
 

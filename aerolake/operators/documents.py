@@ -26,6 +26,7 @@ REQUIRED_FILES = {"csv": 7, "pdf": 1, "jpg": 8}
 
 
 def file_name(path="path") -> F.Column:
+    """The part of the path after the last slash."""
     return F.substring_index(F.col(path), "/", -1)
 
 

@@ -95,6 +95,7 @@ def _valid_span_sql(raw: str) -> str:
 
 
 def feedback_classified_sql(silver_bookings_sql: str) -> str:
+    """Reference SQL (DuckDB) of the classified feedback over the given silver bookings SQL."""
     return f"""
 SELECT b.booking_id, b.flight_id, b.customer_id, b.booking_date, b.cabin, b.feedback_text,
        {_json_string_sql('j', 'sentimento')} AS sentimento,
@@ -108,6 +109,7 @@ WHERE b.feedback_text IS NOT NULL AND regexp_matches(b.feedback_text, '[^\\s\\x0
 
 
 def tickets_structured_sql() -> str:
+    """Reference SQL (DuckDB) of the structured tickets."""
     return f"""
 SELECT t.ticket_id, t.received_at, t.marca, t.canal, t.customer_id, t.mensagem, j AS analise,
        {_json_string_sql('j', 'intent')} AS intent,

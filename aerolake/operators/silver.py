@@ -66,10 +66,12 @@ def expectation_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def parse_flight_time(c: Column) -> Column:
+    """A timestamp when the text is exactly yyyy-MM-ddTHH:mm, else NULL."""
     return F.when(c.rlike(FLIGHT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_digits(c: Column) -> Column:
+    """An integer when the text is one or more digits only, else NULL."""
     return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
 
 

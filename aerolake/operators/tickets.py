@@ -11,10 +11,12 @@ from aerolake.operators.dashboards import share_within
 
 
 def intent_by_brand(tickets: DataFrame) -> DataFrame:
+    """Ticket count per brand and intent (NULL intent is a group)."""
     return tickets.groupBy("marca", "intent").agg(F.count(F.lit(1)).alias("tickets"))
 
 
 def sentiment_by_brand(tickets: DataFrame) -> DataFrame:
+    """Ticket count and share of the brand's tickets per brand and sentiment."""
     counts = tickets.groupBy("marca", "sentimento").agg(F.count(F.lit(1)).alias("tickets"))
     return share_within(counts, "tickets", ["marca"])
 

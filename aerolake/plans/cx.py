@@ -15,6 +15,7 @@ def _context(lake: Lake) -> DataFrame:
 
 
 def feedback_context(spark: SparkSession, root: str) -> DataFrame:
+    """Classified feedback with the customer's name and tier and the flight's route and delay."""
     return _context(Lake(spark, root))
 
 
@@ -24,6 +25,7 @@ def feedback_triage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def suggest_replies(spark: SparkSession, root: str) -> DataFrame:
+    """A suggested reply for each triaged complaint; nothing is sent."""
     return cx.suggest_replies(feedback_triage(spark, root))
 
 
@@ -53,25 +55,30 @@ def cx_worklist(spark: SparkSession, root: str, export: bool = True) -> DataFram
 
 
 def cx_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    """Top 30 groups of the worklist for every allowed dimension and metric."""
     lake = Lake(spark, root)
     return cx.cx_aggregate(_worklist_rows(lake), lake.silver_flights(), lake.raw.airports, limit=30)
 
 
 def cx_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline CX figures of the worklist: total, pending and mean severity."""
     return cx.cx_kpis(_worklist_rows(Lake(spark, root)))
 
 
 def complaint_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Negative feedback per category with count and mean severity, largest first."""
     return cx.complaint_categories(Lake(spark, root).feedback_classified())
 
 
 def ticket_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Support tickets with the customer's tier and CX status, pending first."""
     lake = Lake(spark, root)
     return cx.ticket_worklist(lake.raw.support_tickets.dropDuplicates(), lake.silver_customers(),
                               final_actions(lake), lake.silver_bookings())
 
 
 def prepare_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Validated notification requests with their stable id and preview."""
     prepared = writeback.prepare_notifications(Lake(spark, root).raw.cx_requests)
     return prepared.drop("received_at")
 

@@ -36,6 +36,7 @@ def structure_tickets_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_feedback_model(spark: SparkSession, root: str) -> DataFrame:
+    """Booking feedback classified by the offline keyword baseline (or a supplied model)."""
     return inference.classify_feedback(Lake(spark, root).silver_bookings())
 
 

@@ -19,6 +19,7 @@ AS_OF_SQL = "DATE '2026-06-01'"
 
 
 def pct_sql(num: str, den: str, places: int = 1, scale: int = 100) -> str:
+    """DuckDB text for ``scale * num / den`` rounded half up in integers."""
     f = 2 * scale * 10 ** places
     return (f"CAST(CASE WHEN ({den}) > 0 THEN sign({num}) * ((abs({num}) * {f} + ({den})) // (2 * ({den}))) "
             f"/ {10 ** places}.0 END AS DOUBLE)")

@@ -13,24 +13,29 @@ def _index(lake: Lake) -> DataFrame:
 
 
 def build_ticket_index(spark: SparkSession, root: str) -> DataFrame:
+    """The ticket vector index: every ticket column plus its newest embedding."""
     return _index(Lake(spark, root))
 
 
 def similarity_search(spark: SparkSession, root: str) -> DataFrame:
+    """The k nearest indexed tickets of every search request (k = num_results)."""
     lake = Lake(spark, root)
     return search.similarity_search(_index(lake), lake.raw.search_requests)
 
 
 def hybrid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 similar tickets per request, then only high or critical urgency."""
     lake = Lake(spark, root)
     return search.hybrid_search(_index(lake), lake.raw.search_requests, lake.tickets_structured(), k=20)
 
 
 def similar_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest tickets per request with details, at or above the request's minimum urgency."""
     lake = Lake(spark, root)
     return search.similar_tickets(_index(lake), lake.raw.search_requests, lake.tickets_structured())
 
 
 def approx_similarity_search(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate nearest tickets per request through an inverted-file filter."""
     lake = Lake(spark, root)
     return search.approx_similarity_search(_index(lake), lake.raw.search_requests)

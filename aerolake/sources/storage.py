@@ -20,11 +20,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -52,6 +54,7 @@ def next_version(spark: SparkSession, root: str) -> int:
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one numbered version of a table."""
     return f"{root.rstrip('/')}/v{version:06d}"
 
 
