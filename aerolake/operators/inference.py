@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.columns import is_blank
 from aerolake.functions.model_json import with_parsed_object
+from aerolake.operators.dimensions import is_small
 from aerolake.operators.documents import claim_ids
 from aerolake.operators.enrichment import FEEDBACK_COLUMNS, TICKET_COLUMNS
 
 ModelFactory = Callable[[], Callable[[list], list]]
 
 ANSWER_SCHEMA = "_digest string, response string, error string"
+#: Distinct inputs whose answers may be broadcast back to the rows.
+BROADCAST_ANSWERS_MAX = 200_000
 
 
 def _call_model(model: ModelFactory, with_files: bool, max_batch: int):
@@ -73,6 +76,11 @@ def batch_infer(df: DataFrame, prompt: Column, model: ModelFactory, files: str |
         .dropDuplicates(["_digest"])
     )
     answers = inputs.mapInPandas(_call_model(model, files is not None, max_batch), ANSWER_SCHEMA)
+    # Few distinct inputs (a hot text repeated across many rows) are joined back by broadcast,
+    # so no shuffle partition receives every copy of the hot digest. Counting the distinct
+    # inputs does not call the model.
+    if is_small(inputs.select("_digest"), BROADCAST_ANSWERS_MAX):
+        answers = F.broadcast(answers)
     joined = with_parsed_object(rows.join(answers, "_digest", "left"), "response")
     span = F.col("_span")
     valid = F.col("_v").isNotNull()
