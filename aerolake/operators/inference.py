@@ -29,7 +29,7 @@ ModelFactory = Callable[[], Callable[[list], list]]
 
 ANSWER_SCHEMA = "_digest string, response string, error string"
 #: Distinct inputs whose answers may be broadcast back to the rows.
-BROADCAST_ANSWERS_MAX = 200_000
+BROADCAST_ANSWERS_MAX = 100_000
 
 
 def _call_model(model: ModelFactory, with_files: bool, max_batch: int):
