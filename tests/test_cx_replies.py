@@ -17,6 +17,7 @@ D = dt.date(2026, 5, 30)
 
 
 def test_reply_tone_compensation_and_placeholders(spark):
+    # Made-up complaints and customer names for the test.
     rows = [
         (1, 1, 9, 1, D, "bagagem", 5, "mala", "Ana", "Diamond", "QX1", "A", "B", 0, "COMPLETED"),
         (2, 2, 9, 2, D, "atraso", 4, "atraso", "Bia", "Silver", "QX2", "A", "B", None, "COMPLETED"),
@@ -33,6 +34,7 @@ def test_reply_tone_compensation_and_placeholders(spark):
 
 
 def test_triage_orders_tier_before_severity(spark):
+    # Made-up complaints for the test.
     ctx = spark.createDataFrame([
         (1, 9, 1, D, "c", "x", "negativo", "atraso", 5, "S", "Silver", "QX", "A", "B", None, 10, "COMPLETED", "atc"),
         (2, 9, 2, D, "c", "x", "negativo", "atraso", 4, "D", "Diamond", "QX", "A", "B", None, 10, "COMPLETED", "atc"),

@@ -45,6 +45,7 @@ def test_csv_records_agree_with_python_csv_on_quoted_content():
 
 
 def test_csv_scan_reads_every_record_of_landed_csv(spark):
+    # Made-up landed files for the test.
     content = 'booking_id,cabin,feedback_text\r\n69,Economy,"Atraso, de novo"\r\n70,Business,"Disse ""nunca"""\r\n71,Economy+,\r\n'
     listing = spark.createDataFrame(
         [("land/csv/a.CSV", content.encode()), ("land/csv/b.txt", b"x,y\n1,2\n"), ("land/csv/empty.csv", b"")],
@@ -98,6 +99,7 @@ def test_parse_documents_uses_a_supplied_extractor(spark):
 
 
 def test_landing_folder_readers(spark, scratch_dir):
+    # Made-up landed files (a CSV and a fake JPEG header) for the test.
     from aerolake.sources.landing import binary_scan, read_landed_csv
 
     land = os.path.join(scratch_dir, "landing")

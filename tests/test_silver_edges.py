@@ -35,6 +35,7 @@ def test_silver_flights_rules_and_parsing(spark):
 
 
 def test_silver_customers_latest_wins_and_values_unchanged(spark):
+    # Made-up customers and e-mail addresses for the test.
     rows = [
         (1, "ANA ", None, "SP", dt.date(2024, 1, 1), " gold", 30),
         (1, "Ana", "a@x", "SP", dt.date(2025, 1, 1), "None", None),
@@ -69,6 +70,7 @@ def test_time_parts_in_portuguese(spark):
 
 
 def test_loyalty_by_email_and_customers_without_bookings(spark):
+    # Made-up customers and e-mail addresses for the test.
     customers = spark.createDataFrame([(1, "Ana", "a@x", "SP", dt.date(2024, 1, 1), "Gold", 30), (2, "Bia", "b@x", None, None, None, None)],
                                       "customer_id long, name string, email string, home_state string, signup_date date, loyalty_tier string, age int")
     bookings = spark.createDataFrame([(10, 1, 1, 100.5), (11, 1, 1, None)], "booking_id long, flight_id long, customer_id long, price_brl double") \
