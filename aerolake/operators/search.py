@@ -292,3 +292,28 @@ def approx_similarity_search(index: DataFrame, requests: DataFrame, k: int | Non
         candidates = candidates.unionByName(part)
     k_of_request = None if k is not None else requests.select("request_id", F.col("num_results").alias("_k"))
     return _merge(candidates, key, k_of_request, k).select("request_id", "rank", key, "search_score")
+
+
+def index_fingerprint(index: DataFrame, key: str = "ticket_id") -> str:
+    """A content fingerprint of the index (row count and an order-independent hash sum), in one pass."""
+    row_hash = F.xxhash64(*[F.col(c) for c in index.columns])
+    row = index.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}-{row['h']}"
+
+
+def save_clustered_index(clustered, path: str) -> None:
+    """Store a clustered index (rows with their cluster, centroids and sizes) under ``path``."""
+    rows, centroids, sizes = clustered
+    spark = rows.sparkSession
+    rows.write.mode("errorifexists").parquet(f"{path}/rows")
+    table = [(i, [float(x) for x in c], int(sizes.get(i, 0))) for i, c in enumerate(centroids)]
+    spark.createDataFrame(table, "cluster int, centroid array<double>, rows long").write.mode("errorifexists").parquet(f"{path}/centroids")
+
+
+def load_clustered_index(spark, path: str):
+    """Read a clustered index written by ``save_clustered_index``; centroids are one row per cluster."""
+    rows = spark.read.parquet(f"{path}/rows")
+    table = sorted(spark.read.parquet(f"{path}/centroids").collect(), key=lambda r: r["cluster"])
+    centroids = np.array([r["centroid"] for r in table], dtype=np.float64)
+    sizes = {r["cluster"]: r["rows"] for r in table}
+    return rows, centroids, sizes

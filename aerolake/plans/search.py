@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import search
 from aerolake.plans.context import Lake
+from aerolake.session import job_dir
+from aerolake.sources import storage
 
 
 def _index(lake: Lake) -> DataFrame:
@@ -35,7 +39,18 @@ def similar_tickets(spark: SparkSession, root: str) -> DataFrame:
     return search.similar_tickets(_index(lake), lake.raw.search_requests, lake.tickets_structured())
 
 
+def clustered_index(spark: SparkSession, root: str):
+    """The clustered ticket index, built with k-means once per index content and then reused."""
+    index = _index(Lake(spark, root))
+    path = job_dir(spark, root, "ivf_index", search.index_fingerprint(index))
+    if not storage.path_exists(spark, f"{path}/centroids/_SUCCESS"):
+        if storage.path_exists(spark, path):
+            path = f"{path}-{uuid.uuid4().hex[:8]}"  # an earlier build stopped midway; never reuse it
+        search.save_clustered_index(search.cluster_index(index), path)
+    return index, search.load_clustered_index(spark, path)
+
+
 def approx_similarity_search(spark: SparkSession, root: str) -> DataFrame:
     """Approximate nearest tickets per request through an inverted-file filter."""
-    lake = Lake(spark, root)
-    return search.approx_similarity_search(_index(lake), lake.raw.search_requests)
+    index, clustered = clustered_index(spark, root)
+    return search.approx_similarity_search(index, Lake(spark, root).raw.search_requests, clustered=clustered)

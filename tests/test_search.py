@@ -117,3 +117,11 @@ def test_a_malformed_vector_does_not_hide_its_batch(spark):
     requests = _requests(spark, [(10, [1.0, 0.0], 5)])
     got = [(r["ticket_id"], round(r["search_score"], 6)) for r in search.similarity_search(index.coalesce(1), requests).orderBy("rank").collect()]
     assert got == [(1, 1.0), (4, 0.6)]
+
+
+def test_clustered_index_is_reused_for_the_same_content(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    _, (rows_a, centroids_a, sizes_a) = jobs.clustered_index(spark, root)
+    _, (rows_b, centroids_b, sizes_b) = jobs.clustered_index(spark, root)
+    assert np.allclose(centroids_a, centroids_b) and sizes_a == sizes_b
+    assert rows_a.inputFiles() == rows_b.inputFiles()
