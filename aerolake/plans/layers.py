@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from aerolake.operators import dashboards, enrichment, silver
 from aerolake.plans.context import Lake
 from aerolake.session import job_dir
-from aerolake.sources.bronze import bronze_ingest as write_bronze, materialize
+from aerolake.sources.bronze import bronze_ingest as write_bronze, materialize_all
 from aerolake.sources.tables import OPERATIONAL_SOURCES, read_table
 
 
@@ -33,9 +33,8 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
     rules = silver.flight_rules()
     checks = Observation()
     distinct_flights = lake.raw.flights.dropDuplicates().observe(checks, *silver.expectation_counts(rules))
-    flight_metrics = materialize(silver.type_flights(silver.expect_drop(distinct_flights, rules)), f"{target}/silver_flights")
-    counts = [("silver_flights", int(flight_metrics["rows"]))]
     tables = {
+        "silver_flights": silver.type_flights(silver.expect_drop(distinct_flights, rules)),
         "silver_customers": lake.silver_customers(),
         "silver_bookings": lake.silver_bookings(),
         "silver_airports": silver.silver_distinct(lake.raw.airports),
@@ -43,8 +42,8 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
         "silver_maintenance": silver.silver_distinct(lake.raw.maintenance),
         "silver_support_tickets": silver.silver_distinct(lake.raw.support_tickets),
     }
-    for name, df in tables.items():
-        counts.append((name, int(materialize(df, f"{target}/{name}")["rows"])))
+    metrics = materialize_all({name: (df, f"{target}/{name}") for name, df in tables.items()})
+    counts = [(name, int(metrics[name]["rows"])) for name in tables]
     observed = checks.get
     report = [(r.name, r.action, int(observed[r.name]), int(observed["_rows"] - observed[r.name])) for r in rules]
     spark.createDataFrame(report, "rule string, action string, passed long, failed long") \
@@ -62,5 +61,6 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
         "gold_feedback_classified": lake.feedback_classified(),
         "gold_tickets_structured": enrichment.tickets_structured(lake.raw.support_tickets, lake.raw.model_replies),
     }
-    counts = [(name, int(materialize(df, f"{target}/{name}")["rows"])) for name, df in tables.items()]
+    metrics = materialize_all({name: (df, f"{target}/{name}") for name, df in tables.items()})
+    counts = [(name, int(metrics[name]["rows"])) for name in tables]
     return spark.createDataFrame(counts, "table_name string, rows long")
