@@ -100,12 +100,12 @@ SELECT flight_id, flight_date, origin, destination, status, delay_minutes, is_de
 WHERE flight_date >= DATE '2026-05-01' AND flight_date < DATE '2026-06-01'
   AND flight_id IN (SELECT flight_id FROM sb WHERE cabin = 'Business')"""
 
-ROUTE_OPERATIONS = f"""WITH {SF}
-SELECT origin, destination, CAST(count(*) AS BIGINT) AS voos, {pct_sql('sum(is_delayed_15)', 'count(*)')} AS pct_atraso,
+ROUTE_OPERATIONS_BODY = f"""SELECT origin, destination, CAST(count(*) AS BIGINT) AS voos, {pct_sql('sum(is_delayed_15)', 'count(*)')} AS pct_atraso,
   {pct_sql('sum(delay_minutes)', 'count(delay_minutes)', 1, 1)} AS atraso_medio_min, CAST(sum(is_cancelled) AS BIGINT) AS cancelamentos
 FROM sf WHERE scheduled_departure >= TIMESTAMP '2026-03-01' GROUP BY ALL"""
+ROUTE_OPERATIONS = f"WITH {SF} {ROUTE_OPERATIONS_BODY}"
 
-ROUTE_REVENUE = f"""WITH {SF}, {SB}, g AS (
+ROUTE_REVENUE_BODY = f"""WITH g AS (
   SELECT f.origin, f.destination, b.cabin, CAST(count(*) AS BIGINT) AS reservas, CAST(sum(b.price_brl) AS DECIMAL(18,2)) AS receita_brl,
     sum(b.price_brl) AS s, count(b.price_brl) AS n
   FROM sb b JOIN sf f ON f.flight_id = b.flight_id WHERE f.scheduled_departure >= TIMESTAMP '2026-03-01' GROUP BY ALL)
@@ -114,18 +114,19 @@ SELECT origin, destination, cabin,
   reservas, receita_brl,
   CAST(CASE WHEN n > 0 THEN CAST(sign(s) * ((abs(CAST(s * 100 AS BIGINT)) * 2 + n) // (2 * n)) AS DECIMAL(20,0)) / 100 END AS DECIMAL(18,2)) AS ticket_medio
 FROM g"""
+ROUTE_REVENUE = f"WITH {SF}, {SB}, rr AS ({ROUTE_REVENUE_BODY}) SELECT * FROM rr"
 
 ROUTE_FLEET = f"""WITH {SF}
 SELECT f.origin, f.destination, a.model, CAST(count(DISTINCT f.flight_id) AS BIGINT) AS voos
 FROM sf f JOIN aircraft a ON a.tail_number = f.tail_number GROUP BY ALL"""
 
-ROUTE_DELAY_REASONS = f"""WITH {SF}
-SELECT origin, destination, CAST(rank AS INTEGER) AS rank, delay_reason, qtd FROM (
+ROUTE_DELAY_REASONS_BODY = f"""SELECT origin, destination, CAST(rank AS INTEGER) AS rank, delay_reason, qtd FROM (
   SELECT origin, destination, delay_reason, CAST(count(*) AS BIGINT) AS qtd,
     row_number() OVER (PARTITION BY origin, destination ORDER BY count(*) DESC, delay_reason) AS rank
   FROM sf WHERE scheduled_departure >= TIMESTAMP '2026-03-01' AND delay_reason IS NOT NULL AND delay_reason <> 'none'
   GROUP BY origin, destination, delay_reason)
 WHERE rank <= 5"""
+ROUTE_DELAY_REASONS = f"WITH {SF} {ROUTE_DELAY_REASONS_BODY}"
 
 ROUTE_COMPLAINTS = f"""WITH {SF}, {FC}
 SELECT origin, destination, CAST(rank AS INTEGER) AS rank, categoria, qtd, sev FROM (
@@ -384,3 +385,19 @@ SELECT u.model, CAST(u.events AS BIGINT) AS events, CAST(u.h AS DOUBLE) AS maint
   CAST(u.c AS DECIMAL(18,2)) AS maintenance_cost_brl, CAST(coalesce(f.flown, 0) AS BIGINT) AS completed_flights,
   CAST(CASE WHEN f.flown > 0 THEN u.c / f.flown END AS DECIMAL(18,2)) AS cost_per_flight_brl
 FROM u LEFT JOIN f ON u.model IS NOT DISTINCT FROM f.model"""
+
+# The route report's columns with a fixed meaning (the cabin mix, complaint and fleet texts are free-form).
+ROUTE_REPORT_FIXED_COLUMNS = f"""WITH {SF}, {SB}, routes AS (SELECT DISTINCT origin, destination FROM sf),
+ops AS ({ROUTE_OPERATIONS_BODY}),
+rev AS (SELECT origin, destination, CAST(sum(receita_brl) AS DECIMAL(18,2)) AS total FROM ({ROUTE_REVENUE_BODY}) GROUP BY ALL),
+rsn AS ({ROUTE_DELAY_REASONS_BODY}),
+mot AS (SELECT origin, destination, string_agg(delay_reason, ', ' ORDER BY rank) AS top_motivos,
+  max(CASE WHEN rank = 1 THEN delay_reason END) AS top1 FROM rsn GROUP BY ALL)
+SELECT r.origin, r.destination, ops.voos IS NOT NULL AS operated, CAST(coalesce(ops.voos, 0) AS BIGINT) AS voos,
+  CAST(coalesce(ops.cancelamentos, 0) AS BIGINT) AS cancelamentos, round(100 - ops.pct_atraso, 1) AS pontualidade_pct,
+  CASE WHEN ops.voos IS NOT NULL THEN rev.total END AS receita_total_brl,
+  CASE WHEN ops.voos IS NOT NULL AND rev.total IS NOT NULL THEN 'R$ ' || translate(format('{{:,.2f}}', rev.total), ',.', '.,') END AS receita_fmt,
+  CASE WHEN ops.voos IS NOT NULL THEN mot.top_motivos END AS top_motivos,
+  CASE WHEN ops.voos IS NOT NULL THEN ops.pct_atraso > 25 AND coalesce(mot.top1 = 'atc', false) END AS escalar
+FROM routes r LEFT JOIN ops USING (origin, destination) LEFT JOIN rev USING (origin, destination)
+LEFT JOIN mot USING (origin, destination)"""

@@ -52,3 +52,11 @@ CASES = {
 def test_report_matches_reference_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
     compare(getattr(reports, name)(spark, root), duck(root), CASES[name])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_route_report_fixed_columns(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    fixed = ["origin", "destination", "operated", "voos", "cancelamentos", "pontualidade_pct",
+             "receita_total_brl", "receita_fmt", "top_motivos", "escalar"]
+    compare(reports.route_report(spark, root).select(*fixed), duck(root), ref.ROUTE_REPORT_FIXED_COLUMNS)
