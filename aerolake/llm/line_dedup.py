@@ -31,7 +31,7 @@ MAX_EDITS = 1
 #: Shorter lines are left alone: they repeat by chance.
 MIN_CHARS = 20
 #: Most pairs that one shared segment gives before its lines are told apart further.
-MOST_PAIRS = 5_000
+MOST_PAIRS = 100
 #: Entries of one key that a task holds at a time.
 MOST_HELD = 1_000_000
 
@@ -147,19 +147,20 @@ def _line_texts(docs: DataFrame) -> DataFrame:
 
 
 def _entries(texts: DataFrame, edits: int) -> DataFrame:
-    """Segment keys of ``line, text, salt``: ``key, line, span``, own segments having a negative span."""
+    """Segment keys of ``line, text, salt``: ``key, line, span, salt``, own segments having a negative span."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
-            keys, lines, spans = [], [], []
+            keys, lines, spans, salts = [], [], [], []
             for line, text, salt in zip(*(batch.column(n).to_pylist() for n in ("line", "text", "salt"))):
                 for key, begin, end, own in segment_keys(text, edits, salt % (1 << 64)):
                     keys.append(key)
                     lines.append(line)
                     spans.append(-(begin << 31 | end) - 1 if own else begin << 31 | end)
-            yield pa.RecordBatch.from_arrays([_signed(keys), pa.array(lines, pa.int64()), pa.array(spans, pa.int64())], ["key", "line", "span"])
+                    salts.append(salt)
+            yield pa.RecordBatch.from_arrays([_signed(keys), *(pa.array(x, pa.int64()) for x in (lines, spans, salts))], ["key", "line", "span", "salt"])
 
-    return texts.mapInArrow(enter, "key long, line long, span long")
+    return texts.mapInArrow(enter, "key long, line long, span long, salt long")
 
 
 def _grouped(entries: DataFrame) -> DataFrame:
@@ -167,13 +168,13 @@ def _grouped(entries: DataFrame) -> DataFrame:
     sorted_ = entries.repartition("key").sortWithinPartitions("key", "line", "span")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((3, 0), np.int64)
+        held = np.empty((4, 0), np.int64)
 
         def out(groups: np.ndarray, flood: bool = False) -> pa.RecordBatch:
             groups = groups[:, np.diff(groups, prepend=groups[:, :1] - 1).any(axis=0)]
             begins = np.flatnonzero(np.diff(groups[0], prepend=groups[0][:1] - 1))
             ends = np.append(begins[1:], groups.shape[1])
-            a, b, far = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty((3, 0), np.int64)]
+            a, b, far = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty((4, 0), np.int64)]
             for begin, end in zip(begins[ends - begins > 1].tolist(), ends[ends - begins > 1].tolist()):
                 lines, own = groups[1, begin:end], groups[2, begin:end] < 0
                 if flood or (end - begin) * own.sum() > MOST_PAIRS and _cut(int(groups[2, begin])):
@@ -182,10 +183,10 @@ def _grouped(entries: DataFrame) -> DataFrame:
                     left, right = np.nonzero((lines[:, None] != lines) & own & (~own[:, None] | (lines[:, None] < lines)))
                     a.append(lines[left])
                     b.append(lines[right])
-            (a, b), (key, line, span) = map(np.concatenate, (a, b)), np.concatenate(far, axis=1)
+            (a, b), (key, line, span, salt) = map(np.concatenate, (a, b)), np.concatenate(far, axis=1)
             pairs, again = pa.nulls(len(a), pa.int64()), pa.nulls(len(key), pa.int64())
-            columns = [(a, line), (b, again), (pairs, key), (pairs, span)]
-            return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(x), pa.array(y)]) for x, y in columns], ["a", "b", "key", "span"])
+            columns = [(a, line), (b, again), (pairs, key), (pairs, span), (pairs, salt)]
+            return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(x), pa.array(y)]) for x, y in columns], ["a", "b", "key", "span", "salt"])
 
         for batch in batches:
             rows = np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
@@ -197,7 +198,7 @@ def _grouped(entries: DataFrame) -> DataFrame:
                 held = held[:, -2:]
         yield out(held)
 
-    return sorted_.mapInArrow(pair, "a long, b long, key long, span long")
+    return sorted_.mapInArrow(pair, "a long, b long, key long, span long, salt long")
 
 
 def _cut(span: int) -> int:
@@ -207,27 +208,28 @@ def _cut(span: int) -> int:
 
 
 def _without_segment(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """What is left of each line without the segment it was entered by, to be matched within that key."""
+    """What is left of each text without the segment it was entered by, to be matched within that key."""
     span = F.when(F.col("span") < 0, -F.col("span") - 1).otherwise(F.col("span"))
     begin, end = F.shiftright(span, 31).cast("int"), (span % (1 << 31)).cast("int")
     rest = F.concat(F.substring("text", F.lit(1), begin), F.substring("text", end + 1, F.length("text")))
-    return entries.join(texts, "line").select("line", rest.alias("text"), F.col("key").alias("salt")).distinct()
+    return durable(entries.join(texts, ["line", "salt"]).select("line", rest.alias("text"), F.col("key").alias("salt")).distinct())
 
 
 def line_links(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Links ``a, b`` between the digests of different lines of ``text`` that are at most ``edits`` apart."""
-    texts, found = _line_texts(docs), []
-    rest = texts.withColumn("salt", F.lit(0).cast("long"))
+    texts = _line_texts(docs).withColumn("salt", F.lit(0).cast("long"))
+    grouped = durable(_grouped(_entries(texts, edits)))
+    involved = grouped.select(F.col("a").alias("line")).union(grouped.where("b IS NOT NULL").select("b")).distinct()
+    held = durable(texts.join(involved, "line", "left_semi").dropDuplicates(["line"]))
+    found, rest = [], held
     while True:
-        grouped = durable(_grouped(_entries(rest, edits)))
-        found.append(grouped.where("b IS NOT NULL").select("a", "b"))
-        crowded = grouped.where("b IS NULL").select(F.col("a").alias("line"), "key", "span").distinct()
+        found.append(grouped.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        crowded = grouped.where("b IS NULL").select(F.col("a").alias("line"), "key", "span", "salt")
         if crowded.isEmpty():
             break
-        rest = _without_segment(crowded, texts.dropDuplicates(["line"]))
-    pairs = durable(reduce(DataFrame.union, found).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    held = durable(texts.join(ends, "line", "left_semi").dropDuplicates(["line"]))
+        rest = _without_segment(crowded, rest)
+        grouped = durable(_grouped(_entries(rest, edits)))
+    pairs = reduce(DataFrame.union, found).distinct()
     both = pairs.join(held.select(F.col("line").alias("a"), F.col("text").alias("x")), "a").join(held.select(F.col("line").alias("b"), F.col("text").alias("y")), "b")
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
