@@ -104,7 +104,9 @@ class Benchmark:
         known = ids > 0
         at = np.flatnonzero(np.logical_and.reduce([known[i : len(windows) + i] for i in range(SHINGLE_WORDS)]))
         out = np.zeros(len(windows), bool)
-        out[at[np.isin(self._hash(windows[at]), self.hashes)]] = True
+        hashes = self._hash(windows[at])
+        place = np.searchsorted(self.hashes, hashes)
+        out[at[np.append(self.hashes, np.uint64(0))[place] == hashes]] = True
         return out
 
     def find(self, text: str | None) -> list[tuple[object, int, int, float]]:
@@ -113,7 +115,7 @@ class Benchmark:
         if len(words) < SHINGLE_WORDS or not self.items:
             return []
         running = np.concatenate([[0], np.cumsum(self._known(words))])
-        if not running[-1]:
+        if running[-1] < self.threshold * (min(len(words), *self.by_size) - SHINGLE_WORDS + 1):
             return []
         shingles, best = None, {}
         for size, (members, index) in self.by_size.items():
