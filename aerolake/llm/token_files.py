@@ -35,7 +35,9 @@ from aerolake.session import shared_dir
 BLOCK_IDS = 1 << 16
 MAGIC = b"IDPLANE1"
 #: Distinct pieces of text whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
+#: Pieces that are encoded at once; their results take far more room than their ids.
+ENCODED_AT_ONCE = 5_000
 
 #: A lone space between two other characters: byte-level BPE never merges across its left side.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -96,11 +98,14 @@ class TextEncoder:
 
     def _learn(self) -> None:
         fresh, self.numbers.fresh = self.numbers.fresh, []
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), int, len(encoded))
-        flat = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
+        lengths, flat = [], []
+        for begin in range(0, len(fresh), ENCODED_AT_ONCE):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh[begin : begin + ENCODED_AT_ONCE], add_special_tokens=False)]
+            lengths.extend(map(len, encoded))
+            flat.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
+        lengths = np.array(lengths, int)
         self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, flat])
+        self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, *flat])
 
 
 def _stream(table: pa.Table) -> bytes:
@@ -199,7 +204,7 @@ def write_token_files(
         name = f"shard-{task.partitionId():06d}.ids"
         partial = f"{root}/{name}.{task.taskAttemptId()}"
         encoder = out = shard = None
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 2 << 20):
             if shard is None:
                 store.create_dir(root)
                 encoder, out = TextEncoder(tokenizer_file, end_id), store.open_output_stream(partial)
