@@ -3,7 +3,7 @@
 Documents are read through windows as long as the item in words. A window is compared with an item
 in three steps, each of which keeps every pair that the next could accept:
 
-1. A window can only be similar if most of its five-word shingles occur in the benchmark, which
+1. A window can only be similar if most of its five-word shingles occur in items of its length, which
    running counts show for all windows of a document at once.
 2. The SimHash fingerprints of window and item must lie within a Hamming radius. The items are
    indexed by four 16-bit blocks: of two fingerprints within the radius, some block differs in at
@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from aerolake.llm.common import pieces
 from aerolake.llm.near_copies import majority_bits
@@ -87,9 +88,14 @@ class Benchmark:
         self.items = [(key, len(words), Counter(_shingles(words))) for key, text in items if len(words := _words(text)) >= SHINGLE_WORDS]
         self.shingles = {s for *_, counts in self.items for s in counts}
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for s in self.shingles for w in s.split()}), 1)}
-        self.hashes = np.unique(self._hash(np.array([[self.vocabulary[w] for w in s.split()] for s in self.shingles], np.int64).reshape(-1, SHINGLE_WORDS)))
+        sizes = sorted({n for _, n, _ in self.items})
+        pairs = sorted({(s, sizes.index(n)) for _, n, counts in self.items for s in counts})
+        hashes = self._hash(np.array([[self.vocabulary[w] for w in s.split()] for s, _ in pairs], np.int64).reshape(-1, SHINGLE_WORDS))
+        self.hashes, row = np.unique(hashes, return_inverse=True)
+        self.in_size = np.zeros((len(self.hashes), len(sizes)), bool)  # whether items of a size have a shingle
+        self.in_size[row, [i for _, i in pairs]] = True
         self.by_size: dict[int, tuple[list[int], HammingIndex]] = {}
-        for size in {n for _, n, _ in self.items}:
+        for size in sizes:
             members = [i for i, (_, n, _) in enumerate(self.items) if n == size]
             self.by_size[size] = members, HammingIndex([_fingerprint(list(self.items[i][2].elements())) for i in members])
 
@@ -97,29 +103,32 @@ class Benchmark:
     def _hash(words: np.ndarray) -> np.ndarray:
         return reduce(lambda h, column: (h ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15), words.T, np.zeros(len(words), np.uint64))
 
-    def _known(self, words: list[str]) -> np.ndarray:
-        """For each shingle of a document, whether the benchmark has it (but for chance, never a wrong no)."""
+    def _known(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where a document has shingles of the benchmark, and which (none is missed)."""
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         windows = np.lib.stride_tricks.sliding_window_view(ids, SHINGLE_WORDS)
         known = ids > 0
         at = np.flatnonzero(np.logical_and.reduce([known[i : len(windows) + i] for i in range(SHINGLE_WORDS)]))
-        out = np.zeros(len(windows), bool)
         hashes = self._hash(windows[at])
         place = np.searchsorted(self.hashes, hashes)
-        out[at[np.append(self.hashes, np.uint64(0))[place] == hashes]] = True
-        return out
+        same = np.append(self.hashes, np.uint64(0))[place] == hashes
+        return at[same & (place < len(self.hashes))], place[same & (place < len(self.hashes))]
 
     def find(self, text: str | None) -> list[tuple[object, int, int, float]]:
         """``(item, first word, words, similarity)`` of each item in the text, at its most similar window."""
         words = _words(text)
         if len(words) < SHINGLE_WORDS or not self.items:
             return []
-        running = np.concatenate([[0], np.cumsum(self._known(words))])
-        if running[-1] < self.threshold * (min(len(words), *self.by_size) - SHINGLE_WORDS + 1):
-            return []
+        at, known = self._known(words)
         shingles, best = None, {}
-        for size, (members, index) in self.by_size.items():
+        for column, (size, (members, index)) in enumerate(self.by_size.items()):
             span = min(size, len(words)) - SHINGLE_WORDS + 1
+            if len(at) < self.threshold * span:
+                continue
+            own = at[self.in_size[known, column]]
+            if len(own) < self.threshold * span:
+                continue
+            running = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=len(words) - SHINGLE_WORDS + 1))])
             starts = np.flatnonzero(running[span:] - running[:-span] >= self.threshold * span)
             if len(starts) and shingles is None:
                 shingles = _shingles(words)
@@ -162,6 +171,8 @@ def find_benchmark_items(
         T.StructField("first_word", T.IntegerType()), T.StructField("n_words", T.IntegerType()), T.StructField("similarity", T.DoubleType()),
     ])
 
+    item_type = to_arrow_type(items.schema[item_id].dataType)
+
     def scan(part: list) -> Callable:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             benchmark = Benchmark(part, threshold)
@@ -169,7 +180,7 @@ def find_benchmark_items(
                 rows = [(i, *hit) for i, text in enumerate(batch.column("text").to_pylist()) for hit in benchmark.find(text)]
                 if rows:
                     at, *columns = zip(*rows)
-                    kinds = (None, pa.int32(), pa.int32(), pa.float64())
+                    kinds = (item_type, pa.int32(), pa.int32(), pa.float64())
                     found = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
                     yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at)), *found], schema.names)
 

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 import zstandard
 
 from aerolake.llm.common import durable, pieces
@@ -238,17 +239,11 @@ def read_token_files(shards: DataFrame, id_type: T.DataType) -> DataFrame:
                     rows.append((start, len(ids), zlib.crc32(ids.tobytes())))
                     start += len(ids)
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, _arrow_type(id_type)), *columns], schema.names)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, to_arrow_type(id_type)), *columns], schema.names)
 
     return placed.repartition(max(1, shards.count())).mapInArrow(read, schema)
 
 
-def _arrow_type(kind: T.DataType) -> pa.DataType:
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    return to_arrow_type(kind)
-
-
 def new_folder(spark: SparkSession) -> str:
     """The address of a folder for one run's files, below the session's shared folder."""
     base = shared_dir(spark)
