@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A number written as a string; a cast alone would also read a suffix like that of "4d".
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
@@ -22,9 +24,16 @@ def json_span(text) -> Column:
 
 
 def parse_object(span) -> Column:
-    """Variant of a JSON object span; NULL when it does not parse."""
+    """Variant of a JSON object span; NULL unless the whole span is one JSON object.
+
+    The parser stops after the first value, so text behind it would pass unseen. As the only element
+    of an array and as the value of a key, the span must end where the object does.
+    """
     span = F.col(span) if isinstance(span, str) else span
-    return F.try_parse_json(span)
+    listed = F.try_parse_json(F.concat(F.lit("["), span, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"k":'), span, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & listed.isNotNull()
+    return F.when(alone, F.try_variant_get(keyed, "$.k", "variant"))
 
 
 def with_parsed_object(df, text: str, span_name: str = "_span", variant_name: str = "_v"):
@@ -55,9 +64,10 @@ def string_field(v: Column, key: str) -> Column:
 def number_field(v: Column, key: str) -> Column:
     """A JSON number or numeric string, as double; NULL otherwise."""
     kind = json_type(v, key)
+    text = F.try_variant_get(v, f"$.{key}", "string")
     return (
         F.when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(v, f"$.{key}", "double"))
-        .when(kind == "STRING", F.try_variant_get(v, f"$.{key}", "string").try_cast("double"))
+        .when((kind == "STRING") & text.rlike(_NUMBER), text.try_cast("double"))
     )
 
 

@@ -196,7 +196,7 @@ def extract_invoices(files: DataFrame) -> DataFrame:
     )
 
 
-CLAIM_ID_PATTERN = r"claim_([^.]+)\.jpg$"
+CLAIM_ID_PATTERN = r"claim_([^.]+)\.jpg\z"
 
 
 def claim_ids(files: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Flight times are exported as text in this exact layout; anything else is unreadable.
-FLIGHT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+FLIGHT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 FLIGHT_TIME_COLUMNS = ("scheduled_departure", "scheduled_arrival", "actual_departure", "actual_arrival")
 VALID_STATUSES = ("COMPLETED", "CANCELLED")
 
@@ -72,7 +72,7 @@ def parse_flight_time(c: Column) -> Column:
 
 def parse_digits(c: Column) -> Column:
     """An integer when the text is one or more digits only, else NULL."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def type_flights(distinct_flights: DataFrame) -> DataFrame:
@@ -114,10 +114,10 @@ def silver_customers(customers: DataFrame) -> DataFrame:
 
 
 def silver_bookings(bookings: DataFrame) -> DataFrame:
-    """Distinct raw bookings with the price as DECIMAL(18,2), rounded half away from zero."""
+    """Distinct raw bookings with the price as DECIMAL(18,2), rounded half away from zero; NULL if too large."""
     return bookings.dropDuplicates().select(
         "booking_id", "flight_id", "customer_id", "booking_date", "cabin",
-        F.col("price_brl").cast("decimal(18,2)").alias("price_brl"),
+        F.col("price_brl").try_cast("decimal(18,2)").alias("price_brl"),
         "channel", "feedback_text",
     )
 

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import dashboards, enrichment, silver
-from aerolake.session import job_dir
+from aerolake.session import job_dir, source_key
 from aerolake.sources.tables import SourceTables
 
 #: Reporting date of the dashboards and route reports.
@@ -17,7 +17,8 @@ AS_OF = dt.date(2026, 6, 1)
 
 
 #: Session setting naming a folder written by ``layers.silver_build``; when set, jobs read the
-#: typed silver tables from it instead of deriving them from the raw sources again.
+#: typed silver tables from it instead of deriving them from the raw sources again. It only holds for
+#: the source folder that the tables were built from.
 SILVER_ROOT_CONF = "spark.aerolake.silverRoot"
 
 
@@ -28,7 +29,8 @@ class Lake:
         self.spark = spark
         self.root = root
         self.raw = SourceTables(spark, root)
-        self.silver_root = spark.conf.get(SILVER_ROOT_CONF, None)
+        stored = spark.conf.get(SILVER_ROOT_CONF, None)
+        self.silver_root = stored if stored and source_key(root) in stored.split("/") else None
 
     def _prebuilt(self, name: str) -> DataFrame | None:
         if not self.silver_root:

@@ -26,7 +26,8 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven silver tables and the flight expectation report; return row counts.
 
     The pass counts of the flight rules are observed on the distinct raw flights while silver
-    flights are written, so the report needs no extra scan.
+    flights are written, so the report needs no extra scan. All tables come from the raw sources, never
+    from stored silver tables, which may be the ones that are replaced.
     """
     lake = Lake(spark, root)
     target = job_dir(spark, root, "silver")
@@ -35,8 +36,8 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
     distinct_flights = lake.raw.flights.dropDuplicates().observe(checks, *silver.expectation_counts(rules))
     tables = {
         "silver_flights": silver.type_flights(silver.expect_drop(distinct_flights, rules)),
-        "silver_customers": lake.silver_customers(),
-        "silver_bookings": lake.silver_bookings(),
+        "silver_customers": silver.silver_customers(lake.raw.customers),
+        "silver_bookings": silver.silver_bookings(lake.raw.bookings),
         "silver_airports": silver.silver_distinct(lake.raw.airports),
         "silver_aircraft": silver.silver_distinct(lake.raw.aircraft),
         "silver_maintenance": silver.silver_distinct(lake.raw.maintenance),

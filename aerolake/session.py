@@ -12,6 +12,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -75,8 +76,21 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
+def source_key(source_root: str) -> str:
+    """The name, in the paths of job outputs, of the folder of source tables that they came from."""
+    return hashlib.sha1(source_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def lasting_dir(spark: SparkSession, source_root: str, *parts: str) -> str:
+    """Like :func:`job_dir`, but the same in every session with this ``spark.checkpoint.dir``.
+
+    Spark adds a folder of its own for each session; what later sessions need lies beside those.
+    """
+    root = shared_dir(spark).rstrip("/").rpartition("/")[0]
+    return "/".join([root, "aerolake", source_key(source_root), *parts])
+
+
 def job_dir(spark: SparkSession, source_root: str, *parts: str) -> str:
     """A stable output folder for one job over one set of source tables."""
-    key = hashlib.sha1(source_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
     root = shared_dir(spark).rstrip("/")
-    return "/".join([root, "aerolake", key, *parts])
+    return "/".join([root, "aerolake", source_key(source_root), *parts])
