@@ -6,6 +6,7 @@ These run on executors over one landed file at a time; Spark distributes the fil
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 _SPACES = re.compile(r"\s+")
@@ -67,108 +68,127 @@ def csv_records(text: str) -> list[list[str | None]]:
 
 
 _HEADINGS = {f"h{i}" for i in range(1, 7)}
-_SKIPPED = {"script", "style", "head"}
+_KINDS = dict.fromkeys(_HEADINGS, "heading") | {"p": "paragraph", "table": "table", "figure": "figure"}
+_CELLS = {"td", "th"}
+_ROW_TAGS = {"tr", "thead", "tbody", "tfoot"}
+#: Elements that a paragraph cannot hold: their start ends an open one.
+_BLOCKS = _HEADINGS | {
+    "address", "article", "aside", "blockquote", "caption", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+    "footer", "form", "header", "li", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
+}
+#: What a page's head may hold: any other tag starts the body, also where ``</head>`` is left out.
+_HEAD_TAGS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 
 
 def _clean(text: str) -> str:
     return _SPACES.sub(" ", text).strip()
 
 
+@dataclass
+class _Element:
+    """An element and the pieces of the page's text, from ``start`` to ``end``, that stand in it."""
+
+    tag: str
+    start: int
+    end: int | None = None
+    rows: list[list[_Element]] = field(default_factory=list)
+    caption: _Element | None = None
+
+
 class _ElementParser(HTMLParser):
-    """Collects headings, paragraphs, tables and figures in document order."""
+    """Collects headings, paragraphs, tables and figures, nested ones too, in the order they start.
+
+    End tags that HTML lets authors leave out (of the head, paragraphs, list items, table rows and
+    cells) are supplied where the next tag implies them.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements: list[tuple[str, str]] = []
         self.title: str | None = None
-        self._skip = 0
-        self._in_title = False
-        self._current: str | None = None
-        self._tag: str | None = None
-        self._depth = 0
-        self._text: list[str] = []
-        self._rows: list[list[str]] = []
-        self._cell: list[str] | None = None
-        self._caption: list[str] | None = None
-
-    def _finish(self):
-        if self._current is None:
-            return
-        if self._current == "table":
-            if self._cell is not None:
-                self._rows[-1].append(_clean("".join(self._cell))) if self._rows else self._rows.append([_clean("".join(self._cell))])
-            text = "\n".join("\t".join(row) for row in self._rows)
-        elif self._current == "figure":
-            text = _clean("".join(self._caption or []))
-        else:
-            text = _clean("".join(self._text))
-        self.elements.append((self._current, text))
-        self._current, self._tag, self._depth = None, None, 0
-        self._text, self._rows, self._cell, self._caption = [], [], None, None
+        self._pieces: list[str] = []
+        self._found: list[_Element] = []
+        self._open: list[_Element] = []
+        self._in_head = self._in_code = self._in_title = False
+
+    def _end(self, tags: set[str], within: set[str]) -> None:
+        """End the innermost open element of ``tags`` and all it holds, but look no further than ``within``."""
+        for i in range(len(self._open) - 1, -1, -1):
+            if self._open[i].tag in tags:
+                for element in self._open[i:]:
+                    element.end = len(self._pieces)
+                del self._open[i:]
+                return
+            if self._open[i].tag in within:
+                return
+
+    def _innermost(self, tag: str) -> _Element | None:
+        return next((e for e in reversed(self._open) if e.tag == tag), None)
 
     def handle_starttag(self, tag, attrs):
-        if tag in _SKIPPED:
-            self._skip += 1
-            if tag == "head":
-                return
-        if tag == "title":
+        self._in_head = tag == "head" or (self._in_head and tag in _HEAD_TAGS)
+        if tag in ("script", "style"):
+            self._in_code = True
+        elif tag == "title":
             self._in_title = True
-        if self._skip:
-            return
-        kind = "heading" if tag in _HEADINGS else {"p": "paragraph", "table": "table", "figure": "figure"}.get(tag)
-        if self._current is not None:
-            if self._current == "paragraph" and kind is not None:
-                self._finish()
-            else:
-                if tag == self._tag:
-                    self._depth += 1
-                if self._current == "table":
-                    if tag == "tr":
-                        self._rows.append([])
-                        self._cell = None
-                    elif tag in ("td", "th"):
-                        if not self._rows:
-                            self._rows.append([])
-                        self._cell = []
-                elif self._current == "figure" and tag == "figcaption":
-                    self._caption = []
+        elif tag in _ROW_TAGS or tag in _CELLS:
+            self._end(_CELLS, {"table"})
+            table = self._innermost("table")
+            if table is None:
                 return
-        if kind is not None:
-            self._current, self._tag, self._depth = kind, tag, 1
+            if tag == "tr" or (tag in _CELLS and not table.rows):
+                table.rows.append([])
+            if tag in _CELLS:
+                table.rows[-1].append(self._start(tag))
+        elif tag in _BLOCKS:
+            if self._open and (self._open[-1].tag == "p" or {self._open[-1].tag, tag} <= _HEADINGS):
+                self._end({self._open[-1].tag}, set())
+            if tag == "li":
+                self._end({"li"}, {"ul", "ol", "table"} | _CELLS)
+            figure = self._innermost("figure") if tag == "figcaption" else None
+            element = self._start(tag)
+            if figure is not None and figure.caption is None:
+                figure.caption = element
+            if tag in _KINDS:
+                self._found.append(element)
+
+    def _start(self, tag: str) -> _Element:
+        element = _Element(tag, len(self._pieces))
+        self._open.append(element)
+        return element
 
     def handle_endtag(self, tag):
-        if tag in _SKIPPED:
-            self._skip = max(0, self._skip - 1)
-            return
-        if tag == "title":
+        if tag == "head":
+            self._in_head = False
+        elif tag in ("script", "style"):
+            self._in_code = False
+        elif tag == "title":
             self._in_title = False
-        if self._skip or self._current is None:
-            return
-        if self._current == "table" and tag in ("td", "th") and self._cell is not None:
-            self._rows[-1].append(_clean("".join(self._cell)))
-            self._cell = None
-        if tag == self._tag:
-            self._depth -= 1
-            if self._depth == 0:
-                self._finish()
+        elif tag in _ROW_TAGS:
+            self._end(_CELLS, {"table"})
+        elif tag == "table":
+            self._end({"table"}, set())
+        elif tag in _BLOCKS or tag in _CELLS:
+            self._end(_HEADINGS if tag in _HEADINGS else {tag}, {"table"} | _CELLS)
 
     def handle_data(self, data):
         if self._in_title:
             self.title = (self.title or "") + data
-        if self._skip or self._current is None:
-            return
-        if self._current == "table":
-            if self._cell is not None:
-                self._cell.append(data)
-        elif self._current == "figure":
-            if self._caption is not None:
-                self._caption.append(data)
-        else:
-            self._text.append(data)
-
-    def close(self):
-        super().close()
-        self._finish()
+        elif not self._in_code:
+            self._pieces.append(data)
+
+    def _text(self, element: _Element | None) -> str:
+        return "" if element is None else _clean("".join(self._pieces[element.start:element.end]))
+
+    def elements(self) -> list[tuple[str, str]]:
+        """(kind, text) of all elements; those still open reach to the end of the page."""
+        out = []
+        for element in self._found:
+            if element.tag == "table":
+                text = "\n".join("\t".join(self._text(cell) for cell in row) for row in element.rows)
+            else:
+                text = self._text(element.caption if element.tag == "figure" else element)
+            out.append((_KINDS[element.tag], text))
+        return out
 
 
 def html_elements(html: str) -> tuple[str | None, list[tuple[str, str]]]:
@@ -177,4 +197,4 @@ def html_elements(html: str) -> tuple[str | None, list[tuple[str, str]]]:
     parser.feed(html)
     parser.close()
     title = _clean(parser.title) if parser.title is not None else None
-    return title, parser.elements
+    return title, parser.elements()

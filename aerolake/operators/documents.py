@@ -63,7 +63,7 @@ def _csv_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
-            records = csv_records(bytes(content).decode("utf-8", errors="replace"))
+            records = csv_records(bytes(content).decode("utf-8-sig", errors="replace"))
             if not records:
                 continue
             header = [h.strip() if h else h for h in records[0]]
@@ -124,7 +124,7 @@ def _document(path: str, content: bytes, extractors: dict) -> tuple[str | None,
         lines = content.decode("utf-8", errors="replace").splitlines()
         elements = [{"type": "text", "content": line.strip()} for line in lines if line.strip()]
     elif kind == "csv":
-        rows = csv_records(content.decode("utf-8", errors="replace"))
+        rows = csv_records(content.decode("utf-8-sig", errors="replace"))
         elements = [{"type": "table", "content": "\n".join("\t".join(v or "" for v in r) for r in rows)}] if rows else []
     else:
         return None, f"unsupported format: {kind}" + (" (no extractor supplied)" if kind == "pdf" else "")
@@ -173,26 +173,34 @@ def document_element_table(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _line_value(text: F.Column, label: str, value: str) -> F.Column:
-    found = F.regexp_extract(text, rf"(?m)^[ \t]*{label}[ \t]*{value}", 1)
-    return F.when(found != "", found)
+def _line_value(text: F.Column, label: str, pattern: str = ".*") -> F.Column:
+    """What follows ``label`` on the first line that starts with it, trimmed; NULL unless all of it is ``pattern``."""
+    line = F.regexp_extract(text, rf"(?:\A\x{{FEFF}}?|[\r\n]){label}([^\r\n]*)", 1)
+    value = F.regexp_replace(line, r"(?U)\A\s+|\s+\z", "")
+    return F.when((value != "") & value.rlike(rf"\A(?:{pattern})\z"), value)
+
+
+DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+#: An amount such as 1.234,56: dots between thousands, which may be left out, and two decimals.
+AMOUNT_PATTERN = r"(?:[0-9]{1,3}(?:\.[0-9]{3})+|[0-9]+),[0-9]{2}"
 
 
 def extract_invoices(files: DataFrame) -> DataFrame:
-    """Guest, stay dates, nights and total from text hotel invoices (``/invoices/*.txt``)."""
+    """Guest, stay dates, nights and total from text hotel invoices (``/invoices/*.txt``).
+
+    A field is NULL when no line starts with its label or the rest of that line is not such a value.
+    """
     invoices = files.filter(F.col("path").contains("/invoices/") & F.col("path").endswith(".txt"))
     text = file_text()
-    guest = F.trim(_line_value(text, "Hóspede:", r"([^\r\n]*)"))
-    check_in = _line_value(text, "Entrada:", r"([0-9]{4}-[0-9]{2}-[0-9]{2})").try_cast("date")
-    check_out = _line_value(text, "Saída:", r"([0-9]{4}-[0-9]{2}-[0-9]{2})").try_cast("date")
-    amount = _line_value(text, r"Total:[ \t]*R\$", r"([0-9]{1,3}(?:\.[0-9]{3})*,[0-9]{2}|[0-9]+,[0-9]{2})")
-    total = F.translate(F.regexp_replace(amount, r"\.", ""), ",", ".").try_cast("decimal(18,2)")
+    check_in = _line_value(text, "Entrada:", DATE_PATTERN).try_cast("date")
+    check_out = _line_value(text, "Saída:", DATE_PATTERN).try_cast("date")
+    amount = _line_value(text, r"Total:[ \t]*R\$", AMOUNT_PATTERN)
     return invoices.select(
         "path",
-        F.when(guest != "", guest).alias("guest"),
+        _line_value(text, "Hóspede:").alias("guest"),
         check_in.alias("check_in"), check_out.alias("check_out"),
         F.datediff(check_out, check_in).cast("int").alias("nights"),
-        total.alias("total_brl"),
+        F.translate(amount, ",.", ".").try_cast("decimal(18,2)").alias("total_brl"),
     )
 
 

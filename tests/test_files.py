@@ -70,6 +70,35 @@ def test_html_elements_skip_script_and_keep_document_order():
     ]
 
 
+def test_html_elements_supply_omitted_end_tags_and_keep_nested_elements():
+    page = ("<html><head><title>T</title><p>um<p>dois<table><tr><td>a<td><p>b</p><tr><th>c</table>"
+            "<figure><p>foto</p><figcaption>legenda</figure><h2>fim</h3>fora<div><p>tres</div>fora")
+    assert html_elements(page) == ("T", [
+        ("paragraph", "um"), ("paragraph", "dois"), ("table", "a\tb\nc"), ("paragraph", "b"),
+        ("figure", "legenda"), ("paragraph", "foto"), ("heading", "fim"), ("paragraph", "tres"),
+    ])
+
+
+def test_invoice_fields_are_null_unless_the_whole_line_is_readable(spark):
+    # Made-up invoices for the test.
+    good = "\ufeffHóspede: Ana Lima\t\r\nEntrada: 2026-05-01\r\nSaída: 2026-05-04\r\nTotal: R$ 7.570,91\r\n"
+    bad = " Hóspede: Ana\nEntrada: 2026-05-021\nSaída: 2026-02-30\nTotal: R$ 7.570,919"
+    listing = spark.createDataFrame(
+        [("x/invoices/a.txt", good.encode()), ("x/invoices/b.txt", bad.encode()), ("x/invoices/c.txt", b"")], "path string, content binary",
+    )
+    rows = sorted(tuple(map(str, r)) for r in documents.extract_invoices(listing).collect())
+    assert rows == [
+        ("x/invoices/a.txt", "Ana Lima", "2026-05-01", "2026-05-04", "3", "7570.91"),
+        ("x/invoices/b.txt", *["None"] * 5), ("x/invoices/c.txt", *["None"] * 5),
+    ]
+
+
+def test_csv_scan_ignores_a_byte_order_mark(spark):
+    content = "\ufeffbooking_id,cabin,feedback_text\n5,Economy,ok\n".encode()
+    listing = spark.createDataFrame([("a.csv", content)], "path string, content binary")
+    assert [tuple(r) for r in documents.csv_scan(listing).collect()] == [("a.csv", "5", "Economy", "ok")]
+
+
 def test_html_elements_job_numbers_positions_per_file(spark):
     listing = spark.createDataFrame(
         [("p/a.html", b"<p>x</p><h1>y</h1>"), ("p/b.html", b"<div>no elements</div>"), ("p/c.htm", b"<p>z</p>")],
