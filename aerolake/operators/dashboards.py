@@ -224,3 +224,14 @@ def dashboard_filter(flights: DataFrame, bookings: DataFrame, month: str | None
 def share_within(df: DataFrame, count_col: str, group: list, name: str = "share") -> DataFrame:
     """Each row's share of its group's total (applied to an already aggregated frame)."""
     return df.withColumn(name, (F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*group))).cast("double"))
+
+
+def delay_reason_trend(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights per month, origin region and delay reason, cancelled ones too; the reason ``none`` is no reason."""
+    delayed = flights.filter(F.col("scheduled_departure").isNotNull() & (F.col("delay_reason") != "none"))
+    month = F.trunc("scheduled_departure", "month").alias("month")
+    per_origin = delayed.groupBy(month, "origin", "delay_reason").agg(F.count("*").alias("flights"))
+    return (
+        with_regions(per_origin, airports, destination=None, origin_name="region")
+        .groupBy("month", "region", "delay_reason").agg(F.sum("flights").cast("long").alias("flights"))
+    )

@@ -7,6 +7,8 @@ field with type checks, so noisy answers give NULL fields instead of failing the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ FEEDBACK_COLUMNS = ["booking_id", "flight_id", "customer_id", "booking_date", "c
 TICKET_STRING_KEYS = ["intent", "urgencia", "sentimento", "destino", "resumo_pt", "tipo_viagem"]
 
 
-def feedback_with_replies(feedback_rows: DataFrame, replies: DataFrame) -> DataFrame:
-    """Attach the newest feedback reply per booking and read sentiment, category and severity."""
+def feedback_with_replies(feedback_rows: DataFrame, replies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Attach the newest feedback reply per booking and read sentiment, category and severity.
+
+    Columns named in ``keep`` are carried along.
+    """
     latest = latest_replies(replies, "feedback").withColumnRenamed("subject_id", "booking_id")
     joined = with_parsed_object(feedback_rows.join(latest, "booking_id", "left"), "raw_text")
     v = F.col("_v")
@@ -31,6 +36,7 @@ def feedback_with_replies(feedback_rows: DataFrame, replies: DataFrame) -> DataF
         string_field(v, "sentimento").alias("sentimento"),
         string_field(v, "categoria").alias("categoria"),
         integral_field(v, "severidade", 1, 5).alias("severidade"),
+        *keep,
     )
 
 
@@ -40,10 +46,22 @@ def feedback_classified(bookings: DataFrame, replies: DataFrame) -> DataFrame:
     return feedback_with_replies(with_text, replies)
 
 
-def structure_from_replies(tickets: DataFrame, replies: DataFrame) -> DataFrame:
-    """Attach the newest ticket reply and expose it as validated JSON plus flat columns."""
+def feedback_by_channel(bookings: DataFrame, replies: DataFrame) -> DataFrame:
+    """Feedbacks per booking channel and cabin, and which share of them is negative."""
+    with_text = bookings.filter(~is_blank("feedback_text"))
+    counts = feedback_with_replies(with_text, replies, keep=["channel"]).groupBy("channel", "cabin").agg(
+        F.count("*").alias("feedbacks"), F.count_if(F.col("sentimento") == "negativo").alias("negativos"),
+    )
+    return counts.withColumn("share", F.col("negativos") / F.col("feedbacks"))
+
+
+def structure_from_replies(tickets: DataFrame, replies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Attach the newest ticket reply and expose it as validated JSON plus flat columns.
+
+    Columns named in ``keep`` are carried along.
+    """
     latest = latest_replies(replies, "tickets").withColumnRenamed("subject_id", "ticket_id")
-    joined = with_parsed_object(tickets.select(*TICKET_COLUMNS).join(latest, "ticket_id", "left"), "raw_text")
+    joined = with_parsed_object(tickets.select(*TICKET_COLUMNS, *keep).join(latest, "ticket_id", "left"), "raw_text")
     v = F.col("_v")
     return joined.select(
         *TICKET_COLUMNS,
@@ -54,6 +72,7 @@ def structure_from_replies(tickets: DataFrame, replies: DataFrame) -> DataFrame:
         string_field(v, "tipo_viagem").alias("tipo_viagem"),
         string_array_field(v, "datas_mencionadas").alias("datas_mencionadas"),
         integral_field(v, "tamanho_grupo").alias("tamanho_grupo"),
+        *keep,
     )
 
 

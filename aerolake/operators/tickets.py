@@ -43,3 +43,21 @@ def pii_safe_tickets(tickets: DataFrame) -> DataFrame:
         "ticket_id", "received_at", "marca", "canal", "customer_id",
         mask_personal_data("mensagem").alias("mensagem_masked"),
     )
+
+
+def ticket_response_time(tickets: DataFrame, actions: DataFrame) -> DataFrame:
+    """Tickets per brand and channel, how many got an action, and the mean hours until the first one.
+
+    Actions dated before the ticket's receipt are clock errors and do not count.
+    """
+    key = ["marca", "canal", "ticket_id", "received_at"]
+    received = tickets.dropDuplicates().groupBy(*key).agg(F.count("*").alias("rows")).alias("t")
+    acted = actions.select("ticket_id", "acted_at").dropDuplicates().alias("a")
+    later = (F.col("t.ticket_id") == F.col("a.ticket_id")) & (F.col("a.acted_at") >= F.col("t.received_at"))
+    first = received.join(acted, later, "left").groupBy(*[f"t.{c}" for c in key], "rows").agg(F.min("acted_at").alias("acted_at"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("received_at"), F.col("acted_at")) / F.lit(3.6e9)
+    answered = F.sum(F.when(F.col("acted_at").isNotNull(), F.col("rows")).otherwise(0))
+    return first.groupBy("marca", "canal").agg(
+        F.sum("rows").alias("tickets"), answered.alias("answered"),
+        F.try_divide(F.sum(hours * F.col("rows")), answered).alias("mean_hours"),
+    )

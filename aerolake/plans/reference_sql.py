@@ -281,12 +281,17 @@ SELECT CAST(row_number() OVER (ORDER BY severidade DESC NULLS LAST, claim_id, pa
 
 EXTRACT_INVOICES = r"""WITH t AS (SELECT path, decode(content) AS t FROM landed_files WHERE contains(path, '/invoices/') AND suffix(path, '.txt')),
 v AS (SELECT path,
-  nullif(trim(regexp_extract(t, '(?m)^[ \t]*Hóspede:[ \t]*([^\r\n]*)', 1)), '') AS guest,
-  TRY_CAST(nullif(regexp_extract(t, '(?m)^[ \t]*Entrada:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE) AS check_in,
-  TRY_CAST(nullif(regexp_extract(t, '(?m)^[ \t]*Saída:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE) AS check_out,
-  TRY_CAST(replace(replace(nullif(regexp_extract(t, '(?m)^[ \t]*Total:[ \t]*R\$[ \t]*([0-9]{1,3}(?:\.[0-9]{3})*,[0-9]{2}|[0-9]+,[0-9]{2})', 1), ''), '.', ''), ',', '.') AS DECIMAL(18,2)) AS total_brl
-  FROM t)
-SELECT path, guest, check_in, check_out, CAST(check_out - check_in AS INTEGER) AS nights, total_brl FROM v"""
+  trim(regexp_extract(t, '(?:\A|[\r\n])Hóspede:([^\r\n]*)', 1), E' \t') AS guest,
+  trim(regexp_extract(t, '(?:\A|[\r\n])Entrada:([^\r\n]*)', 1), E' \t') AS entrada,
+  trim(regexp_extract(t, '(?:\A|[\r\n])Saída:([^\r\n]*)', 1), E' \t') AS saida,
+  trim(regexp_extract(t, '(?:\A|[\r\n])Total:[ \t]*R\$([^\r\n]*)', 1), E' \t') AS total
+  FROM t),
+d AS (SELECT path, nullif(guest, '') AS guest,
+  CASE WHEN regexp_full_match(entrada, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(entrada AS DATE) END AS check_in,
+  CASE WHEN regexp_full_match(saida, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(saida AS DATE) END AS check_out,
+  CASE WHEN regexp_full_match(total, '([0-9]{1,3}([.][0-9]{3})+|[0-9]+),[0-9]{2}')
+    THEN TRY_CAST(replace(replace(total, '.', ''), ',', '.') AS DECIMAL(18,2)) END AS total_brl FROM v)
+SELECT path, guest, check_in, check_out, CAST(check_out - check_in AS INTEGER) AS nights, total_brl FROM d"""
 
 # --- ticket search (brute force over every pair; a statement of the result, not a plan) ----------
 IDX = """idx AS (SELECT t.*, v.model, v.embedding FROM (SELECT DISTINCT * FROM support_tickets) t JOIN (
@@ -401,3 +406,18 @@ SELECT r.origin, r.destination, ops.voos IS NOT NULL AS operated, CAST(coalesce(
   CASE WHEN ops.voos IS NOT NULL THEN ops.pct_atraso > 25 AND coalesce(mot.top1 = 'atc', false) END AS escalar
 FROM routes r LEFT JOIN ops USING (origin, destination) LEFT JOIN rev USING (origin, destination)
 LEFT JOIN mot USING (origin, destination)"""
+
+DELAY_REASON_TREND = f"""WITH {SF}
+SELECT CAST(date_trunc('month', scheduled_departure) AS DATE) AS month, a.region, delay_reason, CAST(count(*) AS BIGINT) AS flights
+FROM sf LEFT JOIN airports a ON a.airport_code = sf.origin
+WHERE scheduled_departure IS NOT NULL AND delay_reason <> 'none' GROUP BY ALL"""
+
+FEEDBACK_BY_CHANNEL = f"""WITH {FC}, said AS (SELECT DISTINCT booking_id, feedback_text, sentimento FROM fc)
+SELECT channel, cabin, count(*) AS feedbacks, count(*) FILTER (WHERE sentimento = 'negativo') AS negativos,
+  count(*) FILTER (WHERE sentimento = 'negativo') / count(*) AS share
+FROM (SELECT DISTINCT * FROM bookings) JOIN said USING (booking_id, feedback_text) GROUP BY ALL"""
+
+TICKET_RESPONSE_TIME = """WITH t AS (SELECT *, (SELECT min(acted_at) FROM ticket_actions a
+  WHERE a.ticket_id = d.ticket_id AND a.acted_at >= d.received_at) AS acted_at FROM (SELECT DISTINCT * FROM support_tickets) d)
+SELECT marca, canal, count(*) AS tickets, count(acted_at) AS answered,
+  avg(date_diff('microsecond', received_at, acted_at) / 3.6e9) AS mean_hours FROM t GROUP BY ALL"""

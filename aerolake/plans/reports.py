@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.operators import dashboards, lookups, routes, silver, tickets
+from aerolake.operators import dashboards, enrichment, lookups, routes, silver, tickets
 from aerolake.plans.context import AS_OF, Lake
 
 
@@ -186,3 +186,21 @@ def fleet_maintenance(spark: SparkSession, root: str) -> DataFrame:
     """Maintenance events, hours and cost per aircraft model, with completed flights flown."""
     lake = Lake(spark, root)
     return routes.fleet_maintenance(lake.raw.maintenance, lake.raw.aircraft, lake.silver_flights())
+
+
+def delay_reason_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly count of each delay reason per origin region."""
+    lake = Lake(spark, root)
+    return dashboards.delay_reason_trend(lake.silver_flights(), lake.raw.airports)
+
+
+def feedback_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Share of negative feedback per booking channel and cabin."""
+    lake = Lake(spark, root)
+    return enrichment.feedback_by_channel(lake.silver_bookings(), lake.raw.model_replies)
+
+
+def ticket_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from a support ticket's receipt to its first action, per brand and channel."""
+    raw = Lake(spark, root).raw
+    return tickets.ticket_response_time(raw.support_tickets, raw.ticket_actions)

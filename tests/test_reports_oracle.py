@@ -44,6 +44,9 @@ CASES = {
     "urgent_tickets": ref.URGENT_TICKETS,
     "pii_safe_tickets": ref.PII_SAFE_TICKETS,
     "fleet_maintenance": ref.FLEET_MAINTENANCE,
+    "delay_reason_trend": ref.DELAY_REASON_TREND,
+    "feedback_by_channel": ref.FEEDBACK_BY_CHANNEL,
+    "ticket_response_time": ref.TICKET_RESPONSE_TIME,
 }
 
 
