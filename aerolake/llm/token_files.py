@@ -14,7 +14,9 @@ streams; the footer holds their lengths and the magic bytes. A reader can fetch
 from __future__ import annotations
 
 from collections.abc import Iterator
+import contextlib
 import itertools
+import os
 import re
 import struct
 import uuid
@@ -35,7 +37,7 @@ from aerolake.session import shared_dir
 
 BLOCK_IDS = 1 << 16
 MAGIC = b"IDPLANE1"
-#: Distinct pieces of text whose ids a task remembers.
+#: Distinct pieces of text whose ids a Python process remembers.
 REMEMBERED = 1_000_000
 #: Pieces that are encoded at once; their results take far more room than their ids.
 ENCODED_AT_ONCE = 5_000
@@ -109,6 +111,24 @@ class TextEncoder:
         self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, *flat])
 
 
+@contextlib.contextmanager
+def shared_encoder(tokenizer_file: str, end_id: int) -> Iterator[TextEncoder]:
+    """An encoder that knows the pieces which earlier tasks of this Python process have met.
+
+    Code that comes with a task has globals of its own, so the encoder waits in the tokenizers
+    module, which all tasks share. One whose task failed is not used again.
+    """
+    import tokenizers
+
+    waiting = vars(tokenizers).setdefault("_waiting_text_encoders", {})
+    key = tokenizer_file, os.stat(tokenizer_file).st_mtime_ns, end_id
+    encoder = waiting.pop(key, None)
+    waiting.clear()
+    encoder = encoder or TextEncoder(tokenizer_file, end_id)
+    yield encoder
+    waiting[key] = encoder
+
+
 def _stream(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:
@@ -204,16 +224,15 @@ def write_token_files(
         store, root = fs.FileSystem.from_uri(folder)
         name = f"shard-{task.partitionId():06d}.ids"
         partial = f"{root}/{name}.{task.taskAttemptId()}"
-        encoder = out = shard = None
-        for batch in pieces(batches, "text", 2 << 20):
-            if shard is None:
-                store.create_dir(root)
-                encoder, out = TextEncoder(tokenizer_file, end_id), store.open_output_stream(partial)
+        parts = pieces(batches, "text", 2 << 20)
+        first = next(parts, None)
+        if first is not None:
+            store.create_dir(root)
+            with store.open_output_stream(partial) as out, shared_encoder(tokenizer_file, end_id) as encoder:
                 shard = ShardWriter(out)
-            shard.add(batch.column("id"), *encoder.encode(batch.column("text").to_pylist()))
-        if shard is not None:
-            shard.finish()
-            out.close()
+                for batch in itertools.chain([first], parts):
+                    shard.add(batch.column("id"), *encoder.encode(batch.column("text").to_pylist()))
+                shard.finish()
             store.move(partial, f"{root}/{name}")
             yield pa.RecordBatch.from_pylist([{"shard": task.partitionId(), "path": f"{folder}/{name}", "n_docs": shard.n_docs, "n_ids": shard.n_ids}])
 
