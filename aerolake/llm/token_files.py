@@ -39,12 +39,16 @@ BLOCK_IDS = 1 << 16
 MAGIC = b"IDPLANE1"
 #: Distinct pieces of text whose ids a Python process remembers.
 REMEMBERED = 1_000_000
-#: Pieces that are encoded at once; their results take far more room than their ids.
-ENCODED_AT_ONCE = 5_000
+#: Pieces that are joined to be encoded at once; one call for each would cost more than the encoding.
+JOINED = 200
 
 #: A lone space between two other characters: byte-level BPE never merges across its left side.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 _TWO_SPACES = re.compile(r"\s\s")
+#: A piece that can be joined to others like it: the only space is its first character.
+_JOINABLE = re.compile(r" (?!\s)[^ ]*(?<!\s)")
+#: How byte-level vocabularies write the space.
+_SPACE = "\u0120"
 
 
 class _Numbers(dict):
@@ -72,6 +76,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_file(tokenizer_file), end_id
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_piece[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -99,16 +106,30 @@ class TextEncoder:
         ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.begins[order] - ends + lengths, lengths)]
         return ids, np.diff(ends[np.array(counts, int) - 1], prepend=0) if counts else np.array([], int)
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
     def _learn(self) -> None:
+        """Encode the pieces met for the first time.
+
+        Joined pieces are told apart in the result by their space, with which only their first
+        token begins.
+        """
         fresh, self.numbers.fresh = self.numbers.fresh, []
-        lengths, flat = [], []
-        for begin in range(0, len(fresh), ENCODED_AT_ONCE):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh[begin : begin + ENCODED_AT_ONCE], add_special_tokens=False)]
-            lengths.extend(map(len, encoded))
-            flat.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
-        lengths = np.array(lengths, int)
-        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, *flat])
+        lengths, flat = np.zeros(len(fresh), int), []
+        joinable = np.fromiter((_JOINABLE.fullmatch(p) is not None for p in fresh), bool, len(fresh))
+        begins, total = np.zeros(len(fresh), int), len(self.ids)
+        alone, together = np.flatnonzero(~joinable), np.flatnonzero(joinable)
+        for rows in [*alone.reshape(-1, 1), *(together[i : i + JOINED] for i in range(0, len(together), JOINED))]:
+            ids = self._ids("".join([fresh[row] for row in rows]))
+            first = np.flatnonzero(self.opens_piece[ids]) if joinable[rows[0]] else np.zeros(1, int)
+            if len(first) != len(rows):
+                raise ValueError("not a byte-level BPE file that splits texts before every lone space")
+            begins[rows], lengths[rows] = total + first, np.diff(first, append=len(ids))
+            flat.append(ids)
+            total += len(ids)
+        self.begins, self.lengths = np.concatenate([self.begins, begins]), np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, *flat])
 
 
 @contextlib.contextmanager
