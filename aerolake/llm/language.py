@@ -14,15 +14,13 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.common import pieces
 
-#: Length of a profile, and longest n-gram.
+#: Length of a profile, in n-grams of one to three characters.
 PROFILE = 400
-LONGEST = 3
 #: Labelled documents per language that a profile is learned from, about; the choice is by hash.
 TRAINING_DOCUMENTS = 3_000
 UNDETERMINED = "und"
@@ -30,34 +28,28 @@ UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-class GramCounter:
-    """Counts letter n-grams of texts. N-grams are known by a 32-bit hash, so ties are cut alike everywhere."""
+def count_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The letter n-grams of a text, ascending, and how often each occurs.
 
-    def __init__(self) -> None:
-        self.known: dict[str, np.ndarray] = {}
-
-    def _grams(self, word: str) -> np.ndarray:
-        if word not in self.known:
-            if len(self.known) >= 200_000:  # bounds the memory, not what is counted
-                self.known.clear()
-            padded = f" {word} "
-            grams = [padded[i : i + n] for n in range(1, LONGEST + 1) for i in range(len(padded) - n + 1)]
-            self.known[word] = np.array([xxhash.xxh32_intdigest(g) for g in grams if g != " "], np.uint32)
-        return self.known[word]
-
-    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of a text's n-grams, ascending, and how often each occurs."""
-        words = Counter(_LETTERS.findall((text or "").lower()))
-        if not words:
-            return np.array([], np.uint32), np.array([], np.int64)
-        grams = [self._grams(w) for w in words]
-        each = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(g) for g in grams])
-        found, at = np.unique(np.concatenate(grams), return_inverse=True)
-        return found, np.bincount(at, weights=each).astype(np.int64)
+    Words have a space on both sides. An n-gram is known by the number that its code points, of 21
+    bits each, make up, so ties are cut alike everywhere.
+    """
+    words = Counter(_LETTERS.findall((text or "").lower()))
+    if not words:
+        return np.array([], np.int64), np.array([], np.int64)
+    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.int64)
+    space = codes == ord(" ")
+    times = np.fromiter(words.values(), np.int64, len(words))[np.minimum(np.cumsum(space), len(words)) - 1]
+    pairs = codes[:-1] << 21 | codes[1:]
+    within = ~space[1:-1]  # three characters around a space are of two words
+    grams = codes[~space], pairs, (pairs[:-1] << 21 | codes[2:])[within]
+    found, at = np.unique(np.concatenate(grams), return_inverse=True)
+    weights = np.concatenate([times[~space], times[:-1], times[:-2][within]])
+    return found, np.bincount(at, weights=weights).astype(np.int64)
 
 
 def _most_frequent(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """At most ``PROFILE`` n-grams, most frequent first, ties by hash."""
+    """At most ``PROFILE`` n-grams, most frequent first, ties by number."""
     return grams[np.argsort(-counts, kind="stable")[:PROFILE]]
 
 
@@ -66,10 +58,10 @@ class Profiles:
 
     def __init__(self, ranked: dict[str, list[int]]):
         self.languages = sorted(ranked)
-        self.grams = np.unique(np.array([g for grams in ranked.values() for g in grams], np.uint32))
+        self.grams = np.unique(np.array([g for grams in ranked.values() for g in grams], np.int64))
         self.ranks = np.full((len(self.languages), len(self.grams) + 1), -1, np.int64)
         for row, language in enumerate(self.languages):
-            self.ranks[row, np.searchsorted(self.grams, np.array(ranked[language], np.uint32))] = np.arange(len(ranked[language]))
+            self.ranks[row, np.searchsorted(self.grams, np.array(ranked[language], np.int64))] = np.arange(len(ranked[language]))
 
     def predict(self, grams: np.ndarray, counts: np.ndarray) -> tuple[str, float]:
         """The nearest language and 1 less its share of the largest distance there can be."""
@@ -98,10 +90,10 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, totals = GramCounter(), {}
+        totals: dict[str, Counter] = {}
         for batch in pieces(batches, "text"):
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                grams, counts = counter.count(text)
+                grams, counts = count_grams(text)
                 totals.setdefault(lang, Counter()).update(dict(zip(grams.tolist(), counts.tolist())))
         for lang, found in totals.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.int64())], ["lang", "gram", "n"])
@@ -126,9 +118,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_col: str = "tex
     schema = source.withColumns({lang_name: F.lit(""), score_name: F.lit(0.0)}).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = GramCounter()
         for batch in pieces(batches, text_col):
-            found = [profiles.predict(*counter.count(t)) for t in batch.column(text_col).to_pylist()]
+            found = [profiles.predict(*count_grams(t)) for t in batch.column(text_col).to_pylist()]
             columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], schema.names)
 
