@@ -28,7 +28,7 @@ from aerolake.llm.components import connected_components
 
 #: Edits that linked lines may differ by.
 MAX_EDITS = 1
-#: Shorter lines are left alone: they repeat by chance.
+#: Shorter lines count as repeated only if they are equal: an edit makes another word of them.
 MIN_CHARS = 20
 #: Most pairs that one shared segment gives before its lines are told apart further.
 MOST_PAIRS = 100
@@ -110,11 +110,11 @@ def segment_keys(text: str, edits: int, salt: int = 0) -> Iterator[tuple[int, in
                     yield key(length, i, text[at : at + end - begin]), at, at + end - begin, False
 
 
-def _lines(text: str | None) -> Iterator[tuple[int, str, int]]:
-    """Number, trimmed text and digest of the lines that take part."""
+def _lines(text: str | None, least: int = 1) -> Iterator[tuple[int, str, int]]:
+    """Number, trimmed text and digest of the lines of at least so many characters."""
     for number, line in enumerate((text or "").split("\n")):
         line = line.strip()
-        if len(line) >= MIN_CHARS:
+        if len(line) >= least:
             yield number, line, xxhash.xxh64_intdigest(line) - (1 << 63)
 
 
@@ -123,7 +123,7 @@ def _signed(values: list[int]) -> pa.Array:
 
 
 def _line_rows(docs: DataFrame) -> DataFrame:
-    """Every line that takes part: ``key, number, line``, the last being its digest."""
+    """Every line with text: ``key, number, line``, the last being its digest."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -136,11 +136,11 @@ def _line_rows(docs: DataFrame) -> DataFrame:
 
 
 def _line_texts(docs: DataFrame) -> DataFrame:
-    """The texts of the lines: ``line, text``, once a batch at most."""
+    """The texts of the lines that edits are looked for in: ``line, text``, once a batch at most."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            found = {digest: line for text in batch.column("text").to_pylist() for _, line, digest in _lines(text)}
+            found = {digest: line for text in batch.column("text").to_pylist() for _, line, digest in _lines(text, MIN_CHARS)}
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.string())], ["line", "text"])
 
     return docs.mapInArrow(split, "line long, text string")
@@ -244,7 +244,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Keep each line of the corpus once: where it comes first, by id and then by place.
 
     Lines are compared without white space at their ends, and those that links connect count as one.
-    Lines of fewer than 20 characters stay, as does all else in a text. Returns ``docs`` with the
+    Lines of fewer than 20 characters must be equal for that. Empty lines stay. Returns ``docs`` with the
     shortened texts and the number of lines dropped, which replaces a column of that name. A NULL
     text stays NULL. Rows that are equal in id and text count as one document and stay equal; NULL
     ids come first.
