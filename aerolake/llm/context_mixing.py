@@ -1,29 +1,37 @@
-"""A model of how words are spelled: hashed contexts, mixed bit by bit.
+"""A model of text: what follows in many contexts, mixed bit by bit.
 
-The bytes of a word, with a space after it, are split into binary decisions by a Huffman code, so that
-frequent letters take few. For every decision, five predictors look up how often either way was taken
-in their context: the last one, two, three or four bytes of the word, or all of it so far, each
-together with the class of the text. Contexts are hashed into tables of fixed size.
+The bytes of a text are split into binary decisions by a Huffman code, so that frequent letters take
+few. For every decision, six predictors say how often either way was taken in their context: the last
+one, two, three, four or six bytes, which run on across words, or the word so far.
+
+A context and the byte that follows make a *pair*, a 64-bit number: the predictor, the context and
+the byte. The bytes of a context are held as they are, the word so far as a hash of 53 bits. How often
+a corpus takes either way at a pair's decisions is held in a byte for each, its *state*.
 
 The predictions are mixed in the logistic domain. Which set of weights is used depends on how much
-the two longest contexts have seen. The weights are learned online, in small steps over known words,
-with the word at hand taken out of the counts: so they learn what to trust in words never seen. An
-adaptive probability map then corrects the mixed probability by what came true at that probability.
+the two longest contexts have seen. The weights are learned online, with the place at hand taken out
+of the counts: so they learn what to trust in new text. An adaptive probability map then corrects the
+mixed probability by what came true at that probability.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 import heapq
 
 import numpy as np
 
-CONTEXTS = 5
-TABLE_BITS = 18
-#: Words that are worked on at once; their arrays stay in the processor's cache.
-PORTION = 2_000
+BYTES_BACK = (6, 4, 3, 2, 1)
+CONTEXTS = len(BYTES_BACK) + 1
+#: Bytes of text that are worked on at once; their arrays stay in the processor's cache.
+PORTION = 4_000
+SPACE = 32
+#: Counts that a state tells apart.
+LEVELS = np.array([0, 1, 2, 3, 4, 6, 8, 12, 20, 40, 100, 300, 1_000, 4_000, 20_000, 100_000])
 _GATES = 8 * 8
 _STEPS = 33
 _PRIOR = 0.4
+_WORD = np.uint64(len(BYTES_BACK))
 
 
 def huffman_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,96 +57,135 @@ def huffman_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.cumsum(lengths) - lengths, lengths, np.array([d for p in paths for d in p], np.int64)
 
 
-def _scrambled(x: np.ndarray) -> np.ndarray:
+def scrambled(x: np.ndarray) -> np.ndarray:
     x = x * np.uint64(0xD6E8FEB86659FD93)
     return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def decisions(words: list[bytes], classes: np.ndarray, code: tuple) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The decisions that spell some words: the word and the way taken of each, and its slot in each table."""
+def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each begin on, as many as its size, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+
+
+def text_pairs(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The different pairs in some texts, sorted, and which of them each byte makes with each context.
+
+    ``text`` has the bytes of all texts, ``sizes`` says how many belong to each. No context reaches
+    into the text before.
+    """
+    place = ranges(np.zeros(len(sizes), np.int64), sizes)
+    last = np.zeros(len(text), np.uint64)
+    for back in range(1, max(BYTES_BACK) + 1):
+        last[back:] |= np.where(place[back:] >= back, text[:-back], 0).astype(np.uint64) << np.uint64(8 * back)
+    found, which = np.unique(last | text, return_inverse=True)
+    pairs, places = [], []
+    for number, back in enumerate(BYTES_BACK):
+        if number:  # a shorter context: from the pairs of the longer one
+            found, shorter = np.unique(found & np.uint64((1 << 8 * back + 8) - 1), return_inverse=True)
+            which = shorter[which]
+        pairs.append(found | np.uint64(number << 61))
+        places.append(which.astype(np.int32))
+    at = np.arange(len(text))
+    begins = np.ones(len(text), bool)
+    begins[1:] = (text[:-1] == SPACE) | (place[1:] == 0)
+    start = np.maximum.accumulate(np.where(begins, at, 0))
+    letters = scrambled(text.astype(np.uint64) + np.uint64(1) + ((at - start).astype(np.uint64) << np.uint64(9)))
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters, dtype=np.uint64)])
+    word = scrambled(running[:-1] - running[start]) >> np.uint64(11) << np.uint64(8)
+    found, which = np.unique(word | text | _WORD << np.uint64(61), return_inverse=True)
+    pairs.append(found)
+    places.append(which.astype(np.int32))
+    first = np.cumsum([0, *map(len, pairs[:-1])])
+    return np.concatenate(pairs), [p + np.int32(f) for p, f in zip(places, first)]
+
+
+def ends_word(pairs: np.ndarray) -> np.ndarray:
+    """Which pairs are a whole word with the space after it."""
+    return (pairs >> np.uint64(61) == _WORD) & (pairs & np.uint64(255) == SPACE)
+
+
+def pair_states(pairs: np.ndarray, counts: np.ndarray, code: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """The states of the decisions of different, sorted pairs, and how many decisions each pair has.
+
+    All pairs of a context that the corpus holds must be there.
+    """
     begins, lengths, taken = code
-    size = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    text = np.frombuffer(b" ".join([*words, b""]), np.uint8)
-    word = np.repeat(np.arange(len(words)), size)
-    start = (np.cumsum(size) - size)[word]
-    place = np.arange(len(text)) - start
-    letter = text.astype(np.uint64) + np.uint64(1)
-    salt = classes.astype(np.uint64)[word] << np.uint64(40)
-    contexts, last = [], salt
-    for back in range(1, CONTEXTS):
-        before = np.zeros_like(letter)
-        before[back:] = letter[:-back]
-        last = last * np.uint64(521) + np.where(place >= back, before, np.uint64(0)) + np.uint64(back)
-        contexts.append(_scrambled(last))
-    running = np.concatenate([[np.uint64(0)], np.cumsum(_scrambled(letter + (place.astype(np.uint64) << np.uint64(9))), dtype=np.uint64)])
-    contexts.append(_scrambled(running[:-1] - running[start] + salt))
-    each = lengths[text]
-    byte = np.repeat(np.arange(len(text)), each)
-    made = taken[np.arange(len(byte)) + np.repeat(begins[text] - np.cumsum(each) + each, each)]
-    node = (made >> 1).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    slots = [(((c[byte] ^ node) * np.uint64(0x9FB21C651E98DF25)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64) for c in contexts]
-    return word[byte], made & 1, slots
-
-
-def count_ways(words: list[bytes], classes: np.ndarray, code: tuple, into: np.ndarray) -> None:
-    """Add to ``into`` how often each way is taken, by context, slot and way, each word counting once."""
-    for begin in range(0, len(words), PORTION):
-        _, way, slots = decisions(words[begin : begin + PORTION], classes[begin : begin + PORTION], code)
-        for table, slot in zip(into, slots):
-            np.add.at(table.reshape(-1), 2 * slot + way, np.float32(1))
+    byte = (pairs & np.uint64(255)).astype(np.int64)
+    context = np.cumsum(np.diff(pairs >> np.uint64(8), prepend=np.uint64(0)) != 0)
+    size = lengths[byte]
+    made = taken[ranges(begins[byte], size)]
+    _, decision = np.unique(np.repeat(context, size) << 8 | made >> 1, return_inverse=True)
+    ways = np.bincount(2 * decision + (made & 1), np.repeat(counts, size), 2 * len(decision) + 2)
+    level = np.searchsorted(LEVELS, ways, "right") - 1
+    here = 2 * decision + (made & 1)
+    return (level[here] << 4 | level[here ^ 1]).astype(np.uint8), size
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-class SpellingModel:
-    """Tables, weights and probability map, to give the spelling of a word a probability."""
+def _predictions(own: int) -> tuple[np.ndarray, np.ndarray]:
+    """By state: the log odds of the way taken, and how much was seen, in eight levels, without ``own`` places."""
+    taken, other = np.maximum(np.repeat(LEVELS, 16) - own, 0), np.tile(LEVELS, 16)
+    return np.log((taken + _PRIOR) / (other + _PRIOR)), (np.minimum(np.log2(taken + other + 1), 14) / 2).astype(np.int64)
+
+
+class TextModel:
+    """Weights and a probability map, to give bytes a probability by the states of their pairs."""
 
-    def __init__(self, code: tuple, tables: np.ndarray):
-        self.code, self.tables = code, tables
+    def __init__(self, code: tuple):
+        self.code = code
         self.weights = np.full((CONTEXTS, _GATES), 0.3)
         self.map = np.tile(_logistic(np.linspace(-12, 12, _STEPS)), (_GATES, 1))
-        self._settle()
-
-    def _settle(self) -> None:
-        self.odds, self.seen = self._prediction(self.tables[..., 0], self.tables[..., 1])
+        odds, seen = zip(_predictions(0), _predictions(1))
+        self.odds, self.seen = np.concatenate(odds), np.concatenate(seen)
+
+    def _mixed(self, text: np.ndarray, learned: np.ndarray, places: list[np.ndarray], first: np.ndarray, states: np.ndarray, portion: int) -> Iterator[tuple]:
+        """Portions of decisions: their bytes, the way taken, each context's odds, the gate, and the mixed odds of the way."""
+        begins, lengths, taken = self.code
+        for begin in range(0, len(text), portion):
+            part = slice(begin, begin + portion)
+            size = lengths[text[part]]
+            step = ranges(np.zeros(len(size), np.int64), size)
+            way = taken[np.repeat(begins[text[part]], size) + step] & 1
+            own = np.repeat(learned[part].astype(np.int64) << 8, size)
+            state = [states[np.repeat(first[p[part]], size) + step] + own for p in places]
+            gate = 8 * self.seen[state[0]] + self.seen[state[-1]]
+            odds = [self.odds[s] for s in state]
+            mixed = np.clip(sum(w[gate] * o for w, o in zip(self.weights, odds)), -12, 12)
+            yield np.repeat(np.arange(begin, begin + len(size)), size), way, odds, gate, mixed
 
     @staticmethod
-    def _prediction(no: np.ndarray, yes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What counts predict, as log odds, and how much they have seen, in eight levels."""
-        return np.log((yes + _PRIOR) / (no + _PRIOR)), (np.minimum(np.log2(no + yes + 1), 14) / 2).astype(np.int8)
-
-    def _mixed(self, odds: list[np.ndarray], seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        gate = 8 * seen[0].astype(np.int64) + seen[1]
-        mixed = np.clip(sum(w[gate] * o for w, o in zip(self.weights, odds)), -12, 12)
-        return gate, mixed, np.rint((mixed + 12) / 24 * (_STEPS - 1)).astype(np.int64)
+    def _cell(way: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+        return np.rint((np.where(way == 1, mixed, -mixed) + 12) / 24 * (_STEPS - 1)).astype(np.int64)
 
-    def learn(self, words: list[bytes], classes: np.ndarray, batch: int = 200, rate: float = 0.02) -> SpellingModel:
-        """Learn the mixing weights, then the probability map, from counted words in the order given."""
+    def learn(self, *seen: np.ndarray, rate: float = 0.02) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Learn the weights from known text; return what came true, and how often, by gate and probability."""
         hits, total = np.zeros((_GATES, _STEPS)), np.zeros((_GATES, _STEPS))
-        for begin in range(0, len(words), batch):
-            _, way, slots = decisions(words[begin : begin + batch], classes[begin : begin + batch], self.code)
-            counts = [(table[slot, 0] - (way == 0), table[slot, 1] - way) for table, slot in zip(self.tables, slots)]
-            odds, seen = zip(*[self._prediction(np.maximum(no, 0), np.maximum(yes, 0)) for no, yes in counts])
-            gate, mixed, cell = self._mixed(odds, seen[-2:])
-            error, share = way - _logistic(mixed), np.maximum(np.bincount(gate, minlength=_GATES), 20)
+        for at, way, odds, gate, mixed in self._mixed(*seen, portion=400):
+            error, share = 1 - _logistic(mixed), np.maximum(np.bincount(gate, minlength=_GATES), 20)
             for weight, o in zip(self.weights, odds):
                 weight += rate * np.bincount(gate, error * o, _GATES) / share
-            if 2 * begin >= len(words):
-                np.add.at(hits, (gate, cell), way)
-                np.add.at(total, (gate, cell), 1)
-        self.map = (hits + 20 * self.map) / (total + 20)
-        return self
-
-    def log10_probability(self, words: list[bytes], classes: np.ndarray) -> np.ndarray:
-        """The base-10 logarithm of the probability that a word of the class is spelled so."""
+            if 2 * at[0] >= len(seen[0]):
+                cell = gate * _STEPS + self._cell(way, mixed)
+                hits += np.bincount(cell, way, hits.size).reshape(hits.shape)
+                total += np.bincount(cell, minlength=hits.size).reshape(hits.shape)
+        return self.weights, hits, total
+
+    def settle(self, weights: np.ndarray, hits: np.ndarray, total: np.ndarray) -> None:
+        """Take over what was learned."""
+        self.weights, self.map = weights, (hits + 20 * self.map) / (total + 20)
+
+    def log10_probability(self, *seen: np.ndarray) -> np.ndarray:
+        """The base-10 logarithm of each byte's probability after what stands before it.
+
+        Takes the bytes, whether the corpus counts hold them, the pair of each with each context, and
+        the first state of each pair among all states.
+        """
         found = [np.zeros(0)]
-        for begin in range(0, len(words), PORTION):
-            part = words[begin : begin + PORTION]
-            word, way, slots = decisions(part, classes[begin : begin + PORTION], self.code)
-            odds = [o[slot] for o, slot in zip(self.odds, slots)]
-            gate, mixed, cell = self._mixed(odds, [s[slot] for s, slot in zip(self.seen[-2:], slots[-2:])])
-            yes = np.clip((_logistic(mixed) + self.map[gate, cell]) / 2, 1e-6, 1 - 1e-6)
-            found.append(np.bincount(word, np.log10(np.where(way == 1, yes, 1 - yes)), len(part)))
+        for at, way, _, gate, mixed in self._mixed(*seen, portion=PORTION):
+            yes = self.map[gate, self._cell(way, mixed)]
+            true = np.clip((_logistic(mixed) + np.where(way == 1, yes, 1 - yes)) / 2, 1e-6, 1 - 1e-6)
+            found.append(np.bincount(at - at[0], np.log10(true)))
         return np.concatenate(found)
