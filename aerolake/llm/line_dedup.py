@@ -1,6 +1,7 @@
 """Removing lines that repeat, exactly or almost, across a corpus.
 
-Two lines are linked if few edits (characters put in, left out or changed) turn one into the other.
+Two lines are linked if few edits (characters put in, left out or changed) turn one into the other. Lines
+of many words may also differ by as many whole words, however long these are.
 Links are found by segments: cut a line into one segment more than the edits allowed, and any line
 within reach holds one of the segments unchanged, near its old place. Each line is entered under its
 own segments and looks up the substrings of its own that could be a segment of a line as long as
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,16 @@ from aerolake.llm.components import connected_components
 MAX_EDITS = 1
 #: Shorter lines count as repeated only if they are equal: an edit makes another word of them.
 MIN_CHARS = 20
+#: Words from which on a line may differ by whole words.
+MIN_WORDS = 10
 #: Most pairs that one shared segment gives before its lines are told apart further.
 MOST_PAIRS = 100
 #: Entries of one key that a task holds at a time.
 MOST_HELD = 1_000_000
 
 
-def edit_distance_within(a: str, b: str, most: int) -> bool:
-    """Whether at most ``most`` edits turn ``a`` into ``b``.
+def edit_distance_within(a: str | list[str], b: str | list[str], most: int) -> bool:
+    """Whether at most ``most`` edits turn ``a`` into ``b``, both being texts or lists of words.
 
     What the lines share at both ends is cut off. Over the rest, one machine word of bits a character
     holds the differences along the diagonal band in which a distance of ``most`` or less must run.
@@ -91,7 +95,15 @@ def _segments(length: int, edits: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
-def segment_keys(text: str, edits: int, salt: int = 0) -> Iterator[tuple[int, int, int, bool]]:
+def linked(a: str, b: str, edits: int) -> bool:
+    """Whether two lines are at most so many characters apart, or words if both have many."""
+    if edit_distance_within(a, b, edits):
+        return True
+    x, y = a.split(" "), b.split(" ")
+    return min(len(x), len(y)) >= MIN_WORDS and edit_distance_within(x, y, edits)
+
+
+def segment_keys(text: str | list[str], edits: int, salt: int = 0) -> Iterator[tuple[int, int, int, bool]]:
     """``(key, begin, end, own)`` of a line's own segments and of the substrings that it looks up.
 
     If two texts are at most ``edits`` apart, an own segment of the shorter one (of either, if they
@@ -147,14 +159,21 @@ def _line_texts(docs: DataFrame) -> DataFrame:
 
 
 def _entries(texts: DataFrame, edits: int) -> DataFrame:
-    """Segment keys of ``line, text, salt``: ``key, line, span, salt``, own segments having a negative span."""
+    """Segment keys of ``line, text, salt``: ``key, line, span, salt``, own segments having a negative span.
+
+    Odd salts and keys stand for segments of words, even ones for segments of characters.
+    """
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
             keys, lines, spans, salts = [], [], [], []
             for line, text, salt in zip(*(batch.column(n).to_pylist() for n in ("line", "text", "salt"))):
-                for key, begin, end, own in segment_keys(text, edits, salt % (1 << 64)):
-                    keys.append(key)
+                by_word = salt & 1
+                units = (text.split(" ") if text else []) if by_word else text
+                places = [0, *accumulate(len(word) + 1 for word in units)] if by_word else range(len(text) + 1)
+                for key, begin, end, own in segment_keys(units, edits, salt % (1 << 64)):
+                    begin, end = min(places[begin], len(text)), min(places[end], len(text))
+                    keys.append(key & ~1 | by_word)
                     lines.append(line)
                     spans.append(-(begin << 31 | end) - 1 if own else begin << 31 | end)
                     salts.append(salt)
@@ -180,6 +199,15 @@ def _grouped(entries: DataFrame) -> DataFrame:
                 if flood or (end - begin) * own.sum() > MOST_PAIRS and _cut(int(groups[2, begin])):
                     far.append(groups[:, begin:end])
                 elif own.any():
+                    if (end - begin) * own.sum() > MOST_PAIRS:  # as short as the edits allowed: one link each is enough
+                        alike = np.unique(lines[own])
+                        a.append(alike[1:])
+                        b.append(np.full(len(alike) - 1, alike[0]))
+                        longer = ~own & ~np.isin(lines, alike)
+                        left, right = np.nonzero(longer[:, None] & own)
+                        a.append(lines[left])
+                        b.append(lines[right])
+                        continue
                     left, right = np.nonzero((lines[:, None] != lines) & own & (~own[:, None] | (lines[:, None] < lines)))
                     a.append(lines[left])
                     b.append(lines[right])
@@ -212,16 +240,23 @@ def _without_segment(entries: DataFrame, texts: DataFrame) -> DataFrame:
     span = F.when(F.col("span") < 0, -F.col("span") - 1).otherwise(F.col("span"))
     begin, end = F.shiftright(span, 31).cast("int"), (span % (1 << 31)).cast("int")
     rest = F.concat(F.substring("text", F.lit(1), begin), F.substring("text", end + 1, F.length("text")))
+    last_words = (F.col("key") % 2 != 0) & (end >= F.length("text"))  # the space before them goes too
+    rest = F.when(last_words, F.substring("text", F.lit(1), begin - 1)).otherwise(rest)
     return durable(entries.join(texts, ["line", "salt"]).select("line", rest.alias("text"), F.col("key").alias("salt")).distinct())
 
 
 def line_links(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Links ``a, b`` between the digests of different lines of ``text`` that are at most ``edits`` apart."""
-    texts = _line_texts(docs).withColumn("salt", F.lit(0).cast("long"))
+    """Links ``a, b`` between the digests of different lines of ``text`` that are at most ``edits`` apart.
+
+    Lines that are alike may be linked through others instead of directly.
+    """
+    by_word = F.size(F.split("text", " ")) >= MIN_WORDS
+    ways = F.when(by_word, F.expr("array(0L, 1L)")).otherwise(F.expr("array(0L)"))
+    texts = _line_texts(docs).withColumn("salt", F.explode(ways))
     grouped = durable(_grouped(_entries(texts, edits)))
     involved = grouped.select(F.col("a").alias("line")).union(grouped.where("b IS NOT NULL").select("b")).distinct()
-    held = durable(texts.join(involved, "line", "left_semi").dropDuplicates(["line"]))
-    found, rest = [], held
+    held = durable(texts.join(involved, "line", "left_semi").dropDuplicates(["line", "salt"]))
+    found, rest, held = [], held, held.where("salt = 0")
     while True:
         found.append(grouped.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
         crowded = grouped.where("b IS NULL").select(F.col("a").alias("line"), "key", "span", "salt")
@@ -235,7 +270,7 @@ def line_links(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())
-            yield batch.select(["a", "b"]).filter(pa.array([edit_distance_within(x, y, edits) for x, y in texts], pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array([linked(x, y, edits) for x, y in texts], pa.bool_()))
 
     return both.select("a", "b", "x", "y").mapInArrow(near, "a long, b long")
 
@@ -244,6 +279,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Keep each line of the corpus once: where it comes first, by id and then by place.
 
     Lines are compared without white space at their ends, and those that links connect count as one.
+    Lines of ten words or more may differ by ``edits`` whole words, others by as many characters.
     Lines of fewer than 20 characters must be equal for that. Empty lines stay. Returns ``docs`` with the
     shortened texts and the number of lines dropped, which replaces a column of that name. A NULL
     text stays NULL. Rows that are equal in id and text count as one document and stay equal; NULL
