@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm import (
-    decontamination, language, language_model, line_dedup, main_text, mixture, near_copies, secret_scan, token_files, vector_search,
+    decontamination, language, language_model, line_dedup, main_text, mixture, near_copies, quality_rules, secret_scan,
+    token_files, vector_search,
 )
 from aerolake.sources.tables import read_table
 
@@ -91,3 +92,9 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the lines that no earlier one has, and how many lines it lost."""
     return line_dedup.drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The quality measures of every document, and whether it is kept."""
+    judged = quality_rules.judge_documents(read_table(spark, root, "documents"))
+    return judged.withColumnRenamed("id", "doc_id").drop("removed_lines")
