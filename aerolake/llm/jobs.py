@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm import (
     decontamination, language, language_model, line_dedup, main_text, mixture, near_copies, quality_rules, secret_scan,
-    token_files, vector_search,
+    token_alignment, token_files, vector_search,
 )
 from aerolake.sources.tables import read_table
 
@@ -98,3 +98,10 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The quality measures of every document, and whether it is kept."""
     judged = quality_rules.judge_documents(read_table(spark, root, "documents"))
     return judged.withColumnRenamed("id", "doc_id").drop("removed_lines")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = read_table(spark, root, "documents")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return aligned.withColumnRenamed("id", "doc_id")
