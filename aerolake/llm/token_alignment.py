@@ -38,39 +38,47 @@ _UNEVEN = re.compile(r"\s\s|\s\Z")
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
-def common_ends(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Groups and links of two token lists, given where each token ends.
+def common_ends(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
+    """The groups of two token lists, given where each token ends: the indexes behind their last tokens.
 
-    Both lists must rise and end at the same position. A group is given by the indexes behind its last
-    tokens, a link by the indexes of two overlapping tokens.
+    Both lists must rise and end at the same position.
     """
-    groups: list[tuple[int, int]] = []
-    links: list[tuple[int, int]] = []
-    a = b = 0
+    groups_a: list[int] = []
+    groups_b: list[int] = []
+    a, b, width = 0, 0, 1
     while a < len(ends_a):
-        width = 1
-        while ends_a[a : a + width] == ends_b[b : b + width] and a + width < len(ends_a):
-            width *= 2
-        same = 0  # one-to-one tokens from here on; the first difference lies within the last slice
-        while width:
-            if ends_a[a + same : a + same + width] == ends_b[b + same : b + same + width]:
-                same = min(same + width, len(ends_a) - a)
+        if ends_a[a : a + width] == ends_b[b : b + width]:
+            groups_a += range(a + 1, min(a + width, len(ends_a)) + 1)
+            groups_b += range(b + 1, min(b + width, len(ends_b)) + 1)
+            a, b, width = a + width, b + width, width * 2
+            continue
+        while width > 1:  # the first difference lies within this slice
             width //= 2
-        links += zip(range(a, a + same), range(b, b + same))
-        groups += zip(range(a + 1, a + same + 1), range(b + 1, b + same + 1))
-        a, b = a + same, b + same
-        if a == len(ends_a):
-            break
-        links.append((a, b))
-        while ends_a[a] != ends_b[b]:
-            if ends_a[a] < ends_b[b]:
+            if ends_a[a : a + width] == ends_b[b : b + width]:
+                groups_a += range(a + 1, a + width + 1)
+                groups_b += range(b + 1, b + width + 1)
+                a, b = a + width, b + width
+        end_a, end_b = ends_a[a], ends_b[b]
+        while end_a != end_b:
+            if end_a < end_b:
                 a += 1
+                end_a = ends_a[a]
             else:
                 b += 1
-            links.append((a, b))
+                end_b = ends_b[b]
         a, b = a + 1, b + 1
-        groups.append((a, b))
-    return groups, links
+        groups_a.append(a)
+        groups_b.append(b)
+    return groups_a, groups_b
+
+
+def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links of two token lists: the indexes of all pairs of tokens that share a byte.
+
+    Between two neighbouring ends of either list lies one token of each, and no pair comes twice.
+    """
+    ends = np.union1d(ends_a, ends_b)
+    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
 
 
 def _byte_level_tokens(tokenizer) -> list[bytes]:
@@ -108,6 +116,7 @@ class WordAligner:
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.bytes_a, self.bytes_b = _byte_level_tokens(self.a), _piece_tokens(self.b)
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, tokens))) for tokens in (self.bytes_a, self.bytes_b))
         if any(b" " in token.lstrip(b" ") for token in self.bytes_b):
             raise ValueError("the sentencepiece model has pieces with a space behind another character")
         self._forget()
@@ -167,23 +176,24 @@ class WordAligner:
         ids_a = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
         ids_b = self.b.encode(text)
         whole = (" " + text).encode()
-        tokens_a, tokens_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if b"".join(tokens_a) != whole or b"".join(tokens_b) != whole:
+        if any(b"".join(map(tokens.__getitem__, ids)) != whole for tokens, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
             return None
-        ends_a, ends_b = (np.cumsum([len(t) for t in tokens]) for tokens in (tokens_a, tokens_b))
-        groups, links = common_ends(ends_a.tolist(), ends_b.tolist())
+        numbers_a, numbers_b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
+        ends_a, ends_b = np.cumsum(self.sizes_a[numbers_a]), np.cumsum(self.sizes_b[numbers_b])
+        groups_a, groups_b = common_ends(ends_a.tolist(), ends_b.tolist())
         names_a, names_b, shown, a, b = list(map(str, ids_a)), list(map(str, ids_b)), [], 0, 0
-        for end_a, end_b in groups:
-            shown.append(",".join(names_a[a:end_a]) + "|" + ",".join(names_b[b:end_b]))
+        for end_a, end_b in zip(groups_a, groups_b):
+            one_to_one = end_a - a == 1 == end_b - b
+            shown.append(f"{names_a[a]}|{names_b[b]}" if one_to_one else f"{','.join(names_a[a:end_a])}|{','.join(names_b[b:end_b])}")
             a, b = end_a, end_b
+        linked_a, linked_b = overlaps(ends_a, ends_b)
         # Words end where tokens of both kinds do.
         borders = np.cumsum([len(w.encode()) + 1 for w in words])
-        linked = np.array(links, np.int64)
-        lists = ends_a, ends_b, ends_a[np.array(groups)[:, 0] - 1], ends_a[linked[:, 0]]
+        lists = ends_a, ends_b, ends_a[np.array(groups_a) - 1], np.union1d(ends_a, ends_b)
         upto = np.stack([np.searchsorted(ends, borders, "right") for ends in lists], 1)
-        starts = [0, *upto[:-1, 2].tolist()]
-        pairs = (np.array(ids_a, np.int64)[linked[:, 0]] << 32) + np.array(ids_b, np.int64)[linked[:, 1]]
-        return np.diff(upto, axis=0, prepend=0), [";".join(shown[i:j]) for i, j in zip(starts, upto[:, 2].tolist())], pairs
+        until = upto[:, 2].tolist()
+        pairs = (numbers_a[linked_a] << 32) + numbers_b[linked_b]
+        return np.diff(upto, axis=0, prepend=0), [";".join(shown[i:j]) for i, j in zip([0, *until], until)], pairs
 
 
 def align_tokens(

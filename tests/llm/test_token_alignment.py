@@ -7,14 +7,19 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 
 from aerolake.llm import jobs
-from aerolake.llm.token_alignment import _byte_level_tokens, _piece_tokens, align_tokens, common_ends
+from aerolake.llm.token_alignment import _byte_level_tokens, _piece_tokens, align_tokens, common_ends, overlaps
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
+def _groups_and_links(ends_a, ends_b):
+    return list(zip(*common_ends(ends_a, ends_b))), [tuple(map(int, link)) for link in zip(*overlaps(np.array(ends_a), np.array(ends_b)))]
+
+
 def _plain_groups(ends_a, ends_b):
     both = sorted(set(ends_a) & set(ends_b))
     return [(ends_a.index(e) + 1, ends_b.index(e) + 1) for e in both]
@@ -32,7 +37,7 @@ def test_common_ends_equal_all_comparisons():
         cuts = lambda share: [i for i in range(1, size) if chance.random() < share] + [size]
         base = cuts(0.6)
         a, b = (sorted({e for e in base if chance.random() < 0.95} | {size}) for _ in range(2)) if chance.random() < 0.5 else (cuts(0.5), cuts(0.5))
-        assert common_ends(a, b) == (_plain_groups(a, b), _plain_links(a, b))
+        assert _groups_and_links(a, b) == (_plain_groups(a, b), _plain_links(a, b))
 
 
 def _expected(texts):
@@ -52,8 +57,8 @@ def _expected(texts):
             found.append(([], [], [], []))
             continue
         ends = [[sum(len(t[i]) for i in ids[: n + 1]) for n in range(len(ids))] if len(ids) < 400 else _ends(t, ids) for t, ids in ((bytes_a, a), (bytes_b, b))]
-        groups = common_ends(*ends)[0] if len(a) > 400 else _plain_groups(*ends)
-        links = common_ends(*ends)[1] if len(a) > 400 else _plain_links(*ends)
+        groups = _groups_and_links(*ends)[0] if len(a) > 400 else _plain_groups(*ends)
+        links = _groups_and_links(*ends)[1] if len(a) > 400 else _plain_links(*ends)
         found.append((a, b, groups, [(a[i], b[j]) for i, j in links]))
     counts = Counter(pair for *_, links in found for pair in links)
     most = Counter()
