@@ -35,6 +35,10 @@ def count_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     bits each, make up, so ties are cut alike everywhere.
     """
     words = Counter(_LETTERS.findall((text or "").lower()))
+    for word in [w for w in words if not w.isalpha()]:  # the pattern also takes numbers like a half
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            words[part] += words[word]
+        del words[word]
     if not words:
         return np.array([], np.int64), np.array([], np.int64)
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.int64)

@@ -115,7 +115,7 @@ def _features(nodes: list[Node]) -> list[list[str]]:
         letters[nodes[i].parent] += letters[i]
         linked[nodes[i].parent] += linked[i]
     return [
-        ["any", f"tag {node.tag}", f"letters {min(4, int(math.log2(node.letters + 1)) // 2)}", f"links {4 * linked[i] // max(1, letters[i])}", *{f"name {n}" for n in node.names}]
+        ["any", f"tag {node.tag}", f"letters {min(4, int(math.log2(node.letters + 1)) // 2)}", f"links {4 * linked[i] // max(1, letters[i])}", *{f"name {n[:5]}" for n in node.names}]
         for i, node in enumerate(nodes)
     ]
 
@@ -173,12 +173,12 @@ class ContentModel:
         return self
 
     def extract(self, html: str | None) -> str:
-        """The blocks of a page that are more likely content than not, one a line."""
+        """The blocks of a page that are more likely content than not, with an empty line between them."""
         nodes, blocks = parse(html or "")
         if not blocks:
             return ""
         found, _ = self.marginals(nodes, _features(nodes))
-        return "\n".join(text for i, text in blocks if found[i] > 0.5)
+        return "\n\n".join(text for i, text in blocks if found[i] > 0.5)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_name: str = "text", length_name: str = "n_chars", labelled: list[str] | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ def test_held_out_pages_are_read_right():
     model = ContentModel().learn(labelled_pages())
     for page in labelled_pages(seed=99):
         nodes, blocks = parse(page)
-        assert model.extract(page) == "\n".join(text for i, text in blocks if nodes[i].label)
+        assert model.extract(page) == "\n\n".join(text for i, text in blocks if nodes[i].label)
 
 
 def test_odd_pages(spark):
@@ -35,7 +35,7 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame([(i, h, 0) for i, h in enumerate(html)], "page_id long, html string, text int")
     found = {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_main_text(pages).collect()}
     assert [found[i][0] for i in (0, 1, 4)] == ["", "", ""]
-    assert found[3][0] == "A title\nOne line <b> of text that goes on for a while\nunclosed end"
+    assert found[3][0] == "A title\n\nOne line <b> of text that goes on for a while\n\nunclosed end"
     assert all(n == len(text) for text, n in found.values())
 
 
@@ -54,3 +54,16 @@ def test_nearest_vectors(spark):
         assert [(rank, other) for rank, other, _ in own] == [(n, j) for n, (_, j) in enumerate(expected, 1)]
         assert [score for *_, score in own] == pytest.approx([-s for s, _ in expected])
     assert {r["query_id"] for r in found} == set(range(0, 300, 10))
+
+
+UNSEEN = (
+    '<div class="topmenu"><a>Home</a> <a>News</a></div><article><h1>The old bridge</h1><p>{0}</p><div class="cookiebar">{1}</div><p>{2}</p>'
+    '<ul><li><a>Plans of the bridge</a></li><li><a>Letters from the builders</a></li></ul></article><ol class="commentsection"><li><p>{1}</p></li></ol>'
+)
+
+
+def test_a_layout_that_was_not_learned_from():
+    story = "For two hundred years the stone arches carried carts and cattle across the river, until the flood of that spring took the middle pier away."
+    notice, more = "We use small files to remember your choices on this site.", "It was rebuilt with timber from the hills, and the new pier still stands."
+    want = ["The old bridge", story, more, "Plans of the bridge", "Letters from the builders"]
+    assert ContentModel().learn(labelled_pages()).extract(UNSEEN.format(story, notice, more)) == "\n\n".join(want)
