@@ -23,28 +23,27 @@ def json_span(text) -> Column:
     return F.when(span != "", span)
 
 
-def parse_object(span) -> Column:
-    """Variant of a JSON object span; NULL unless the whole span is one JSON object.
+def _once(df, name: str, value: Column):
+    """Add a column that is computed once per row.
 
-    The parser stops after the first value, so text behind it would pass unseen. As the only element
-    of an array and as the value of a key, the span must end where the object does.
+    It comes from a one-element generator. A generator output is a column, not an alias, so the
+    optimizer cannot copy the expression into every filter or projection that reads it.
     """
-    span = F.col(span) if isinstance(span, str) else span
-    listed = F.try_parse_json(F.concat(F.lit("["), span, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"k":'), span, F.lit("}")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & listed.isNotNull()
-    return F.when(alone, F.try_variant_get(keyed, "$.k", "variant"))
+    return df.select("*", F.inline_outer(F.array(F.struct(value.alias(name)))))
 
 
 def with_parsed_object(df, text: str, span_name: str = "_span", variant_name: str = "_v"):
-    """Add the JSON span of ``text`` and its parsed variant, each computed once per row.
+    """Add the JSON span of ``text`` and its variant, NULL unless the whole span is one JSON object.
 
-    Both are produced by one-element generators. A generator output is a column, not an alias,
-    so the optimizer cannot inline the parse into every filter or projection that reads a field
-    (which would parse the same answer again for each field).
+    The parser stops after the first value, so text behind it would pass unseen. As the only element
+    of an array and as the value of a key, the span must end where the object does. Hence each answer
+    is parsed twice, however many of its fields are read.
     """
-    spanned = df.select("*", F.inline_outer(F.array(F.struct(json_span(F.col(text)).alias(span_name)))))
-    return spanned.select("*", F.inline_outer(F.array(F.struct(parse_object(F.col(span_name)).alias(variant_name)))))
+    spanned = _once(df, span_name, json_span(F.col(text)))
+    listed = _once(spanned, "_listed", F.try_parse_json(F.concat(F.lit("["), F.col(span_name), F.lit("]"))))
+    alone = F.try_variant_get("_listed", "$[1]", "variant").isNull() & F.col("_listed").isNotNull()
+    keyed = F.try_parse_json(F.concat(F.lit('{"k":'), F.col(span_name), F.lit("}")))
+    return _once(listed, variant_name, F.when(alone, F.try_variant_get(keyed, "$.k", "variant"))).drop("_listed")
 
 
 def _field(v: Column, key: str) -> Column:
