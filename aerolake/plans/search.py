@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import search
+from aerolake.operators import text_search as by_words
 from aerolake.plans.context import Lake
 from aerolake.session import job_dir
 from aerolake.sources import storage
@@ -54,3 +55,11 @@ def approx_similarity_search(spark: SparkSession, root: str) -> DataFrame:
     """Approximate nearest tickets per request through an inverted-file filter."""
     index, clustered = clustered_index(spark, root)
     return search.approx_similarity_search(index, Lake(spark, root).raw.search_requests, clustered=clustered)
+
+
+def text_search(spark: SparkSession, root: str) -> DataFrame:
+    """The tickets whose messages are nearest to the sentence of every search request."""
+    lake = Lake(spark, root)
+    folder = job_dir(spark, root, "text_index", uuid.uuid4().hex[:12])
+    by_words.write_text_index(lake.raw.support_tickets, folder)
+    return by_words.text_search(folder, lake.raw.search_requests)
