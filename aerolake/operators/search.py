@@ -1,21 +1,21 @@
 """Similarity search over the support-ticket vector index.
 
-Exact search is a two-phase top-k. Each index partition is scored against a batch of query
-vectors in an Arrow-batched task (NumPy matrix products in double precision) and keeps only
-its local best ``k`` per query; a per-request window then merges the local lists. Query
-vectors reach the executors as a broadcast of bounded size: requests are taken in chunks of
-at most ``max_queries`` and each chunk is one pass over the index. No (query, row) pair is
-ever materialized as a row.
-
-Approximate search adds an inverted-file filter: index vectors are clustered with Spark ML
-k-means, stored range-partitioned by cluster, and each query scores only the rows of its
-nearest clusters (enough of them to cover several times ``k`` rows).
+Search is a two-phase top-k in cells. A cell brings a bounded number of index rows together with the
+requests that look at them, in one Arrow-batched task (NumPy matrix products in double precision) that
+keeps the best ``k`` rows of each request; a window per request then merges the results of its cells.
+Requests and index rows are spread over the cells by shuffles, so neither side has to fit on one
+machine, and no (request, row) pair is ever materialized as a row. Only vectors of one length share a cell.
+
+Exact search cuts the index into cells by hash, and every request visits all of them. Approximate
+search clusters the index with Spark ML k-means; a cell is a cluster, and a request visits the nearest
+ones (enough of them to hold several times ``k`` rows).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,8 +28,10 @@ from pyspark.sql import types as T
 from aerolake.functions.columns import URGENCY_RANKS, ordinal_rank
 from aerolake.operators.enrichment import TICKET_COLUMNS
 
-#: Queries per broadcast; 2,048 queries of 1,024 doubles are 16 MiB.
-MAX_QUERIES_PER_PASS = 2048
+#: Index rows and requests that meet in one task, at most on average; 20,000 vectors of 1,024 doubles are 160 MiB.
+ROWS_PER_CELL, REQUESTS_PER_CELL = 20_000, 5_000
+#: Index vectors per cluster that k-means learns from; all rows are then assigned.
+TRAINING_ROWS_PER_CLUSTER = 100
 #: Scores are compared at this many decimals, so equal vectors tie exactly and ties go by key.
 SCORE_DECIMALS = 12
 
@@ -98,69 +100,38 @@ def _top_index(scores: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
     return candidates[order]
 
 
-def _search_partition(queries, key: str, carry: list[str], cluster_col: str | None):
-    """The per-partition kernel: local top-k per query, holding at most k candidates per query."""
-    q_ids, q_vecs, q_ks, q_probe = queries
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[int, tuple] = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            vecs, ok = _normalized(batch["embedding"].tolist(), q_vecs.shape[1])
-            if not ok.any():
-                continue
-            keys = batch[key].to_numpy()
-            payload = np.empty(len(batch), dtype=object)
-            payload[:] = list(zip(*(batch[c].tolist() for c in carry)))
-            exact = vecs @ q_vecs.T
-            rounded = np.round(exact, SCORE_DECIMALS)
-            clusters = batch[cluster_col].to_numpy() if cluster_col else None
-            for j in range(len(q_ids)):
-                k = int(q_ks[j])
-                if k <= 0:
-                    continue
-                mask = ok if clusters is None else ok & np.isin(clusters, q_probe[j])
-                rows = np.nonzero(mask)[0]
-                if len(rows) == 0:
-                    continue
-                rows = rows[_top_index(rounded[rows, j], keys[rows], k)]
-                cand = (rounded[rows, j], keys[rows], exact[rows, j], payload[rows])
-                if j in best:
-                    cand = tuple(np.concatenate([a, b]) for a, b in zip(best[j], cand))
-                    keep = _top_index(cand[0], cand[1], k)
-                    cand = tuple(a[keep] for a in cand)
-                best[j] = cand
-        out = [
-            (int(q_ids[j]), *values, float(score), float(order))
-            for j, (orders, _, scores, payloads) in best.items()
-            for order, score, values in zip(orders, scores, payloads)
-        ]
-        if out:
-            yield pd.DataFrame(out, columns=["request_id", *carry, "search_score", "_order"])
-
-    return run
-
-
-def _query_chunks(requests: DataFrame, k: int | None, max_queries: int):
-    """Bounded chunks of (request ids, unit query vectors, k per query), streamed to the Spark driver."""
-    k_col = F.lit(k) if k is not None else F.col("num_results")
-    rows = requests.select("request_id", "embedding", k_col.cast("int").alias("_k")).orderBy("request_id")
-    chunk = []
-    for row in rows.toLocalIterator():
-        chunk.append(row)
-        if len(chunk) >= max_queries:
-            yield chunk
-            chunk = []
-    if chunk:
-        yield chunk
-
-
-def _prepare(chunk):
-    ids = np.array([r["request_id"] for r in chunk], dtype=np.int64)
-    vecs, ok = _normalized([r["embedding"] for r in chunk])
-    ks = np.array([(r["_k"] or 0) if ok[i] else 0 for i, r in enumerate(chunk)], dtype=np.int64)
-    return ids, vecs, ks
+def _best_of_cell(requests: pd.DataFrame, rows: pd.DataFrame, key: str, carry: list[str]) -> pd.DataFrame:
+    """The best ``_k`` rows of a cell for each of its requests."""
+    vecs, ok = _normalized(rows["embedding"].tolist())
+    rows, vecs = rows[ok].reset_index(drop=True), vecs[ok]
+    wanted, ok = _normalized(requests["embedding"].tolist())
+    ids, ks, wanted = requests["request_id"].to_numpy()[ok], requests["_k"].to_numpy()[ok], wanted[ok]
+    keys, found = rows[key].to_numpy(), []
+    for begin in range(0, len(ids) if len(rows) else 0, 256):
+        exact = vecs @ wanted[begin : begin + 256].T
+        rounded = np.round(exact, SCORE_DECIMALS)
+        for j, k in enumerate(ks[begin : begin + 256]):
+            best = _top_index(rounded[:, j], keys, int(k))
+            found.append((np.full(len(best), ids[begin + j]), best, exact[best, j], rounded[best, j]))
+    ids, best, scores, order = map(np.concatenate, zip(*found)) if found else [np.array([], int)] * 4
+    out = rows[carry].iloc[best].reset_index(drop=True)
+    out.insert(0, "request_id", ids)
+    return out.assign(search_score=scores, _order=order)
+
+
+def _search_cells(rows: DataFrame, requests: DataFrame, key: str, carry: list[str]) -> DataFrame:
+    """Candidates of every request from the rows with the same ``_cell`` and vector length."""
+    width = F.size("embedding").alias("_width")
+    schema = _result_schema(rows, carry)
+    by_cell = requests.select("_cell", width, "request_id", "embedding", "_k").groupBy("_cell", "_width")
+    cells = rows.select("_cell", width, *carry, "embedding").groupBy("_cell", "_width")
+    return by_cell.cogroup(cells).applyInPandas(lambda wanted, held: _best_of_cell(wanted, held, key, carry), schema)
+
+
+def _asked(requests: DataFrame, k: int | None) -> DataFrame:
+    """``request_id, embedding, _k`` of the requests that can have results."""
+    wanted = F.lit(k) if k is not None else F.col("num_results")
+    return requests.select("request_id", "embedding", wanted.cast("int").alias("_k")).where("_k > 0 AND embedding IS NOT NULL")
 
 
 def _merge(candidates: DataFrame, key: str, k_of_request: DataFrame | None, k: int | None,
@@ -179,38 +150,28 @@ def _result_schema(index: DataFrame, carry: list[str]) -> T.StructType:
 
 
 def similarity_search(index: DataFrame, requests: DataFrame, k: int | None = None, key: str = "ticket_id",
-                      carry: list[str] | None = None, max_queries: int = MAX_QUERIES_PER_PASS) -> DataFrame:
+                      carry: list[str] | None = None) -> DataFrame:
     """Exact cosine top-k per request: ``request_id, rank, <key>, search_score[, carry...]``.
 
     ``k`` fixes the number of results; by default each request's ``num_results`` is used.
-    Zero vectors (index or query) never score. ``carry`` names index columns returned with
-    each hit, so hits keep their own index row even when a key repeats.
+    Zero vectors (index or query) never score, and a request only meets vectors of its own length.
+    ``carry`` names index columns returned with each hit, so hits keep their own index row even
+    when a key repeats.
     """
     carry = [key] + [c for c in (carry or []) if c != key]
-    spark = index.sparkSession
-    source = index.select(*carry, "embedding")
-    schema = _result_schema(index, carry)
-    parts = []
-    for chunk in _query_chunks(requests, k, max_queries):
-        ids, vecs, ks = _prepare(chunk)
-        queries = spark.sparkContext.broadcast((ids, vecs, ks, [None] * len(ids)))
-        kernel = _search_partition_broadcast(queries, key, carry, None)
-        parts.append(source.mapInPandas(kernel, schema))
-    if not parts:
-        return spark.createDataFrame([], schema).withColumn("rank", F.lit(1)).select("request_id", "rank", *carry, "search_score")
-    candidates = parts[0]
-    for part in parts[1:]:
-        candidates = candidates.unionByName(part)
+    rows, asked = index.select(*carry, "embedding").where("embedding IS NOT NULL"), _asked(requests, k)
+    parts = [max(1, -(-df.count() // most)) for df, most in ((rows, ROWS_PER_CELL), (asked, REQUESTS_PER_CELL))]
+    mine = lambda df, n: F.pmod(F.xxhash64(*df.columns), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # The cells form a grid: a row of the index stands in one line of it, a request in one column.
+    placed = rows.withColumn("_line", mine(rows, parts[0])).withColumn("_column", every(parts[1]))
+    spread = asked.withColumn("_column", mine(asked, parts[1])).withColumn("_line", every(parts[0]))
+    cell = (F.col("_line") * parts[1] + F.col("_column")).cast("long")
+    candidates = _search_cells(placed.withColumn("_cell", cell), spread.withColumn("_cell", cell), key, carry)
     k_of_request = None if k is not None else requests.select("request_id", F.col("num_results").alias("_k"))
     return _merge(candidates, key, k_of_request, k, carry[1:]).select("request_id", "rank", *carry, "search_score")
 
 
-def _search_partition_broadcast(queries_bc, key, carry, cluster_col):
-    def run(batches):
-        yield from _search_partition(queries_bc.value, key, carry, cluster_col)(batches)
-    return run
-
-
 def hybrid_search(index: DataFrame, requests: DataFrame, structured: DataFrame, k: int = 20,
                   levels=("alta", "critica")) -> DataFrame:
     """Top ``k`` similar tickets, then only those at the given urgency levels (rank kept)."""
@@ -242,58 +203,90 @@ def similar_tickets(index: DataFrame, requests: DataFrame, structured: DataFrame
 
 
 def cluster_index(index: DataFrame, lists: int | None = None, seed: int = 42, max_iter: int = 10):
-    """Cluster the non-zero index vectors with k-means (cosine); returns (clustered index, centroids, sizes)."""
+    """Cluster the non-zero index vectors with k-means (cosine); returns (clustered index, centroids, sizes).
+
+    The number of clusters grows with the square root of the index. Only vectors of the commonest length
+    are clustered; the others have a negative cluster, made of their length.
+    """
     valid = index.filter(F.aggregate("embedding", F.lit(0.0), lambda acc, x: acc + x * x) > 0)
-    n = valid.count()
-    lists = lists or max(1, min(4096, int(math.sqrt(max(n, 1)))))
-    vectors = valid.withColumn("_features", array_to_vector("embedding"))
+    widths = {r[0]: r[1] for r in valid.groupBy(F.size("embedding")).count().collect()}
+    width, n = max(widths.items(), key=lambda w: w[::-1], default=(0, 0))
+    lists = lists or max(2, int(math.sqrt(n)))
+    main, rest = valid.where(F.size("embedding") == width), valid.where(F.size("embedding") != width)
+    if not n:
+        return valid.withColumn("_cluster", F.lit(-1)), np.zeros((0, 0)), {}
+    vectors = main.withColumn("_features", array_to_vector("embedding"))
+    share = min(1.0, TRAINING_ROWS_PER_CLUSTER * lists / n)
     model = KMeans(k=lists, seed=seed, maxIter=max_iter, distanceMeasure="cosine",
-                   featuresCol="_features", predictionCol="_cluster").fit(vectors)
+                   featuresCol="_features", predictionCol="_cluster").fit(vectors if share == 1 else vectors.sample(share, seed))
     centroids = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     norms = np.linalg.norm(centroids, axis=1)
     centroids[norms > 0] /= norms[norms > 0][:, None]
-    clustered = model.transform(vectors).drop("_features")
+    clustered = model.transform(vectors).drop("_features").unionByName(rest.withColumn("_cluster", -F.size("embedding")))
     sizes = dict(tuple(r) for r in clustered.groupBy("_cluster").count().collect())
     clustered = clustered.repartitionByRange("_cluster").sortWithinPartitions("_cluster")
     return clustered, centroids, sizes
 
 
+def _nearest_clusters(batches: Iterator[pd.DataFrame], centroids: np.ndarray, sizes: np.ndarray, coverage: float, share: float) -> Iterator[pd.DataFrame]:
+    """Add to each request the clusters that it visits (``_visits``)."""
+    least = max(1, math.ceil(share * len(centroids)))
+    for batch in batches:
+        visits = []
+        for vector, k in zip(batch["embedding"], batch["_k"]):
+            if len(vector) != centroids.shape[1]:
+                visits.append([-len(vector)])
+                continue
+            order = np.argsort(-(centroids @ np.asarray(vector, np.float64)), kind="stable")
+            enough = int(np.searchsorted(np.cumsum(sizes[order]), coverage * k)) + 1
+            visits.append(order[: max(least, enough)].tolist())
+        yield batch.assign(_visits=visits)
+
+
 def approx_similarity_search(index: DataFrame, requests: DataFrame, k: int | None = None, key: str = "ticket_id",
-                             coverage: float = 30.0, min_probe_share: float = 0.4,
-                             max_queries: int = MAX_QUERIES_PER_PASS, clustered=None) -> DataFrame:
-    """Approximate cosine top-k with an inverted-file filter.
+                             coverage: float = 30.0, min_probe_share: float = 0.4, clustered=None) -> DataFrame:
+    """Approximate cosine top-k over a clustered index.
 
-    Each query probes its nearest clusters until they hold ``coverage`` times ``k`` rows and
-    at least ``min_probe_share`` of the clusters; only those rows are scored, exactly.
+    Each request visits its nearest clusters until they hold ``coverage`` times ``k`` rows and are
+    at least ``min_probe_share`` of all; only their rows are scored, exactly. A cluster far above the
+    usual size is cut into several cells.
     """
-    spark = index.sparkSession
-    clustered, centroids, sizes = clustered or cluster_index(index)
-    size_of = np.array([sizes.get(c, 0) for c in range(len(centroids))], dtype=np.int64)
-    min_probe = max(1, int(math.ceil(min_probe_share * len(centroids))))
-    carry = [key]
-    source = clustered.select(key, "embedding", "_cluster")
-    schema = _result_schema(index, carry)
-    parts = []
-    for chunk in _query_chunks(requests, k, max_queries):
-        ids, vecs, ks = _prepare(chunk)
-        probes = []
-        sims = vecs @ centroids.T if len(centroids) else np.zeros((len(ids), 0))
-        for j in range(len(ids)):
-            order = np.argsort(-sims[j], kind="stable")
-            covered = np.cumsum(size_of[order])
-            need = int(np.searchsorted(covered, coverage * max(int(ks[j]), 1))) + 1
-            probes.append(order[: max(min_probe, need)])
-        queries = spark.sparkContext.broadcast((ids, vecs, ks, probes))
-        parts.append(source.mapInPandas(_search_partition_broadcast(queries, key, carry, "_cluster"), schema))
-    if not parts:
-        return spark.createDataFrame([], schema).withColumn("rank", F.lit(1)).select("request_id", "rank", key, "search_score")
-    candidates = parts[0]
-    for part in parts[1:]:
-        candidates = candidates.unionByName(part)
+    rows, centroids, sizes = clustered or cluster_index(index)
+    asked = _asked(requests, k)
+    counts = np.array([sizes.get(c, 0) for c in range(len(centroids))], dtype=np.int64)
+    visit = partial(_nearest_clusters, centroids=centroids, sizes=counts, coverage=coverage, share=min_probe_share)
+    visits = asked.mapInPandas(visit, T.StructType(asked.schema.fields + [T.StructField("_visits", T.ArrayType(T.LongType()))]))
+    usual = max(ROWS_PER_CELL, 4 * sum(sizes.values()) // max(1, len(sizes)))
+    large = [F.lit(x) for c, n in sizes.items() if n > usual for x in (int(c), -(-n // usual))]
+    parts = F.coalesce(F.try_element_at(F.create_map(*large), F.col("_cluster").cast("int")), F.lit(1)) if large else F.lit(1)
+    cell = lambda part: F.struct(F.col("_cluster").cast("long").alias("cluster"), part.cast("long").alias("part"))
+    placed = rows.select(key, "embedding", "_cluster").withColumn("_cell", cell(F.pmod(F.xxhash64(key, "embedding"), parts)))
+    spread = visits.withColumn("_cluster", F.explode("_visits")).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("_cell", cell(F.col("_part")))
+    candidates = _search_cells(placed, spread, key, [key])
     k_of_request = None if k is not None else requests.select("request_id", F.col("num_results").alias("_k"))
     return _merge(candidates, key, k_of_request, k).select("request_id", "rank", key, "search_score")
 
 
+def resolved_precedents(index: DataFrame, actions: DataFrame, k: int = 5, **limits) -> DataFrame:
+    """For every open ticket, the ``k`` most similar resolved ones with the reply that closed them.
+
+    A ticket is resolved if the status of its last action (latest ``acted_at``, then highest
+    ``action_id``) is ``resolvido``. The resolved tickets are clustered, and open ones visit the nearest
+    clusters (see :func:`approx_similarity_search`, which takes ``limits``); both sides are shuffled.
+    """
+    last = actions.groupBy("ticket_id").agg(F.max(F.struct("acted_at", "action_id", "status", "response_text")).alias("last"))
+    vectors = index.groupBy("ticket_id").agg(F.max("embedding").alias("embedding"))  # rows of one ticket share their vector
+    known = vectors.join(last, "ticket_id", "left")
+    is_resolved = F.coalesce(F.col("last.status") == "resolvido", F.lit(False))
+    resolved = known.where(is_resolved).select("ticket_id", "embedding")
+    asked = known.where(~is_resolved).select(F.col("ticket_id").alias("request_id"), "embedding")
+    found = approx_similarity_search(resolved, asked, k=k, **limits).withColumnRenamed("ticket_id", "similar_ticket_id")
+    replies = last.select(F.col("ticket_id").alias("similar_ticket_id"), F.col("last.response_text").alias("response_text"))
+    return found.join(replies, "similar_ticket_id").select(
+        F.col("request_id").alias("ticket_id"), "rank", "similar_ticket_id", "search_score", "response_text"
+    )
+
+
 def index_fingerprint(index: DataFrame, key: str = "ticket_id") -> str:
     """A content fingerprint of the index (row count and an order-independent hash sum), in one pass."""
     row_hash = F.xxhash64(*[F.col(c) for c in index.columns])

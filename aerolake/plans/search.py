@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.operators import search
 from aerolake.operators import text_search as by_words
 from aerolake.plans.context import Lake
-from aerolake.session import job_dir
+from aerolake.session import job_dir, lasting_dir
 from aerolake.sources import storage
 
 
@@ -43,7 +43,7 @@ def similar_tickets(spark: SparkSession, root: str) -> DataFrame:
 def clustered_index(spark: SparkSession, root: str):
     """The clustered ticket index, built with k-means once per index content and then reused."""
     index = _index(Lake(spark, root))
-    path = job_dir(spark, root, "ivf_index", search.index_fingerprint(index))
+    path = lasting_dir(spark, root, "ticket_clusters", search.index_fingerprint(index))
     if not storage.path_exists(spark, f"{path}/centroids/_SUCCESS"):
         if storage.path_exists(spark, path):
             path = f"{path}-{uuid.uuid4().hex[:8]}"  # an earlier build stopped midway; never reuse it
@@ -63,3 +63,10 @@ def text_search(spark: SparkSession, root: str) -> DataFrame:
     folder = job_dir(spark, root, "text_index", uuid.uuid4().hex[:12])
     by_words.write_text_index(lake.raw.support_tickets, folder)
     return by_words.text_search(folder, lake.raw.search_requests)
+
+
+def resolved_precedents(spark: SparkSession, root: str) -> DataFrame:
+    """The five most similar resolved tickets of every open one, with the reply that closed them."""
+    lake = Lake(spark, root)
+    index = lake.materialized("ticket_index", _index(lake).select("ticket_id", "embedding"))
+    return search.resolved_precedents(index, lake.raw.ticket_actions)

@@ -125,3 +125,40 @@ def test_clustered_index_is_reused_for_the_same_content(spark, data_dir):
     _, (rows_b, centroids_b, sizes_b) = jobs.clustered_index(spark, root)
     assert np.allclose(centroids_a, centroids_b) and sizes_a == sizes_b
     assert rows_a.inputFiles() == rows_b.inputFiles()
+
+
+def test_requests_of_every_vector_length_are_answered(spark, monkeypatch):
+    monkeypatch.setattr(search, "ROWS_PER_CELL", 2)  # several cells, also for few rows
+    monkeypatch.setattr(search, "REQUESTS_PER_CELL", 2)
+    index = _index(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0, 5.0]), (3, [1.0, 1.0]), (4, [0.0, 1.0]), (5, [3.0, 1.0, 0.0]), (6, [0.0, 0.0])])
+    requests = _requests(spark, [(10, [1.0, 0.0], 2), (11, [0.0, 1.0], 1), (12, [0.0, 1.0, 5.0], 9), (13, [1.0], 3), (14, None, 3), (15, [2.0, 0.0], 1)])
+    want = [(10, 1, 1), (10, 2, 3), (11, 1, 4), (12, 1, 2), (12, 2, 5), (15, 1, 1)]
+    for found in (search.similarity_search(index, requests), search.approx_similarity_search(index, requests, min_probe_share=1.0)):
+        assert sorted((r["request_id"], r["rank"], r["ticket_id"]) for r in found.collect()) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_precedents_against_all_resolved_tickets(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    con = duck(root)
+    statuses = dict(con.execute("SELECT ticket_id, arg_max(status, (acted_at, action_id)) FROM ticket_actions GROUP BY 1").fetchall())
+    last = {k: (s, t) for k, s, t in con.execute("SELECT ticket_id, last.status, last.response_text FROM (SELECT ticket_id, max({'at': acted_at, 'id': action_id, 'status': status, 'response_text': response_text}) AS last FROM ticket_actions GROUP BY 1)").fetchall()}
+    assert len(statuses) == len(last)
+    vectors = {r["ticket_id"]: np.array(r["embedding"], float) for r in jobs.build_ticket_index(spark, root).collect()}
+    vectors = {k: v / np.linalg.norm(v) for k, v in vectors.items() if np.linalg.norm(v) > 0}
+    resolved = sorted(k for k in vectors if last.get(k, (None,))[0] == "resolvido")
+    matrix = np.stack([vectors[k] for k in resolved])
+    got = {}
+    for r in jobs.resolved_precedents(spark, root).collect():
+        got.setdefault(r["ticket_id"], []).append(r)
+    assert set(got) == set(vectors) - set(resolved)
+    shares = []
+    for ticket, rows in got.items():
+        scores = matrix @ vectors[ticket]
+        best = {resolved[i] for i in np.lexsort((resolved, -np.round(scores, 12)))[:5]}
+        assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4, 5] and len({r["similar_ticket_id"] for r in rows}) == 5
+        for r in rows:
+            assert r["search_score"] == pytest.approx(scores[resolved.index(r["similar_ticket_id"])], abs=1e-6)
+            assert r["response_text"] == last[r["similar_ticket_id"]][1]
+        shares.append(len(best & {r["similar_ticket_id"] for r in rows}) / 5)
+    assert np.mean(shares) >= 0.9
