@@ -207,10 +207,10 @@ def extract_invoices(files: DataFrame) -> DataFrame:
 CLAIM_ID_PATTERN = r"claim_([^.]+)\.jpg\z"
 
 
-def claim_ids(files: DataFrame) -> DataFrame:
+def claim_ids(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Baggage claim photos (``/claims/``) with the claim slug taken from the file name ('' if none)."""
     claims = files.filter(F.col("path").contains("/claims/"))
-    return claims.select("path", F.regexp_extract("path", CLAIM_ID_PATTERN, 1).alias("claim_id"), "length")
+    return claims.select("path", F.regexp_extract("path", CLAIM_ID_PATTERN, 1).alias("claim_id"), "length", *keep)
 
 
 def claims_by_severity(claims: DataFrame, replies: DataFrame) -> DataFrame:

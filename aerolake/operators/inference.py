@@ -94,20 +94,33 @@ def batch_infer(df: DataFrame, prompt: Column, model: ModelFactory, files: str |
 
 
 # ---- prompts ----------------------------------------------------------------------------------
-TICKET_PROMPT = (
-    "Analise a mensagem de atendimento de uma companhia aérea e responda só com um objeto JSON com as chaves "
-    "intent, urgencia (baixa|media|alta|critica), sentimento (positivo|neutro|negativo), destino, orcamento_brl, "
-    "resumo_pt, tipo_viagem, datas_mencionadas (lista) e tamanho_grupo. Mensagem: "
-)
-FEEDBACK_PROMPT = (
-    "Classifique o comentário do passageiro e responda só com um objeto JSON com as chaves sentimento "
-    "(positivo|neutro|negativo), categoria (atraso|bagagem|atendimento|aeronave|preco|outro) e severidade (1 a 5). "
-    "Comentário: "
-)
-CLAIM_PROMPT = (
-    "Avalie a foto da bagagem e responda só com um objeto JSON com as chaves tipo_dano, severidade (1 a 5), "
-    "objetos_visiveis (lista), descricao_pt e requer_reembolso (booleano). Arquivo: "
-)
+_TEXT, _NUMBER = {"type": ["string", "null"]}, {"type": ["number", "null"]}
+_FLAG, _TEXTS = {"type": "boolean"}, {"type": "array", "items": {"type": "string"}}
+
+
+def _count(low: int, high: int | None = None) -> dict:
+    return {"type": ["integer", "null"], "minimum": low} | ({} if high is None else {"maximum": high})
+
+
+#: The fields of each kind of answer, declared as in JSON Schema.
+ANSWER_FIELDS: dict[str, dict[str, dict]] = {
+    "tickets": {
+        "intent": _TEXT, "urgencia": {"enum": ["baixa", "media", "alta", "critica"]}, "sentimento": {"enum": ["positivo", "neutro", "negativo"]},
+        "destino": _TEXT, "orcamento_brl": _NUMBER, "resumo_pt": _TEXT, "tipo_viagem": _TEXT, "datas_mencionadas": _TEXTS, "tamanho_grupo": _count(1),
+    },
+    "feedback": {
+        "sentimento": {"enum": ["positivo", "neutro", "negativo"]},
+        "categoria": {"enum": ["atraso", "bagagem", "atendimento", "aeronave", "preco", "outro"]}, "severidade": _count(1, 5),
+    },
+    "claims": {"tipo_dano": _TEXT, "severidade": _count(1, 5), "objetos_visiveis": _TEXTS, "descricao_pt": _TEXT, "requer_reembolso": _FLAG},
+}
+
+
+def prompt_for(task: str, value: Column) -> Column:
+    """The prompt for one input of a task: the schema of its answer, then the input; NULL for NULL."""
+    fields = ANSWER_FIELDS[task]
+    schema = {"type": "object", "properties": fields, "required": list(fields), "additionalProperties": False}
+    return F.concat(F.lit(f"schema: {json.dumps(schema)}\ninput: "), value)
 
 
 # ---- keyword rule baselines (Spark expressions) ----------------------------------------------
@@ -215,8 +228,7 @@ def structure_tickets(tickets: DataFrame, model: ModelFactory | None = None) ->
             "error": F.when(F.col("mensagem").isNull(), F.lit("no input")),
         })
     else:
-        prompt = F.when(F.col("mensagem").isNotNull(), F.concat(F.lit(TICKET_PROMPT), F.col("mensagem")))
-        labelled = batch_infer(distinct, prompt, model)
+        labelled = batch_infer(distinct, prompt_for("tickets", F.col("mensagem")), model)
     return _read_ticket_analysis(labelled)
 
 
@@ -227,7 +239,7 @@ def classify_feedback(bookings: DataFrame, model: ModelFactory | None = None) ->
     if model is None:
         labelled = rows.withColumns({"analise": feedback_rules_analysis(F.col("feedback_text")), "error": F.lit(None).cast("string")})
     else:
-        labelled = batch_infer(rows, F.concat(F.lit(FEEDBACK_PROMPT), F.col("feedback_text")), model)
+        labelled = batch_infer(rows, prompt_for("feedback", F.col("feedback_text")), model)
     labelled = with_parsed_object(labelled, "analise")
     v = F.col("_v")
     return labelled.select(
@@ -240,35 +252,15 @@ def classify_feedback(bookings: DataFrame, model: ModelFactory | None = None) ->
 
 
 # ---- offline baseline models (Python, run inside tasks) ---------------------------------------
-# Damage words that may appear in claim file names, and the damage type each one indicates.
-CLAIM_DAMAGE_WORDS = {
-    "furo": "furo", "rasgo": "rasgo", "arranhao": "arranhao", "amassado": "amassado",
-    "costura": "costura_rompida", "alca": "alca_quebrada", "roda": "roda_quebrada",
-    "fecho": "fecho_quebrado", "ziper": "fecho_quebrado", "trinco": "fecho_quebrado",
-    "tampa": "casco_rachado", "lona": "rasgo", "valise": "amassado",
-}
-
-
-def claim_photo_baseline() -> Callable[[list], list]:
-    """A stand-in for a vision model: checks the bytes are a JPEG image and reads the damage
-    words the passenger put in the file name. It does not look at the picture."""
+def photo_facts() -> Callable[[list], list]:
+    """Stands in where there is no vision model: tells what the bytes show, and that nobody looked at the picture."""
 
     def answer(items: list) -> list:
         out = []
-        for prompt, content in items:
+        for _, content in items:
             if not content or content[:3] != b"\xff\xd8\xff":
                 raise ValueError("not a JPEG image")
-            name = prompt.rsplit("/", 1)[-1].lower()
-            words = [w for w in name.rsplit(".", 1)[0].split("_") if w in CLAIM_DAMAGE_WORDS]
-            kinds = [CLAIM_DAMAGE_WORDS[w] for w in words]
-            severity = min(5, 1 + len(kinds))
-            out.append(json.dumps({
-                "tipo_dano": kinds[0] if kinds else "sem_dano_aparente",
-                "severidade": severity,
-                "objetos_visiveis": ["mala"] + sorted(set(words)),
-                "descricao_pt": ("Danos aparentes: " + ", ".join(kinds) + ".") if kinds else "Sem dano aparente.",
-                "requer_reembolso": severity >= 4,
-            }, ensure_ascii=False))
+            out.append(json.dumps({"avaliado": False, "formato": "jpeg", "bytes": len(content), "completo": content.rstrip(b"\0").endswith(b"\xff\xd9")}))
         return out
 
     return answer
@@ -293,8 +285,11 @@ def keyword_tagger(keywords: dict[str, str]) -> ModelFactory:
     return factory
 
 
-def assess_claims(files: DataFrame, model: ModelFactory = claim_photo_baseline) -> DataFrame:
-    """Per claim photo: path, claim id, the model's JSON assessment and any error."""
-    claims = claim_ids(files.select("path", "length")).join(files.select("path", "content"), "path")
-    assessed = batch_infer(claims, F.concat(F.lit(CLAIM_PROMPT), F.col("path")), model, files="content")
+def assess_claims(files: DataFrame, model: ModelFactory = photo_facts) -> DataFrame:
+    """Per claim photo: path, claim id, the model's JSON assessment and any error.
+
+    Without a vision model the answer holds facts about the file only (``avaliado`` is false).
+    """
+    claims = claim_ids(files, keep=("content",))
+    assessed = batch_infer(claims, prompt_for("claims", F.col("path")), model, files="content")
     return assessed.select("path", "claim_id", "analise", "error")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import inference
 from aerolake.plans.context import Lake
+from aerolake.session import job_dir
+from aerolake.sources.storage import overwrite_table
 from aerolake.sources.tables import read_table
 
 # Labelled keywords of the stand-in text model used by the generic batch job.
@@ -41,5 +43,7 @@ def classify_feedback_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assess_claims(spark: SparkSession, root: str) -> DataFrame:
-    """Assess every claim photo with the offline baseline model; non-images come back as errors."""
-    return inference.assess_claims(read_table(spark, root, "landed_files"))
+    """Store an assessment of every claim photo; without a vision model, only facts about the files."""
+    path = job_dir(spark, root, "claim_assessments")
+    overwrite_table(inference.assess_claims(read_table(spark, root, "landed_files")), path)
+    return spark.read.parquet(path)

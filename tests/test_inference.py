@@ -67,6 +67,14 @@ def test_claim_assessment_rejects_non_images(spark):
         ("l/claims/claim_2_rasgo.jpg", 4, b"GIF8"),
     ], "path string, length long, content binary")
     out = {r["claim_id"]: r for r in inference.assess_claims(files).collect()}
-    assessed = json.loads(out["1_furo_alca"]["analise"])
-    assert assessed["tipo_dano"] == "furo" and assessed["severidade"] == 3
+    facts = json.loads(out["1_furo_alca"]["analise"])
+    assert facts == {"avaliado": False, "formato": "jpeg", "bytes": 4, "completo": False}  # nothing is read from the name
     assert out["2_rasgo"]["analise"] is None and "JPEG" in out["2_rasgo"]["error"]
+
+
+def test_prompts_hold_the_schema_of_the_answer(spark):
+    rows = spark.createDataFrame([("Mala rasgada",), (None,)], "t string")
+    first, second = [r[0] for r in rows.select(inference.prompt_for("feedback", F.col("t"))).collect()]
+    schema, text = first.removeprefix("schema: ").split("\ninput: ")
+    assert (text, second) == ("Mala rasgada", None)
+    assert json.loads(schema)["required"] == ["sentimento", "categoria", "severidade"]
