@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from aerolake.operators import search
@@ -108,6 +109,13 @@ def test_index_sync_embeds_only_new_or_changed_text(spark, scratch_dir):
     result = incremental.sync_index(spark, second, None, root, embedder=counting)
     assert calls == [2, 2]
     assert (result["inserted"], result["updated"], result["deleted"]) == (1, 1, 0)
+    before = set(incremental.read_index(spark, root).inputFiles())
+    moved = second.withColumn("canal", F.when(F.col("ticket_id") == 3, "other").otherwise(F.col("canal")))
+    result = incremental.sync_index(spark, moved, None, root, embedder=counting)
+    assert calls == [2, 2, 0] and result["updated"] == 1  # another channel, the same text
+    after = set(incremental.read_index(spark, root).inputFiles())
+    assert len(before - after) == 1 and len(before & after) == 2  # the other tickets keep their files
+    second = moved
     unchanged = incremental.sync_index(spark, second, None, root, embedder=counting)
     assert (unchanged["inserted"], unchanged["updated"], unchanged["deleted"], unchanged["version"]) == (0, 0, 0, result["version"])
 
@@ -162,3 +170,19 @@ def test_precedents_against_all_resolved_tickets(spark, data_dir, scale):
             assert r["response_text"] == last[r["similar_ticket_id"]][1]
         shares.append(len(best & {r["similar_ticket_id"] for r in rows}) / 5)
     assert np.mean(shares) >= 0.9
+
+
+def test_index_follows_its_sources(spark, scratch_dir):
+    from aerolake.streaming import incremental
+
+    columns = "ticket_id long, received_at timestamp_ntz, marca string, canal string, customer_id long, mensagem string"
+    tickets = spark.createDataFrame([(i, None, "m", "c", i, f"t{i % 3}") for i in [*range(20), 5]], columns)
+    vectors = spark.createDataFrame([(i, "v1", None, [float(i), 1.0]) for i in range(20)], "ticket_id long, model string, embedded_at timestamp_ntz, embedding array<float>")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    states = [(tickets, vectors), (tickets.where("ticket_id > 4"), vectors), (tickets, vectors.where("ticket_id <> 7")), (tickets.limit(0), vectors), (tickets, vectors)]
+    found = []
+    for current, known in states:
+        result = incremental.sync_index(spark, current, known, f"{scratch_dir}/idx", parts=4)
+        found.append((result["inserted"], result["updated"], result["deleted"]))
+        assert rows(incremental.read_index(spark, f"{scratch_dir}/idx")) == rows(search.build_ticket_index(current, known))
+    assert found == [(20, 0, 0), (0, 0, 5), (5, 0, 1), (0, 0, 19), (20, 0, 0)]
