@@ -29,6 +29,12 @@ def suggest_replies(spark: SparkSession, root: str) -> DataFrame:
     return cx.suggest_replies(feedback_triage(spark, root))
 
 
+def delay_outreach(spark: SparkSession, root: str) -> DataFrame:
+    """Drafted replies to all passengers of flights that were more than half an hour late."""
+    lake = Lake(spark, root)
+    return cx.delay_outreach(lake.silver_flights(), lake.silver_bookings(), lake.silver_customers())
+
+
 def final_actions(lake: Lake) -> DataFrame:
     """The actions table after every save request has been merged, in batch order."""
     merged = writeback.upsert_actions(None, writeback.action_edits(lake.raw.cx_requests))
