@@ -9,7 +9,7 @@ import pytest
 
 from aerolake.functions.landed_text import csv_records
 from aerolake.sources.landed_csv import first_line_end, read_csv_files, split_records
-from aerolake.streaming import incremental
+from aerolake.streaming import incremental, parts
 
 COLUMNS = incremental.EXPORT_COLUMNS
 
@@ -58,13 +58,13 @@ def test_exports_land_once_over_restarts(spark, data_dir, scratch_dir, scale):
         source.where(f"abs(hash(path)) % 2 = {part}").write.mode("append").parquet(f"{scratch_dir}/landing")
         for _ in range(2):  # the second run finds nothing new
             incremental.incremental_csv_ingest(spark, f"{scratch_dir}/landing", *[f"{scratch_dir}/{n}" for n in names], source.schema, piece_bytes=5000)
-    good = incremental.read_batches(spark, f"{scratch_dir}/bronze", ", ".join(f"{c} string" for c in ["path", *COLUMNS])).collect()
-    bad = incremental.read_batches(spark, f"{scratch_dir}/quarantine", "path string, record string").collect()
+    good = parts.read_parts(spark, f"{scratch_dir}/bronze", ", ".join(f"{c} string" for c in ["path", *COLUMNS])).collect()
+    bad = parts.read_parts(spark, f"{scratch_dir}/quarantine", "path string, record string").collect()
     _check([(*r, None) for r in good] + [(r["path"], *[None] * len(COLUMNS), r["record"]) for r in bad], files)
 
 
 def test_a_repeated_batch_adds_nothing(spark, scratch_dir):
     rows = spark.createDataFrame([("a",)], "path string")
     for _ in range(2):
-        incremental._append_once(rows, f"{scratch_dir}/table", 3)
-    assert incremental.read_batches(spark, f"{scratch_dir}/table", "path string").count() == 1
+        parts.append_once(rows, f"{scratch_dir}/table", 3)
+    assert parts.read_parts(spark, f"{scratch_dir}/table", "path string").count() == 1
