@@ -11,21 +11,18 @@ holds, above all those of common words. Only what is left is scored.
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Letters with accents in the Latin blocks, and the letters they are written on.
-_ACCENTED = {chr(c): base[0] for c in range(0xC0, 0x250) if (base := unicodedata.normalize("NFD", chr(c))) != chr(c) and base[0].isascii()}
+from aerolake.functions.names import without_accents
+
 #: Scores are compared at this many decimals, so that equal messages tie whatever the order of sums.
 _DECIMALS = 12
 
 
 def plain_words(text: Column) -> Column:
     """The words of a text, runs of letters and digits, without case and accents."""
-    bare = F.translate(F.regexp_replace(text, r"\p{M}", ""), "".join(_ACCENTED), "".join(_ACCENTED.values()))
-    return F.regexp_extract_all(F.lower(bare), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(without_accents(text)), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
 def _vectors(texts: DataFrame, key: str, rarity: DataFrame, n: int) -> DataFrame:
