@@ -8,22 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.session import shared_dir
-
 #: A word: a run of anything but the space and the five ASCII control characters for white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and go on from there.
-
-    What follows neither recomputes it nor loses it with an executor. Spark removes the files
-    once the result is no longer referenced, if the session cleans checkpoints.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     """The UTF-8 bytes of a string column, without decoding them."""
     return batch.column(name).cast(pa.binary()).to_pylist()

@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.common import WORD, durable
+from aerolake.llm.common import WORD
+from aerolake.session import durable
 
 MAX_REPEATS = 3
 #: Documents of one hash range, about: the one at the cut is searched for a subset that fits.

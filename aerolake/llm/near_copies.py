@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolake.llm.common import column_bytes, durable, pieces, row_key
-from aerolake.llm.components import connected_components
+from aerolake.functions.components import connected_components
+from aerolake.llm.common import column_bytes, pieces, row_key
+from aerolake.session import durable
 
 #: Positional bytes that key a list. Four bytes keep lists short for billions of fingerprints.
 KEY_BYTES = 4

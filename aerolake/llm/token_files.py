@@ -32,8 +32,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 import zstandard
 
-from aerolake.llm.common import durable, pieces
-from aerolake.session import shared_dir
+from aerolake.llm.common import pieces
+from aerolake.session import durable, shared_dir
 
 BLOCK_IDS = 1 << 16
 MAGIC = b"IDPLANE1"
