@@ -16,7 +16,7 @@ Pairs that remain are verified by a banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -104,23 +104,35 @@ def linked(a: str, b: str, edits: int) -> bool:
     return min(len(x), len(y)) >= MIN_WORDS and edit_distance_within(x, y, edits)
 
 
-def segment_keys(text: str | list[str], edits: int, salt: int = 0) -> Iterator[tuple[int, int, int, bool]]:
-    """``(key, begin, end, own)`` of a line's own segments and of the substrings that it looks up.
+@lru_cache(maxsize=20_000)
+def _places(length: int, edits: int) -> list[tuple[str, int, int, bool]]:
+    """Where a text of ``length`` has its own segments and the substrings that it looks up, and what each is for."""
+    found = [(f"{length} {i} ", begin, end, True) for i, (begin, end) in enumerate(_segments(length, edits))]
+    for shorter in range(max(0, length - edits), length + 1):
+        longer = length - shorter
+        for i, (begin, end) in enumerate(_segments(shorter, edits)):
+            first = max(0, begin - i, begin + longer - (edits - i))
+            last = min(length - (end - begin), begin + i, begin + longer + (edits - i))
+            found += [(f"{shorter} {i} ", at, at + end - begin, False) for at in range(first, last + 1) if longer or at != begin]
+    return found
+
+
+def segment_keys(text: str, edits: int, salt: int = 0, by_word: bool = False) -> tuple[list[int], list[int]]:
+    """The keys of a line's own segments and of the substrings that it looks up, and their spans.
 
-    If two texts are at most ``edits`` apart, an own segment of the shorter one (of either, if they
-    are equally long) has the key of an own segment or a looked-up substring of the other.
+    If two texts are at most ``edits`` characters (or words) apart, an own segment of the shorter one (of
+    either, if they are equally long) has the key of an own segment or a looked-up substring of the
+    other. A span holds begin and end in characters, and is negative for own segments.
     """
-    key = lambda length, i, part: xxhash.xxh64_intdigest(f"{length} {i} {part}", salt)
-    for i, (begin, end) in enumerate(_segments(len(text), edits)):
-        yield key(len(text), i, text[begin:end]), begin, end, True
-    for length in range(max(0, len(text) - edits), len(text) + 1):
-        longer = len(text) - length
-        for i, (begin, end) in enumerate(_segments(length, edits)):
-            first = max(0, begin - i, begin + longer - (edits - i))
-            last = min(len(text) - (end - begin), begin + i, begin + longer + (edits - i))
-            for at in range(first, last + 1):
-                if longer or at != begin:
-                    yield key(length, i, text[at : at + end - begin]), at, at + end - begin, False
+    digest = xxhash.xxh64_intdigest
+    if not by_word:
+        places = _places(len(text), edits)
+        keys = [digest(use + text[begin:end], salt) for use, begin, end, _ in places]
+        return keys, [-(begin << 31 | end) - 1 if own else begin << 31 | end for _, begin, end, own in places]
+    at = [0, *accumulate(len(word) + 1 for word in text.split(" "))] if text else [0]
+    places = [(use, at[begin], min(at[end], len(text)), own) for use, begin, end, own in _places(len(at) - 1, edits)]
+    keys = [digest(use + text[begin:end].removesuffix(" "), salt) for use, begin, end, _ in places]
+    return keys, [-(begin << 31 | end) - 1 if own else begin << 31 | end for _, begin, end, own in places]
 
 
 def _lines(text: str | None, least: int = 1) -> Iterator[tuple[int, str, int]]:
@@ -131,10 +143,6 @@ def _lines(text: str | None, least: int = 1) -> Iterator[tuple[int, str, int]]:
             yield number, line, xxhash.xxh64_intdigest(line) - (1 << 63)
 
 
-def _signed(values: list[int]) -> pa.Array:
-    return pa.array(np.array(values, np.uint64).view(np.int64))
-
-
 def _line_rows(docs: DataFrame) -> DataFrame:
     """Every line with text: ``key, number, line``, the last being its digest."""
 
@@ -167,18 +175,15 @@ def _entries(texts: DataFrame, edits: int) -> DataFrame:
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
-            keys, lines, spans, salts = [], [], [], []
-            for line, text, salt in zip(*(batch.column(n).to_pylist() for n in ("line", "text", "salt"))):
-                by_word = salt & 1
-                units = (text.split(" ") if text else []) if by_word else text
-                places = [0, *accumulate(len(word) + 1 for word in units)] if by_word else range(len(text) + 1)
-                for key, begin, end, own in segment_keys(units, edits, salt % (1 << 64)):
-                    begin, end = min(places[begin], len(text)), min(places[end], len(text))
-                    keys.append(key & ~1 | by_word)
-                    lines.append(line)
-                    spans.append(-(begin << 31 | end) - 1 if own else begin << 31 | end)
-                    salts.append(salt)
-            yield pa.RecordBatch.from_arrays([_signed(keys), *(pa.array(x, pa.int64()) for x in (lines, spans, salts))], ["key", "line", "span", "salt"])
+            keys, spans, held = [], [], []
+            for text, salt in zip(batch.column("text").to_pylist(), batch.column("salt").to_pylist()):
+                found, where = segment_keys(text, edits, salt % (1 << 64), bool(salt & 1))
+                keys += found
+                spans += where
+                held.append(len(found))
+            lines, salts = (np.repeat(batch.column(name).to_numpy(), held) for name in ("line", "salt"))
+            keys = np.array(keys, np.uint64).view(np.int64) & ~1 | salts & 1
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (keys, lines, spans, salts)], ["key", "line", "span", "salt"])
 
     return texts.mapInArrow(enter, "key long, line long, span long, salt long")
 
@@ -251,13 +256,15 @@ def line_links(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 
     Lines that are alike may be linked through others instead of directly.
     """
-    by_word = F.size(F.split("text", " ")) >= MIN_WORDS
-    ways = F.when(by_word, F.expr("array(0L, 1L)")).otherwise(F.expr("array(0L)"))
+    words = F.size(F.split("text", " "))
+    # One edit of a character changes, splits or joins words within one segment of words, and leaves the other.
+    by_character = words <= MIN_WORDS if edits == 1 else F.lit(True)
+    ways = F.array_compact(F.array(F.when(by_character, F.lit(0).cast("long")), F.when(words >= MIN_WORDS, F.lit(1).cast("long"))))
     texts = _line_texts(docs).withColumn("salt", F.explode(ways))
     grouped = durable(_grouped(_entries(texts, edits)))
     involved = grouped.select(F.col("a").alias("line")).union(grouped.where("b IS NOT NULL").select("b")).distinct()
     held = durable(texts.join(involved, "line", "left_semi").dropDuplicates(["line", "salt"]))
-    found, rest, held = [], held, held.where("salt = 0")
+    found, rest, held = [], held, held.dropDuplicates(["line"])
     while True:
         found.append(grouped.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
         crowded = grouped.where("b IS NULL").select(F.col("a").alias("line"), "key", "span", "salt")
