@@ -13,6 +13,7 @@ expressions. These are offline baselines: they do not match a language model in
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -24,6 +25,7 @@ from aerolake.functions.model_json import with_parsed_object
 from aerolake.operators.dimensions import is_small
 from aerolake.operators.documents import claim_ids
 from aerolake.operators.enrichment import FEEDBACK_COLUMNS, TICKET_COLUMNS
+from aerolake.sources import storage
 
 ModelFactory = Callable[[], Callable[[list], list]]
 
@@ -61,12 +63,33 @@ def _call_model(model: ModelFactory, with_files: bool, max_batch: int):
     return run
 
 
+def _stored_answers(inputs: DataFrame, call: Callable, store: str, model_name: str) -> DataFrame:
+    """Answers to ``inputs``, from ``store`` where it has them; others are asked for and added to it.
+
+    Every run adds a folder of its own, and only complete ones count. Failures are kept there too, but
+    their inputs are asked again by the next run.
+    """
+    spark, schema = inputs.sparkSession, f"model string, {ANSWER_SCHEMA}"
+    folders = [f"{store}/{name}" for name in storage.list_children(spark, store) if storage.path_exists(spark, f"{store}/{name}/_SUCCESS")]
+    answers = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    answered = answers.where((F.col("model") == model_name) & F.col("response").isNotNull() & F.col("error").isNull())
+    known = answered.drop("model").join(inputs.select("_digest"), "_digest", "left_semi").dropDuplicates(["_digest"])
+    fresh = inputs.join(answered.select("_digest"), "_digest", "left_anti")
+    if fresh.isEmpty():
+        return known
+    path = f"{store}/{uuid.uuid4().hex}"
+    fresh.mapInPandas(call, ANSWER_SCHEMA).select(F.lit(model_name).alias("model"), "*").write.parquet(path)
+    return known.unionByName(spark.read.schema(schema).parquet(path).drop("model"))
+
+
 def batch_infer(df: DataFrame, prompt: Column, model: ModelFactory, files: str | None = None,
-                max_batch: int = 32) -> DataFrame:
+                max_batch: int = 32, store: str | None = None, model_name: str = "") -> DataFrame:
     """Add ``response`` (raw answer), ``analise`` (its JSON object, when valid) and ``error``.
 
     Inputs are deduplicated first, so a text repeated across many rows is sent once; only
-    the distinct inputs pass through Python.
+    the distinct inputs pass through Python. With ``store``, a folder that outlasts the run, the model
+    is called only for inputs that no earlier run has an answer to from a model of this name; a
+    changed model needs a new name.
     """
     digest_parts = [prompt] + ([F.sha2(F.col(files), 256)] if files else [])
     rows = df.withColumns({"_prompt": prompt, "_digest": F.sha2(F.concat_ws("\u0000", *digest_parts), 256)})
@@ -75,7 +98,8 @@ def batch_infer(df: DataFrame, prompt: Column, model: ModelFactory, files: str |
         .select("_digest", "_prompt", *([F.col(files).alias("_bytes")] if files else []))
         .dropDuplicates(["_digest"])
     )
-    answers = inputs.mapInPandas(_call_model(model, files is not None, max_batch), ANSWER_SCHEMA)
+    call = _call_model(model, files is not None, max_batch)
+    answers = _stored_answers(inputs, call, store, model_name) if store else inputs.mapInPandas(call, ANSWER_SCHEMA)
     # Few distinct inputs (a hot text repeated across many rows) are joined back by broadcast,
     # so no shuffle partition receives every copy of the hot digest. Counting the distinct
     # inputs does not call the model.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators import inference
 from aerolake.plans.context import Lake
-from aerolake.session import job_dir
+from aerolake.session import job_dir, lasting_dir
 from aerolake.sources.storage import overwrite_table
 from aerolake.sources.tables import read_table
 
@@ -19,7 +21,10 @@ SUPPORT_KEYWORDS = {
 
 
 def batch_infer(spark: SparkSession, root: str) -> DataFrame:
-    """Run one model over ticket messages and booking feedback, each distinct text called once."""
+    """Run one model over ticket messages and booking feedback, each distinct text called once.
+
+    Answers are stored for later sessions, which call the model for new texts only.
+    """
     lake = Lake(spark, root)
     tickets = lake.raw.support_tickets.select(F.lit("tickets").alias("task"), F.col("ticket_id").alias("subject_id"),
                                                F.col("mensagem").alias("text"))
@@ -27,7 +32,10 @@ def batch_infer(spark: SparkSession, root: str) -> DataFrame:
                                         F.col("feedback_text").alias("text")).filter(F.col("text").isNotNull())
     requests = tickets.unionByName(feedback)
     prompt = F.when(F.col("text").isNotNull(), F.concat(F.lit("Identifique os assuntos do texto: "), F.col("text")))
-    return inference.batch_infer(requests, prompt, inference.keyword_tagger(SUPPORT_KEYWORDS)).select(
+    version = hashlib.sha256(repr(SUPPORT_KEYWORDS).encode()).hexdigest()[:12]
+    answered = inference.batch_infer(requests, prompt, inference.keyword_tagger(SUPPORT_KEYWORDS),
+                                     store=lasting_dir(spark, root, "model_answers"), model_name=f"keywords-{version}")
+    return answered.select(
         "task", "subject_id", "text", "response", "analise", "error"
     )
 

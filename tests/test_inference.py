@@ -40,6 +40,26 @@ def test_batch_infer_reports_failures_per_row(spark):
     assert out[6]["error"] == "no input"
 
 
+def test_stored_answers_save_later_calls(spark, scratch_dir):
+    """The model tells in each answer which run it was asked by, and fails for one text in the first."""
+    def run(number, texts, name="m1"):
+        def model():
+            def answer(prompts):
+                if number == 1 and "later" in prompts:
+                    raise ValueError("not now")
+                return [f'{{"run": {number}}}' for _ in prompts]
+            return answer
+        rows = spark.createDataFrame([(t,) for t in texts], "t string")
+        out = inference.batch_infer(rows, F.col("t"), model, store=f"{scratch_dir}/answers", model_name=name).collect()
+        assert len(out) == len(texts)
+        return {r["t"]: r["analise"] and int(r["analise"][-2]) for r in out}
+
+    assert run(1, ["a", "a", "b", "later", None]) == {"a": 1, "b": 1, "later": None, None: None}
+    assert run(2, ["a", "c", "c", "later"]) == {"a": 1, "c": 2, "later": 2}
+    assert run(3, ["a", "b", "c", "later"]) == {"a": 1, "b": 1, "c": 2, "later": 2}
+    assert run(4, ["a"], "m2") == {"a": 4}
+
+
 def test_rule_baselines_produce_valid_fields(spark):
     # Made-up tickets and feedback for the test.
     tickets = spark.createDataFrame([
