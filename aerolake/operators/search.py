@@ -1,35 +1,45 @@
 """Similarity search over the support-ticket vector index.
 
-Search is a two-phase top-k in cells. A cell brings a bounded number of index rows together with the
-requests that look at them, in one Arrow-batched task (NumPy matrix products in double precision) that
-keeps the best ``k`` rows of each request; a window per request then merges the results of its cells.
-Requests and index rows are spread over the cells by shuffles, so neither side has to fit on one
-machine, and no (request, row) pair is ever materialized as a row. Only vectors of one length share a cell.
-
-Exact search cuts the index into cells by hash, and every request visits all of them. Approximate
-search clusters the index with Spark ML k-means; a cell is a cluster, and a request visits the nearest
-ones (enough of them to hold several times ``k`` rows).
+Search is a two-phase top-k in cells. The cells form a grid: each line holds some rows of the index, each
+column some requests. One Arrow-batched task per cell keeps the best ``k`` rows of each of its requests; a
+window per request then merges the results of its cells. Both sides are spread by shuffles, so neither has
+to fit on one machine, and no (request, row) pair is ever materialized as a row. The number of cells follows
+the work and the cores, not the size of the tables, so what is copied between cells grows with the input.
+Only vectors of one length share a cell.
+
+A task compares its vectors by matrix products in single precision. Rows that these can't rule out, by the
+bound of their rounding error, are scored in double precision: the result is that of a full comparison.
+
+Exact search compares a request with every row. Approximate search clusters the index with Spark ML k-means,
+and a request meets the rows of the nearest clusters only (enough of them to hold several times ``k`` rows).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from aerolake.functions.columns import URGENCY_RANKS, ordinal_rank
 from aerolake.operators.enrichment import TICKET_COLUMNS
 
-#: Index rows and requests that meet in one task, at most on average; 20,000 vectors of 1,024 doubles are 160 MiB.
-ROWS_PER_CELL, REQUESTS_PER_CELL = 20_000, 5_000
+#: Index rows, numbers in their vectors, requests and results of one cell, at most on average: what a task holds.
+ROWS_PER_CELL, VALUES_PER_CELL, REQUESTS_PER_CELL, RESULTS_PER_CELL = 1_000_000, 32_000_000, 500_000, 4_000_000
+#: Pairs of a request and a row that are worth a task of their own.
+PAIRS_PER_CELL = 100_000_000
+#: Rows, and pairs, that one matrix product compares.
+ROWS_AT_ONCE, PAIRS_AT_ONCE = 4_096, 1 << 20
 #: Index vectors per cluster that k-means learns from; all rows are then assigned.
 TRAINING_ROWS_PER_CLUSTER = 100
 #: Scores are compared at this many decimals, so equal vectors tie exactly and ties go by key.
@@ -69,63 +79,131 @@ def build_index(df: DataFrame, key: str, embedder) -> DataFrame:
     return embedder(df.filter(F.col(key).isNotNull()))
 
 
-def _normalized(rows, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors (float64) of dimension ``width`` and a mask of the usable ones.
-
-    A row of another length, a NULL row or a zero vector is not usable and never scores.
-    Without ``width`` the most common length among the rows is used (for the query batch).
+def _vectors(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one length as a matrix, and their norms. A norm of zero or none marks one that never scores."""
+    values = pa.concat_arrays([c.flatten() for c in column.chunks if len(c)]).to_numpy(zero_copy_only=False)
+    values = values.reshape(len(column), len(values) // len(column))
+    norms = np.sqrt(np.einsum("ij,ij->i", values, values, dtype=np.float64))
+    if values.dtype != np.float32:
+        with np.errstate(invalid="ignore", divide="ignore"):
+            values, norms = values / norms[:, None], np.where(np.isfinite(norms) & (norms > 0), 1.0, 0.0)
+    return values, norms
+
+
+def _spare_copies(values: np.ndarray, place: np.ndarray, most: int) -> np.ndarray:
+    """Which rows have at least ``most`` equal ones before them, by place: they are never among the best."""
+    words = np.ascontiguousarray(values).view(np.uint32)
+    digest = np.zeros(len(values), np.uint64)
+    for column in words.T:
+        digest = (digest ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        digest ^= digest >> np.uint64(32)
+    order = np.lexsort((place, digest))
+    begins = np.flatnonzero(np.diff(digest[order], prepend=~digest[order[:1]]))
+    first = np.repeat(begins, np.diff(begins, append=len(order)))
+    late = np.flatnonzero(np.arange(len(order)) - first >= most)
+    spare = np.zeros(len(values), bool)
+    spare[order[late]] = (words[order[late]] == words[order[first[late]]]).all(axis=1)
+    return spare
+
+
+def _meetings(clusters: np.ndarray, visits: list[bytes]) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Ranges of rows, which are sorted by cluster, and the requests that look at them."""
+    bits = np.frombuffer(b"".join(visits), np.uint8).reshape(len(visits), -1 if visits[0] else 0).T.copy()
+    begins = np.flatnonzero(np.diff(clusters, prepend=clusters[0] - 1))
+    for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(clusters)]):
+        cluster = int(clusters[begin])
+        askers = np.flatnonzero(bits[cluster >> 3] & (1 << (cluster & 7))) if len(bits) else np.arange(len(visits))
+        for start in range(begin, end, ROWS_AT_ONCE):
+            yield askers, start, min(end, start + ROWS_AT_ONCE)
+
+
+def _best_pairs(asked: tuple, held: tuple, ks: np.ndarray, place: np.ndarray, meetings: Iterator[tuple]) -> tuple[np.ndarray, ...]:
+    """The best ``ks`` rows of each request, ties by place: request, row, score."""
+    (wanted, sizes), (values, norms) = asked, held
+    unit = lambda v, n: np.divide(v, n[:, None], out=np.empty(v.shape, np.float32), casting="same_kind")
+    left, right = unit(wanted, sizes), unit(values, norms)
+    slack = (values.shape[1] + 8) * 2.0**-22  # above twice the error of a product in single precision
+    least = np.full(len(ks), -np.inf, np.float32)  # what a further row of a request must reach
+    found, new, kept = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0, 0
+
+    def best() -> tuple[np.ndarray, ...]:
+        who, row, score = map(np.concatenate, zip(*found))
+        order = np.lexsort((place[row], -np.round(score, SCORE_DECIMALS), who))
+        who, row, score = who[order], row[order], score[order]
+        nth = np.arange(len(who)) - np.searchsorted(who, np.arange(len(ks)))[who]
+        last = nth == ks[who] - 1
+        least[who[last]] = np.maximum(least[who[last]], score[last] - slack)
+        return tuple(x[nth < ks[who]] for x in (who, row, score))
+
+    for askers, begin, end in meetings:
+        step = max(1, PAIRS_AT_ONCE // (end - begin))
+        for some in (askers[i : i + step] for i in range(0, len(askers), step)):
+            scores = left[some] @ right[begin:end].T
+            fresh = np.flatnonzero(np.isneginf(least[some]) & (ks[some] <= end - begin))
+            if len(fresh):
+                ordered = np.sort(scores[fresh], axis=1)
+                least[some[fresh]] = ordered[np.arange(len(fresh)), end - begin - ks[some[fresh]]] - slack
+            who, row = np.divmod(np.flatnonzero(scores >= least[some][:, None]), end - begin)
+            who, row = some[who], row + begin
+            exact = np.einsum("ij,ij->i", wanted[who], values[row], dtype=np.float64) / (sizes[who] * norms[row])
+            found.append((who, row, exact))
+            new += len(who)
+            if new > kept + 2 * PAIRS_AT_ONCE:
+                found[:] = [best()]
+                new, kept = 0, len(found[0][0])
+    return best()
+
+
+def _best_of_cell(requests: pa.Table, rows: pa.Table, order: list[str], schema: pa.Schema) -> pa.Table:
+    """The best ``_k`` rows of a cell for each of its requests; equal scores go by the columns ``order``."""
+    if not len(requests) or not len(rows):
+        return schema.empty_table()
+    asked, held = _vectors(requests.column("embedding")), _vectors(rows.column("embedding"))
+    usable = [np.flatnonzero((norms > 0) & np.isfinite(norms)) for _, norms in (asked, held)]
+    if not all(map(len, usable)):
+        return schema.empty_table()
+    ks = requests.column("_k").to_numpy()[usable[0]].astype(np.int64)
+    place = np.empty(len(rows), np.int64)
+    place[pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in order], null_placement="at_start").to_numpy()] = np.arange(len(rows))
+    own = usable[1][~_spare_copies(held[0][usable[1]], place[usable[1]], ks.max())]
+    clusters = rows.column("_cluster").to_numpy()
+    own = own[np.argsort(clusters[own], kind="stable")]
+    meetings = _meetings(clusters[own], requests.column("_visits").take(usable[0]).to_pylist())
+    asked, held = ([x[i] for x in side] for side, i in ((asked, usable[0]), (held, own)))
+    who, row, score = _best_pairs(asked, held, ks, place[own], meetings)
+    ids, found = requests.column("request_id").take(usable[0][who]), rows.select(order).take(own[row])
+    columns = [ids, *found.columns, pa.array(score), pa.array(np.round(score, SCORE_DECIMALS))]
+    return pa.table(columns, names=schema.names).cast(schema)
+
+
+def _grid(rows: int, values: int, requests: int, results: int, cores: int) -> tuple[int, int]:
+    """Lines and columns of the grid of cells: a few cells a core for much work, cut so that little is copied."""
+    cells = max(1, min(4 * cores, rows * requests // PAIRS_PER_CELL))
+    # A column copies all rows; a line copies all requests, and each has results there, of a quarter of a row's size.
+    columns = min(cells, max(1, round(math.sqrt(cells * (requests + results / 4) / max(1, rows)))))
+    parts = lambda n, most: -(-n // most)
+    return (max(parts(cells, columns), parts(rows, ROWS_PER_CELL), parts(values, VALUES_PER_CELL)),
+            max(columns, parts(requests, REQUESTS_PER_CELL), parts(results, RESULTS_PER_CELL)))
+
+
+def _search_grid(rows: DataFrame, requests: DataFrame, order: list[str], line: Callable[[int], Column]) -> DataFrame:
+    """Candidates of every request from the rows of each line that it may look at.
+
+    ``rows`` has ``_cluster``, ``requests`` has ``_visits``, the bits of the clusters that a request looks
+    at; empty: all. ``line`` places a row in one of so many lines.
     """
-    arrays = [np.asarray(r, dtype=np.float64) if r is not None else None for r in rows]
-    if width is None:
-        lengths = [len(a) for a in arrays if a is not None]
-        width = max(set(lengths), key=lengths.count) if lengths else 0
-    dense = np.zeros((len(arrays), width), dtype=np.float64)
-    for i, a in enumerate(arrays):
-        if a is not None and len(a) == width:
-            dense[i] = a
-    norms = np.linalg.norm(dense, axis=1)
-    ok = (norms > 0) & np.isfinite(norms)
-    dense[ok] /= norms[ok][:, None]
-    dense[~ok] = 0.0
-    return dense, ok
-
-
-def _top_index(scores: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the best ``k`` by (score desc, key asc); scores are rounded for comparison."""
-    candidates = np.arange(len(scores))
-    if len(scores) > k:
-        cut = np.partition(scores, len(scores) - k)[len(scores) - k]
-        candidates = candidates[scores >= cut]
-    order = np.lexsort((keys[candidates], -scores[candidates]))[:k]
-    return candidates[order]
-
-
-def _best_of_cell(requests: pd.DataFrame, rows: pd.DataFrame, key: str, carry: list[str]) -> pd.DataFrame:
-    """The best ``_k`` rows of a cell for each of its requests."""
-    vecs, ok = _normalized(rows["embedding"].tolist())
-    rows, vecs = rows[ok].reset_index(drop=True), vecs[ok]
-    wanted, ok = _normalized(requests["embedding"].tolist())
-    ids, ks, wanted = requests["request_id"].to_numpy()[ok], requests["_k"].to_numpy()[ok], wanted[ok]
-    keys, found = rows[key].to_numpy(), []
-    for begin in range(0, len(ids) if len(rows) else 0, 256):
-        exact = vecs @ wanted[begin : begin + 256].T
-        rounded = np.round(exact, SCORE_DECIMALS)
-        for j, k in enumerate(ks[begin : begin + 256]):
-            best = _top_index(rounded[:, j], keys, int(k))
-            found.append((np.full(len(best), ids[begin + j]), best, exact[best, j], rounded[best, j]))
-    ids, best, scores, order = map(np.concatenate, zip(*found)) if found else [np.array([], int)] * 4
-    out = rows[carry].iloc[best].reset_index(drop=True)
-    out.insert(0, "request_id", ids)
-    return out.assign(search_score=scores, _order=order)
-
-
-def _search_cells(rows: DataFrame, requests: DataFrame, key: str, carry: list[str]) -> DataFrame:
-    """Candidates of every request from the rows with the same ``_cell`` and vector length."""
-    width = F.size("embedding").alias("_width")
-    schema = _result_schema(rows, carry)
-    by_cell = requests.select("_cell", width, "request_id", "embedding", "_k").groupBy("_cell", "_width")
-    cells = rows.select("_cell", width, *carry, "embedding").groupBy("_cell", "_width")
-    return by_cell.cogroup(cells).applyInPandas(lambda wanted, held: _best_of_cell(wanted, held, key, carry), schema)
+    size = rows.agg(F.count(F.lit(1)), F.sum(F.size("embedding"))).first()
+    asked = requests.agg(F.count(F.lit(1)), F.sum("_k")).first()
+    lines, columns = _grid(*(int(x or 0) for x in (*size, *asked)), rows.sparkSession.sparkContext.defaultParallelism)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    width, cell = F.size("embedding").alias("_width"), (F.col("_line") * columns + F.col("_column")).cast("long").alias("_cell")
+    placed = rows.withColumn("_line", line(lines)).withColumn("_column", every(columns))
+    spread = requests.withColumn("_column", F.pmod(F.xxhash64("request_id", "embedding"), F.lit(columns))).withColumn("_line", every(lines))
+    by_cell = spread.select(cell, width, "request_id", "embedding", "_k", "_visits").groupBy("_cell", "_width")
+    cells = placed.select(cell, width, *order, "embedding", F.col("_cluster").cast("int").alias("_cluster")).groupBy("_cell", "_width")
+    schema = _result_schema(rows, order)
+    arrow = to_arrow_schema(schema)
+    return by_cell.cogroup(cells).applyInArrow(lambda wanted, held: _best_of_cell(wanted, held, order, arrow), schema)
 
 
 def _asked(requests: DataFrame, k: int | None) -> DataFrame:
@@ -158,18 +236,20 @@ def similarity_search(index: DataFrame, requests: DataFrame, k: int | None = Non
     ``carry`` names index columns returned with each hit, so hits keep their own index row even
     when a key repeats.
     """
-    carry = [key] + [c for c in (carry or []) if c != key]
-    rows, asked = index.select(*carry, "embedding").where("embedding IS NOT NULL"), _asked(requests, k)
-    parts = [max(1, -(-df.count() // most)) for df, most in ((rows, ROWS_PER_CELL), (asked, REQUESTS_PER_CELL))]
-    mine = lambda df, n: F.pmod(F.xxhash64(*df.columns), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    # The cells form a grid: a row of the index stands in one line of it, a request in one column.
-    placed = rows.withColumn("_line", mine(rows, parts[0])).withColumn("_column", every(parts[1]))
-    spread = asked.withColumn("_column", mine(asked, parts[1])).withColumn("_line", every(parts[0]))
-    cell = (F.col("_line") * parts[1] + F.col("_column")).cast("long")
-    candidates = _search_cells(placed.withColumn("_cell", cell), spread.withColumn("_cell", cell), key, carry)
+    rows, carry = index.where("embedding IS NOT NULL"), [c for c in (carry or []) if c != key]
+    order = [key]
+    if carry:  # the search takes the rows' numbers along, their columns follow afterwards
+        order.append("_nth")
+        rows = rows.withColumn("_nth", F.row_number().over(Window.partitionBy(key).orderBy(*carry)))
+    asked = _asked(requests, k).withColumn("_visits", F.lit("").cast("binary"))
+    held = rows.select(*order, "embedding", F.lit(-1).alias("_cluster"))
+    candidates = _search_grid(held, asked, order, lambda n: F.pmod(F.xxhash64(*order, "embedding"), F.lit(n)))
     k_of_request = None if k is not None else requests.select("request_id", F.col("num_results").alias("_k"))
-    return _merge(candidates, key, k_of_request, k, carry[1:]).select("request_id", "rank", *carry, "search_score")
+    hits = _merge(candidates, key, k_of_request, k, order[1:])
+    if carry:
+        details = rows.select(F.col(key).alias("_key"), F.col("_nth").alias("_number"), *carry)
+        hits = hits.join(details, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_nth") == F.col("_number")))
+    return hits.select("request_id", "rank", key, *carry, "search_score")
 
 
 def hybrid_search(index: DataFrame, requests: DataFrame, structured: DataFrame, k: int = 20,
@@ -229,17 +309,19 @@ def cluster_index(index: DataFrame, lists: int | None = None, seed: int = 42, ma
 
 
 def _nearest_clusters(batches: Iterator[pd.DataFrame], centroids: np.ndarray, sizes: np.ndarray, coverage: float, share: float) -> Iterator[pd.DataFrame]:
-    """Add to each request the clusters that it visits (``_visits``)."""
+    """Add to each request the clusters that it visits, a bit for each (``_visits``)."""
     least = max(1, math.ceil(share * len(centroids)))
     for batch in batches:
-        visits = []
-        for vector, k in zip(batch["embedding"], batch["_k"]):
-            if len(vector) != centroids.shape[1]:
-                visits.append([-len(vector)])
-                continue
-            order = np.argsort(-(centroids @ np.asarray(vector, np.float64)), kind="stable")
-            enough = int(np.searchsorted(np.cumsum(sizes[order]), coverage * k)) + 1
-            visits.append(order[: max(least, enough)].tolist())
+        visits = np.full(len(batch), b"", object)
+        alike = np.flatnonzero(batch["embedding"].map(len) == centroids.shape[1])
+        for some in (alike[i : i + 1024] for i in range(0, len(alike), 1024)):
+            vectors = np.stack(batch["embedding"].iloc[some].to_list()).astype(np.float64)
+            order = np.argsort(-(vectors @ centroids.T), axis=1, kind="stable")
+            wanted = coverage * batch["_k"].to_numpy()[some, None]
+            enough = (np.cumsum(sizes[order], axis=1) < wanted).sum(axis=1, keepdims=True) + 1
+            visited = np.zeros(order.shape, bool)
+            np.put_along_axis(visited, order, np.arange(len(centroids)) < np.maximum(least, enough), axis=1)
+            visits[some] = [row.tobytes() for row in np.packbits(visited, axis=1, bitorder="little")]
         yield batch.assign(_visits=visits)
 
 
@@ -255,14 +337,15 @@ def approx_similarity_search(index: DataFrame, requests: DataFrame, k: int | Non
     asked = _asked(requests, k)
     counts = np.array([sizes.get(c, 0) for c in range(len(centroids))], dtype=np.int64)
     visit = partial(_nearest_clusters, centroids=centroids, sizes=counts, coverage=coverage, share=min_probe_share)
-    visits = asked.mapInPandas(visit, T.StructType(asked.schema.fields + [T.StructField("_visits", T.ArrayType(T.LongType()))]))
-    usual = max(ROWS_PER_CELL, 4 * sum(sizes.values()) // max(1, len(sizes)))
-    large = [F.lit(x) for c, n in sizes.items() if n > usual for x in (int(c), -(-n // usual))]
-    parts = F.coalesce(F.try_element_at(F.create_map(*large), F.col("_cluster").cast("int")), F.lit(1)) if large else F.lit(1)
-    cell = lambda part: F.struct(F.col("_cluster").cast("long").alias("cluster"), part.cast("long").alias("part"))
-    placed = rows.select(key, "embedding", "_cluster").withColumn("_cell", cell(F.pmod(F.xxhash64(key, "embedding"), parts)))
-    spread = visits.withColumn("_cluster", F.explode("_visits")).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("_cell", cell(F.col("_part")))
-    candidates = _search_cells(placed, spread, key, [key])
+    visits = asked.mapInPandas(visit, T.StructType(asked.schema.fields + [T.StructField("_visits", T.BinaryType())]))
+
+    def line(lines: int) -> Column:
+        usual = max(1, sum(sizes.values()) // (4 * lines))
+        large = [F.lit(x) for c, n in sizes.items() if n > usual for x in (int(c), -(-n // usual))]
+        parts = F.coalesce(F.try_element_at(F.create_map(*large), F.col("_cluster").cast("int")), F.lit(1)) if large else F.lit(1)
+        return F.pmod(F.col("_cluster") + F.pmod(F.xxhash64(key, "embedding"), parts), F.lit(lines))
+
+    candidates = _search_grid(rows.select(key, "embedding", "_cluster"), visits, [key], line)
     k_of_request = None if k is not None else requests.select("request_id", F.col("num_results").alias("_k"))
     return _merge(candidates, key, k_of_request, k).select("request_id", "rank", key, "search_score")
 
@@ -276,10 +359,10 @@ def resolved_precedents(index: DataFrame, actions: DataFrame, k: int = 5, **limi
     """
     last = actions.groupBy("ticket_id").agg(F.max(F.struct("acted_at", "action_id", "status", "response_text")).alias("last"))
     vectors = index.groupBy("ticket_id").agg(F.max("embedding").alias("embedding"))  # rows of one ticket share their vector
-    known = vectors.join(last, "ticket_id", "left")
-    is_resolved = F.coalesce(F.col("last.status") == "resolvido", F.lit(False))
-    resolved = known.where(is_resolved).select("ticket_id", "embedding")
-    asked = known.where(~is_resolved).select(F.col("ticket_id").alias("request_id"), "embedding")
+    is_resolved = F.coalesce(F.col("last.status") == "resolvido", F.lit(False)).alias("is_resolved")
+    known = vectors.join(last, "ticket_id", "left").select("ticket_id", "embedding", is_resolved)
+    resolved = known.where("is_resolved").select("ticket_id", "embedding")
+    asked = known.where("NOT is_resolved").select(F.col("ticket_id").alias("request_id"), "embedding")
     found = approx_similarity_search(resolved, asked, k=k, **limits).withColumnRenamed("ticket_id", "similar_ticket_id")
     replies = last.select(F.col("ticket_id").alias("similar_ticket_id"), F.col("last.response_text").alias("response_text"))
     return found.join(replies, "similar_ticket_id").select(

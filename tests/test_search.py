@@ -186,3 +186,19 @@ def test_index_follows_its_sources(spark, scratch_dir):
         found.append((result["inserted"], result["updated"], result["deleted"]))
         assert rows(incremental.read_index(spark, f"{scratch_dir}/idx")) == rows(search.build_ticket_index(current, known))
     assert found == [(20, 0, 0), (0, 0, 5), (5, 0, 1), (0, 0, 19), (20, 0, 0)]
+
+
+def test_best_rows_among_copies_in_many_blocks(spark, monkeypatch):
+    for name in ("ROWS_AT_ONCE", "PAIRS_AT_ONCE", "PAIRS_PER_CELL"):  # many blocks and cells, also for few rows
+        monkeypatch.setattr(search, name, 16)
+    chance = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in chance.integers(-2, 3, 3)]) for i in range(300)] + [(i, [1.0, 1.0, 2.0]) for i in range(300, 400)]
+    asked = [(i, [float(x) for x in chance.integers(-2, 3, 3)], int(chance.integers(0, 40))) for i in range(40)] + [(40, [1.0, 1.0, 2.0], 500)]
+    got = {}
+    for r in search.similarity_search(_index(spark, rows), _requests(spark, asked)).orderBy("request_id", "rank").collect():
+        got.setdefault(r["request_id"], []).append(r["ticket_id"])
+    usable = [(i, np.array(v) / np.linalg.norm(v)) for i, v in rows if any(v)]
+    for request, vector, k in asked:
+        unit = np.array(vector) / (np.linalg.norm(vector) or 1)
+        best = sorted((-round(float(v @ unit), 12), i) for i, v in usable)[:k] if any(vector) else []
+        assert got.get(request, []) == [i for _, i in best]
