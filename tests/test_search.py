@@ -202,3 +202,20 @@ def test_best_rows_among_copies_in_many_blocks(spark, monkeypatch):
         unit = np.array(vector) / (np.linalg.norm(vector) or 1)
         best = sorted((-round(float(v @ unit), 12), i) for i, v in usable)[:k] if any(vector) else []
         assert got.get(request, []) == [i for _, i in best]
+
+
+def test_what_cells_copy_grows_with_the_input():
+    copied = []
+    for n in (1, 6):
+        rows, requests, results = 1_000_000 * n, 60_000 * n, 3_700_000 * n
+        lines, columns = search._grid(rows, 32 * rows, requests, results, 12)
+        copied.append(rows * columns + (requests + results) * lines)
+    assert copied[1] <= 6.6 * copied[0]
+
+
+def test_messages_stay_out_of_the_search(spark, data_dir, monkeypatch):
+    carried = []
+    merge = search._merge
+    monkeypatch.setattr(search, "_merge", lambda candidates, *rest: carried.extend(candidates.columns) or merge(candidates, *rest))
+    jobs.similar_tickets(spark, os.path.join(data_dir, "odd"))
+    assert "ticket_id" in carried and "mensagem" not in carried
