@@ -219,3 +219,17 @@ def test_messages_stay_out_of_the_search(spark, data_dir, monkeypatch):
     monkeypatch.setattr(search, "_merge", lambda candidates, *rest: carried.extend(candidates.columns) or merge(candidates, *rest))
     jobs.similar_tickets(spark, os.path.join(data_dir, "odd"))
     assert "ticket_id" in carried and "mensagem" not in carried
+
+
+@pytest.mark.parametrize("name", ["approx_similarity_search"])
+def test_few_candidates_per_request(spark, data_dir, monkeypatch, name):
+    most = []
+    merge = search._merge
+
+    def counted(candidates, *rest):
+        most.append(candidates.groupBy("request_id").count().agg(F.max("count")).first()[0])
+        return merge(candidates, *rest)
+
+    monkeypatch.setattr(search, "_merge", counted)
+    found = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01")).groupBy("request_id").count()
+    assert most and most[0] <= max(20, found.agg(F.max("count")).first()[0])  # one list, not one for each cluster
