@@ -221,7 +221,7 @@ def test_messages_stay_out_of_the_search(spark, data_dir, monkeypatch):
     assert "ticket_id" in carried and "mensagem" not in carried
 
 
-@pytest.mark.parametrize("name", ["approx_similarity_search"])
+@pytest.mark.parametrize("name", ["approx_similarity_search", "hybrid_search"])
 def test_few_candidates_per_request(spark, data_dir, monkeypatch, name):
     most = []
     merge = search._merge
