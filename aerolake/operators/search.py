@@ -33,6 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from aerolake.functions.columns import URGENCY_RANKS, ordinal_rank
 from aerolake.operators.enrichment import TICKET_COLUMNS
+from aerolake.session import durable
 
 #: Index rows, numbers in their vectors, requests and results of one cell, at most on average: what a task holds.
 ROWS_PER_CELL, VALUES_PER_CELL, REQUESTS_PER_CELL, RESULTS_PER_CELL = 1_000_000, 32_000_000, 500_000, 4_000_000
@@ -360,7 +361,7 @@ def resolved_precedents(index: DataFrame, actions: DataFrame, k: int = 5, **limi
     last = actions.groupBy("ticket_id").agg(F.max(F.struct("acted_at", "action_id", "status", "response_text")).alias("last"))
     vectors = index.groupBy("ticket_id").agg(F.max("embedding").alias("embedding"))  # rows of one ticket share their vector
     is_resolved = F.coalesce(F.col("last.status") == "resolvido", F.lit(False)).alias("is_resolved")
-    known = vectors.join(last, "ticket_id", "left").select("ticket_id", "embedding", is_resolved)
+    known = durable(vectors.join(last, "ticket_id", "left").select("ticket_id", "embedding", is_resolved))
     resolved = known.where("is_resolved").select("ticket_id", "embedding")
     asked = known.where("NOT is_resolved").select(F.col("ticket_id").alias("request_id"), "embedding")
     found = approx_similarity_search(resolved, asked, k=k, **limits).withColumnRenamed("ticket_id", "similar_ticket_id")
