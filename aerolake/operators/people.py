@@ -79,6 +79,11 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(f"({WORD})")), lambda word: F.lower(without_accents(word)))
 
 
+def _text_key(text: Column) -> Column:
+    """Sixteen bytes of a text's SHA-256. Every run of words is shuffled with its text's key, so it is short."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def mask_names(texts: DataFrame, names: DataFrame, text_col: str = "text", name_col: str = "name", mask: str = "[nome]") -> DataFrame:
     """Replace every name of ``names`` in the texts by ``mask``.
 
@@ -93,7 +98,7 @@ def mask_names(texts: DataFrame, names: DataFrame, text_col: str = "text", name_
     text = F.col(text_col)
     if not sizes:
         return texts
-    digest = F.sha2(text, 256)
+    digest = _text_key(text)
     places = texts.select(digest.alias("_text"), _words(text).alias("w")).distinct().where(F.size("w") > 1)
     places = places.select("_text", "w", F.explode(F.array(*map(F.lit, sorted(sizes)))).alias("n"))
     run = lambda word, at: F.struct(at.alias("at"), F.array_join(F.slice("w", at + 1, F.col("n")), " ").alias("key"))

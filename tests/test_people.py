@@ -7,6 +7,8 @@ import random
 import re
 import unicodedata
 
+from pyspark.sql import functions as F
+
 from aerolake.operators import people
 
 RECORD = "record_id string, name string, email string, home_state string, age int"
@@ -70,3 +72,8 @@ def test_names_are_masked_like_one_by_one(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
     none = people.mask_names(rows, spark.createDataFrame([("Caio",)], "name string"))
     assert sorted(map(tuple, none.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_runs_of_words_are_shuffled_with_short_keys(spark):
+    keys = spark.createDataFrame([("a b",), ("a c",), (None,)], "text string").select(people._text_key(F.col("text"))).collect()
+    assert [None if k is None else len(k) for (k,) in keys] == [16, 16, None] and keys[0] != keys[1]
