@@ -228,6 +228,29 @@ def _result_schema(index: DataFrame, carry: list[str]) -> T.StructType:
     return T.StructType(fields + [T.StructField("search_score", T.DoubleType()), T.StructField("_order", T.DoubleType())])
 
 
+def _numbered_hits(index: DataFrame, requests: DataFrame, k: int | None, key: str, carry: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The best rows of each request without their columns ``carry``, and the stored rows to take these from.
+
+    The rows of a key are numbered (``_nth``) in the order of ``carry``, if there is any.
+    """
+    rows, order = index.where("embedding IS NOT NULL").select(key, "embedding", *carry), [key]
+    if carry:
+        order.append("_nth")
+        rows = rows.withColumn("_nth", F.row_number().over(Window.partitionBy(key).orderBy(*carry)))
+    rows = durable(rows)
+    asked = _asked(requests, k).withColumn("_visits", F.lit("").cast("binary"))
+    held = rows.select(*order, "embedding", F.lit(-1).alias("_cluster"))
+    candidates = _search_grid(held, asked, order, lambda n: F.pmod(F.xxhash64(*order, "embedding"), F.lit(n)))
+    k_of_request = None if k is not None else requests.select("request_id", F.col("num_results").alias("_k"))
+    return _merge(candidates, key, k_of_request, k, order[1:]), rows
+
+
+def _with_details(hits: DataFrame, rows: DataFrame, key: str, carry: list[str]) -> DataFrame:
+    """Add the columns ``carry`` of its own row to each hit."""
+    details = rows.select(F.col(key).alias("_key"), F.col("_nth").alias("_number"), *carry)
+    return hits.join(details, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_nth") == F.col("_number")))
+
+
 def similarity_search(index: DataFrame, requests: DataFrame, k: int | None = None, key: str = "ticket_id",
                       carry: list[str] | None = None) -> DataFrame:
     """Exact cosine top-k per request: ``request_id, rank, <key>, search_score[, carry...]``.
@@ -237,19 +260,10 @@ def similarity_search(index: DataFrame, requests: DataFrame, k: int | None = Non
     ``carry`` names index columns returned with each hit, so hits keep their own index row even
     when a key repeats.
     """
-    rows, carry = index.where("embedding IS NOT NULL"), [c for c in (carry or []) if c != key]
-    order = [key]
-    if carry:  # the search takes the rows' numbers along, their columns follow afterwards
-        order.append("_nth")
-        rows = rows.withColumn("_nth", F.row_number().over(Window.partitionBy(key).orderBy(*carry)))
-    asked = _asked(requests, k).withColumn("_visits", F.lit("").cast("binary"))
-    held = rows.select(*order, "embedding", F.lit(-1).alias("_cluster"))
-    candidates = _search_grid(held, asked, order, lambda n: F.pmod(F.xxhash64(*order, "embedding"), F.lit(n)))
-    k_of_request = None if k is not None else requests.select("request_id", F.col("num_results").alias("_k"))
-    hits = _merge(candidates, key, k_of_request, k, order[1:])
+    carry = [c for c in (carry or []) if c != key]
+    hits, rows = _numbered_hits(index, requests, k, key, carry)
     if carry:
-        details = rows.select(F.col(key).alias("_key"), F.col("_nth").alias("_number"), *carry)
-        hits = hits.join(details, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_nth") == F.col("_number")))
+        hits = _with_details(hits, rows, key, carry)
     return hits.select("request_id", "rank", key, *carry, "search_score")
 
 
@@ -271,15 +285,15 @@ def first_analysis(structured: DataFrame) -> DataFrame:
 
 def similar_tickets(index: DataFrame, requests: DataFrame, structured: DataFrame) -> DataFrame:
     """Nearest tickets per request with their details, at or above the request's minimum urgency."""
-    hits = similarity_search(index, requests, carry=["marca", "canal", "received_at", "mensagem"])
-    analysis = first_analysis(structured)
+    carry = ["marca", "canal", "received_at", "mensagem", "intent", "urgencia", "resumo_pt"]
+    analysed = index.join(first_analysis(structured), "ticket_id", "left")
+    hits, rows = _numbered_hits(analysed, requests, None, "ticket_id", carry)
     minimum = requests.select("request_id", ordinal_rank("urgencia_min", URGENCY_RANKS, 1).alias("_min"))
+    # Hits still lie by request here. Texts follow last, so that they are never shuffled once per hit.
     return (
-        hits.join(analysis, "ticket_id", "left")
-        .join(minimum, "request_id")
+        _with_details(hits.join(minimum, "request_id"), rows, "ticket_id", carry)
         .filter(ordinal_rank("urgencia", URGENCY_RANKS, 1) >= F.col("_min"))
-        .select("request_id", "rank", "ticket_id", "search_score", "marca", "canal", "received_at", "mensagem",
-                "intent", "urgencia", "resumo_pt")
+        .select("request_id", "rank", "ticket_id", "search_score", *carry)
     )
 
 

@@ -233,3 +233,11 @@ def test_few_candidates_per_request(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(search, "_merge", counted)
     found = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01")).groupBy("request_id").count()
     assert most and most[0] <= max(20, found.agg(F.max("count")).first()[0])  # one list, not one for each cluster
+
+
+def test_texts_are_not_shuffled_once_per_hit(spark, data_dir):
+    plan = jobs.similar_tickets(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert shuffles and len(joins) == 3  # number of results, least urgency, then the texts
+    assert "_number" in joins[0]
