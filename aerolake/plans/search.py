@@ -41,8 +41,12 @@ def similar_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clustered_index(spark: SparkSession, root: str):
-    """The clustered ticket index, built with k-means once per index content and then reused."""
-    index = _index(Lake(spark, root))
+    """The clustered ticket vectors, built with k-means once per index content and then reused.
+
+    The vectors are stored before they are clustered, so that no pass joins the tickets again.
+    """
+    lake = Lake(spark, root)
+    index = lake.materialized("ticket_index", _index(lake).select("ticket_id", "embedding"))
     path = lasting_dir(spark, root, "ticket_clusters", search.index_fingerprint(index))
     if not storage.path_exists(spark, f"{path}/centroids/_SUCCESS"):
         if storage.path_exists(spark, path):

@@ -241,3 +241,9 @@ def test_texts_are_not_shuffled_once_per_hit(spark, data_dir):
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert shuffles and len(joins) == 3  # number of results, least urgency, then the texts
     assert "_number" in joins[0]
+
+
+def test_only_vectors_are_clustered(spark, data_dir):
+    index, (rows, *_) = jobs.clustered_index(spark, os.path.join(data_dir, "sf0.01"))
+    assert index.columns == ["ticket_id", "embedding"] and set(rows.columns) == {"ticket_id", "embedding", "_cluster"}
+    assert "Join" not in index._jdf.queryExecution().executedPlan().toString()
