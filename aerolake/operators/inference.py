@@ -91,12 +91,12 @@ def batch_infer(df: DataFrame, prompt: Column, model: ModelFactory, files: str |
     is called only for inputs that no earlier run has an answer to from a model of this name; a
     changed model needs a new name.
     """
-    digest_parts = [prompt] + ([F.sha2(F.col(files), 256)] if files else [])
+    digest_parts = [prompt] + ([F.coalesce(F.sha2(F.col(files), 256), F.lit(""))] if files else [])
     rows = df.withColumns({"_prompt": prompt, "_digest": F.sha2(F.concat_ws("\u0000", *digest_parts), 256)})
     inputs = (
         rows.filter(F.col("_prompt").isNotNull())
         .select("_digest", "_prompt", *([F.col(files).alias("_bytes")] if files else []))
-        .dropDuplicates(["_digest"])
+        .distinct()  # by whole rows, which equal digests share: found by hashing, so no task sorts the texts of all its rows
     )
     call = _call_model(model, files is not None, max_batch)
     answers = _stored_answers(inputs, call, store, model_name) if store else inputs.mapInPandas(call, ANSWER_SCHEMA)

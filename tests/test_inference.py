@@ -98,3 +98,12 @@ def test_prompts_hold_the_schema_of_the_answer(spark):
     schema, text = first.removeprefix("schema: ").split("\ninput: ")
     assert (text, second) == ("Mala rasgada", None)
     assert json.loads(schema)["required"] == ["sentimento", "categoria", "severidade"]
+
+
+def test_distinct_inputs_are_found_without_sorting_texts(spark):
+    # Made-up messages for the test; a missing file differs from one with the digest of its prompt.
+    df = spark.createDataFrame([(1, "a", b"x"), (2, "a", b"x"), (3, "a", None), (4, "b", None)], "id long, t string, f binary")
+    for files in (None, "f"):
+        out = inference.batch_infer(df, F.col("t"), lambda: lambda items: [json.dumps({"n": str(i)}) for i in items], files=files)
+        assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["id"] for r in out.collect()) == [1, 2, 3, 4]
