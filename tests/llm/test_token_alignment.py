@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from aerolake.llm import jobs
-from aerolake.llm.token_alignment import _byte_level_tokens, _piece_tokens, align_tokens, common_ends, overlaps
+from aerolake.llm.token_alignment import WordAligner, _byte_level_tokens, _piece_tokens, align_tokens, common_ends, overlaps
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -103,3 +103,13 @@ def test_all_documents(spark, data_dir, scale):
 
 def test_empty_table(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
+
+
+def test_frequent_words_stay_remembered():
+    aligner = WordAligner(*FILES)
+    shown = lambda texts: [(n.tolist(), groups, links.tolist(), times.tolist()) for n, groups, links, times in aligner.align(texts)]
+    texts = ["often seldom often", "once often naïveté", "never often", "\u2581 cannot be aligned"]
+    before = shown(texts)
+    aligner._forget()
+    assert "often" in aligner.numbers and "never" not in aligner.numbers
+    assert shown(texts) == before and before[3][1] == ""
